@@ -1,9 +1,10 @@
 """Joins and unions for large, skewed tables."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The session setting for how many rows make a key too heavy for one task.
@@ -41,12 +42,23 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [row["hash"] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
+def _join_apart(
+    rows: DataFrame, ordinary: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: list[int]
+) -> DataFrame:
+    """Join the ``ordinary`` rows by shuffle, and those of ``rows`` with a hot key by broadcast."""
+    shuffled = ordinary.join(lookup, key, how)
+    if not hot:
+        return shuffled
+    is_hot = _is_hot(key, hot)
+    return shuffled.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
+
+
+def _is_hot(key: Sequence[str], hot: list[int]) -> Column:
+    return F.xxhash64(*key).isin(hot)
+
+
 def lookup_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    key: Sequence[str],
-    how: str = "inner",
-    hot: list[int] | None = None,
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` with one row per key (inner, left, semi or anti).
 
@@ -55,16 +67,31 @@ def lookup_join(
     execution cannot do this for us: it splits no partition when one side is an aggregate on the
     join key, as lookups usually are. Salting cannot either, as it leaves exact copies together.
 
-    Both sides must have the same key types. A loop can pass ``hot_keys(rows, key)`` as ``hot``.
+    Both sides must have the same key types.
     """
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    if hot is None:
-        hot = hot_keys(rows, key)
-    if not hot:
-        return rows.join(lookup, key, how)
-    is_hot = F.xxhash64(*key).isin(hot)
-    shuffled = rows.where(~is_hot).join(lookup, key, how)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return shuffled.unionByName(in_place)
+    hot = hot_keys(rows, key)
+    return _join_apart(rows, rows.where(~_is_hot(key, hot)), lookup, key, how, hot)
+
+
+@contextmanager
+def repeated_lookups(
+    rows: DataFrame, key: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``lookup_join`` for loops: yields a function that joins the same rows to any lookup.
+
+    Hot keys are found once, and the other rows are kept partitioned by key while the block runs, so
+    that each join shuffles only its lookup. Lost partitions are rebuilt from ``rows``.
+    """
+    key = list(key)
+    if fits_broadcast(rows):
+        yield lambda lookup: lookup_join(rows, lookup, key, how)
+        return
+    hot = hot_keys(rows, key)
+    ordinary = rows.where(~_is_hot(key, hot)).repartition(*key).sortWithinPartitions(*key).persist()
+    try:
+        yield lambda lookup: _join_apart(rows, ordinary, lookup, key, how, hot)
+    finally:
+        ordinary.unpersist()
