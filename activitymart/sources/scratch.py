@@ -1,15 +1,18 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-import uuid
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from activitymart.sources.files import OwnFolder
 
+_application_folders: dict[tuple[SparkContext, str], str] = {}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,16 +25,18 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = OwnFolder(spark, shared_folder, "activitymart")
-    folder.remove_on_exit()
-    return folder.path
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    home = (spark.sparkContext, _shared_folder(spark))
+    if home not in _application_folders:
+        folder = OwnFolder(spark, home[1], "activitymart")
+        folder.remove_on_exit()
+        _application_folders.setdefault(home, folder.path)
+    return OwnFolder(spark, _application_folders[home], purpose)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that outlives any executor and is removed when the application ends."""
-    return f"{_session_folder(spark, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    return _new_folder(spark, purpose).path
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
@@ -61,3 +66,14 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     path = scratch_folder(rows.sparkSession, "step")
     measured = write_measured(rows, path, **measures)
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one block only, so that a stream does not pile up scratch tables."""
+    folder = _new_folder(rows.sparkSession, "step")
+    try:
+        rows.write.parquet(folder.path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+    finally:
+        folder.remove()
