@@ -5,31 +5,15 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from activitymart.operators.joins import fits_broadcast, lookup_join
+from activitymart.sources.targets import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-class StoredTable(Protocol):
-    """A load target. A write stores all of its rows under the batch's name, or none of them."""
-
-    def exists(self) -> bool: ...
-
-    def read(self) -> DataFrame: ...
-
-    def read_keys(self, key: list[str]) -> DataFrame: ...
-
-    def batch_size(self, batch: str) -> int | None: ...
-
-    def append(self, rows: DataFrame, batch: str) -> int: ...
-
-    def overwrite(self, rows: DataFrame, batch: str) -> int: ...
-
-
 @dataclass(frozen=True)
 class Retry:
     """How often a write is tried in all, and how long to wait in between."""

@@ -34,9 +34,12 @@ def latest_user_dim(records: DataFrame) -> DataFrame:
     return latest_per_key(exports, ["user_id"], RECORD_ORDER).select(USER.columns)
 
 
-def post_dim(records: DataFrame) -> DataFrame:
-    """Every exported post that has any content, repeats included. Needs no shuffle."""
-    return unnest_posts(records, *POST.columns).dropna("all")
+def post_dim(records: DataFrame, *origin: str) -> DataFrame:
+    """Every exported post that has any content, repeats included. Needs no shuffle.
+
+    ``origin`` names columns to put in front, such as ``record_id`` and ``post_number``.
+    """
+    return unnest_posts(records, *origin, *POST.columns).dropna("all", subset=POST.columns)
 
 
 def comment_rows(entries: DataFrame) -> DataFrame:

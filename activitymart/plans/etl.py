@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from activitymart.plans.extract import land_documents, stage_uploads, staging_area
-from activitymart.plans.load import Warehouse, load, star_specs
+from activitymart.plans.load import load, star_specs
 from activitymart.plans.transform import transform
 from activitymart.sources import files
+from activitymart.sources.targets import Warehouse
 
 log = logging.getLogger(__name__)
 

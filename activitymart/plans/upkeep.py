@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from activitymart.functions.times import month_label
 from activitymart.operators.concurrency import run_together
-from activitymart.operators.incremental import StoredTable, load_new_rows
+from activitymart.operators.incremental import load_new_rows
 from activitymart.operators.joins import union_all
 from activitymart.plans.dimensions import calendar_rows, used_instants
 from activitymart.schema import CALENDAR, ENGAGEMENT
@@ -17,6 +17,7 @@ from activitymart.sources.tables import (
     write_split,
     write_table,
 )
+from activitymart.sources.targets import StoredTable
 
 
 def fill_calendar(

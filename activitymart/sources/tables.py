@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from activitymart.schema import TABLES
-from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
+from activitymart.sources.parquet_table import ParquetWarehouse
 from activitymart.sources.scratch import scratch_folder
+from activitymart.sources.targets import StoredTable, Warehouse
 
 # The batch under which a trial copy holds the rows it started with.
 COPY_BATCH = "copy"
@@ -42,9 +43,11 @@ def trial_warehouse(spark: SparkSession) -> ParquetWarehouse:
 
 
 def trial_copy(
-    spark: SparkSession, folder: str, name: str, warehouse: ParquetWarehouse | None = None
-) -> ParquetTable:
+    spark: SparkSession, folder: str, name: str, warehouse: Warehouse | None = None
+) -> StoredTable:
     """Copy one of the folder's tables into a trial warehouse, by default a new one."""
     copy = (warehouse or trial_warehouse(spark)).table(name, TABLES[name])
-    copy.overwrite(read_table(spark, folder, name), COPY_BATCH)
+    if copy.exists():
+        raise ValueError(f"A trial needs an empty warehouse, but {copy} exists.")
+    copy.append(read_table(spark, folder, name), COPY_BATCH)
     return copy

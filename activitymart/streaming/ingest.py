@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from activitymart.functions.conversions import to_instant, to_whole_number
 from activitymart.functions.counts import list_length
-from activitymart.operators.incremental import StoredTable, append_rows, load_new_rows
+from activitymart.operators.incremental import append_rows, load_new_rows
 from activitymart.plans.dimensions import comment_dim
 from activitymart.plans.flatten import unnest_posts
 from activitymart.schema import COMMENT
@@ -16,6 +16,7 @@ from activitymart.sources.exports import ACCEPTED, parse_lines
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.tables import COPY_BATCH, trial_copy
+from activitymart.sources.targets import StoredTable
 from activitymart.streaming.feeds import replay
 from activitymart.streaming.runner import RunningStream, StreamSettings, cached, start
 

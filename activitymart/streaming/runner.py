@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from activitymart.operators.incremental import StoredTable
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable
+from activitymart.sources.targets import StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State on disk rather than on the heap, with only each batch's changes sent to the checkpoint.
