@@ -7,12 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for how many rows make a key too heavy for one task.
-HOT_KEY_ROWS = "spark.activitymart.hotKeyRows"
-_DEFAULT_HOT_KEY_ROWS = 100_000
-_SAMPLED_ROWS_PER_HOT_KEY = 50
-# Bounds the broadcast. A key beyond this many holds under a thousandth of the rows.
-_MAX_HOT_KEYS = 1_000
+# The session setting for the share of rows that is looked at to find hot keys.
+HOT_KEY_SAMPLE = "spark.activitymart.hotKeySample"
+_DEFAULT_SAMPLE = 0.01
+# A key is hot with a thousandth of all rows, so there are at most a thousand of them.
+_HOT_SHARE = 0.001
+# Fewer sightings in the sample would be chance.
+_MIN_SIGHTINGS = 10
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -32,14 +33,18 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys with the most rows, judged from a sample. They steer plans only."""
+    """Hashes of the keys that hold a large share of the rows, judged from a sample.
+
+    They only decide which way a row takes through a join; no result depends on the sample.
+    """
     if fits_broadcast(rows):
         return []
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
+    fraction = float(rows.sparkSession.conf.get(HOT_KEY_SAMPLE, str(_DEFAULT_SAMPLE)))
     sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
-    frequent = sampled.groupBy("hash").count().where(F.col("count") >= hot_rows * fraction)
-    return [row["hash"] for row in frequent.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
+    commonest = sampled.rollup("hash").count().orderBy(F.desc("count"))
+    sightings = dict(commonest.take(round(1 / _HOT_SHARE) + 1))
+    needed = max(_MIN_SIGHTINGS, _HOT_SHARE * sightings.pop(None, 0))
+    return [key_hash for key_hash, count in sightings.items() if count >= needed]
 
 
 def _join_apart(
@@ -67,7 +72,8 @@ def lookup_join(
     execution cannot do this for us: it splits no partition when one side is an aggregate on the
     join key, as lookups usually are. Salting cannot either, as it leaves exact copies together.
 
-    Both sides must have the same key types.
+    Both sides must have the same key types. ``rows`` is read more than once, so it should be a scan
+    or have been materialized.
     """
     key = list(key)
     if fits_broadcast(lookup):

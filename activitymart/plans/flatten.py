@@ -46,16 +46,13 @@ def unnest_posts(records: DataFrame, *columns: str, keep_postless: bool = False)
     The columns are named up front because Spark reads every field of a list of structs that is
     exploded whole. Zipping only the wanted fields keeps the others, above all texts, on disk.
     """
-    fields = [
-        F.col(f"posts.{field}").alias(name)
-        for name, field in _POST_FIELDS.items()
-        if name in columns or name == "post_id"
-    ]
+    wanted = [name for name in _POST_FIELDS if name in columns] or ["post_id"]
+    lists = [F.col(f"posts.{_POST_FIELDS[name]}").alias(name) for name in wanted]
     own = [name for name in columns if name not in (*_POST_FIELDS, "post_number")]
     explode = F.posexplode_outer if keep_postless else F.posexplode
     return (
-        records.select(*map(_typed, own), F.arrays_zip(*fields).alias("posts"))
-        .select(*own, explode("posts").alias("position", "post"))
+        records.select(*map(_typed, own), *lists)
+        .select(*own, explode(F.arrays_zip(*wanted)).alias("position", "post"))
         .selectExpr(*own, "ifnull(position + 1, 0) as post_number", "post.*")
         .select(*(name if name in own else _typed(name) for name in columns))
     )

@@ -54,7 +54,7 @@ def empty_folder(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """No table counts as small, and three rows make a key hot."""
+    """No table counts as small, and hot keys are found even among few rows."""
     with settings(spark, AS_IF_LARGE):
         yield
 

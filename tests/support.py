@@ -11,11 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from activitymart.operators.joins import HOT_KEY_ROWS
+from activitymart.operators.joins import HOT_KEY_SAMPLE
 from activitymart.schema import TABLES
 
 # Settings under which small test tables take the paths meant for large, skewed ones.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "3"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SAMPLE: "1.0"}
 
 
 @contextmanager
