@@ -3,11 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from activitymart.functions.conversions import as_column
+
 # The format of stored comment ids: the separator between parts and the stand-in for a missing
 # time. Changing either would make every stored comment look new.
 _SEPARATOR = "||"
 _NO_TIME = "null"
 
+# Up to this many bytes, shuffling a text is cheaper than hashing it.
+_LONG_TEXT = 128
+
 
 def comment_id(user_id: Column, post_id: Column, instant: Column) -> Column:
     """The hex SHA-256 of commenter, post and time. The text is left out, so edits keep the id."""
@@ -18,3 +23,9 @@ def comment_id(user_id: Column, post_id: Column, instant: Column) -> Column:
 def digest(text: Column | str) -> Column:
     """A 32-byte stand-in for a long text that is only compared, so that it need not be shuffled."""
     return F.unhex(F.sha2(text, 256))
+
+
+def comparable(text: Column | str) -> Column:
+    """Bytes that are equal when the texts are: a short text itself, a long one's digest."""
+    text = as_column(text)
+    return F.when(F.octet_length(text) > _LONG_TEXT, digest(text)).otherwise(text.cast("binary"))

@@ -19,7 +19,8 @@ _NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def _present(text: Column | str) -> Column:
+def unless_missing(text: Column | str) -> Column:
+    """The text, or null where the feed has written its word for a missing column."""
     return F.nullif(text, F.lit(_MISSING_COLUMN))
 
 
@@ -31,7 +32,7 @@ def _pieces(text: Column, separator: str, limit: int = -1) -> Column:
 
 def parse_tags(text: Column | str) -> Column:
     """``[a, b]`` as a list, never null. Brackets may be missing or doubled; empty pieces stay."""
-    bare = F.translate(_present(text), "[]", "")
+    bare = F.translate(unless_missing(text), "[]", "")
     return F.when(F.trim(bare) != "", _pieces(bare, ",")).otherwise(F.array())
 
 
@@ -49,7 +50,7 @@ def parse_reactions(text: Column | str) -> Column:
         updated = F.map_concat(others, F.create_map(kind, to_whole_number(value)))
         return F.when(value.rlike(_NUMBER), updated)
 
-    entries = F.split(F.btrim(_present(text), F.lit("{}")), ",")
+    entries = F.split(F.btrim(unless_missing(text), F.lit("{}")), ",")
     halves = F.transform(entries, lambda entry: _pieces(entry, "[=:]", 2))
     complete = F.filter(halves, lambda entry: F.size(entry) == 2)
     return F.aggregate(complete, F.create_map().cast("map<string,int>"), put)
@@ -62,7 +63,7 @@ def parse_comments(text: Column | str) -> Column:
     cut-off last entry is left out.
     """
     fields = [
-        F.regexp_extract_all(_present(text), F.lit(_COMMENT_ENTRY), group).alias(name)
+        F.regexp_extract_all(unless_missing(text), F.lit(_COMMENT_ENTRY), group).alias(name)
         for group, name in enumerate(_COMMENT_FIELDS, start=1)
     ]
     return F.transform(
@@ -75,4 +76,4 @@ def parse_comments(text: Column | str) -> Column:
 
 def count_comments(text: Column | str) -> Column:
     """The length of ``parse_comments(text)`` without building the list; null if it is missing."""
-    return F.regexp_count(_present(text), F.lit(_COMMENT_ENTRY))
+    return F.regexp_count(unless_missing(text), F.lit(_COMMENT_ENTRY))

@@ -12,8 +12,8 @@ from activitymart.operators.joins import lookup_join, repeated_lookups
 from activitymart.sources.scratch import materialize, materialize_measured
 from activitymart.sources.tables import read_tables
 
-# Nodes move all at once, so neighbours could swap places for ever. Each sweep therefore allows moves
-# in one direction only: into stronger groups, into weaker ones, and into stronger ones again.
+# Nodes move all at once, so neighbours could swap places for ever. Each sweep therefore allows
+# moves in one direction only: into stronger groups, into weaker ones, and into stronger ones again.
 _SWEEPS = (">=", "<=", ">=")
 
 
@@ -63,7 +63,7 @@ def _regroup(level: _Level) -> DataFrame:
                 .groupBy(*option)
                 .agg(F.sum("weight").alias("weight"))
             )
-            own = placed.select("node", "strength", F.struct("group_strength", "group").alias("own"))
+            own = placed.selectExpr("node", "strength", "struct(group_strength, `group`) as own")
             members = materialize(
                 lookup_join(options, own, ["node"])
                 .where(f"struct(group_strength, `group`) {direction} own")
@@ -73,11 +73,16 @@ def _regroup(level: _Level) -> DataFrame:
     return members.select("node", "group")
 
 
+def find_circles(links: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``group`` after the first grouping: small circles, not yet merged."""
+    return _regroup(_level(both_ways(links)))
+
+
 def find_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """``node``, ``strength`` and ``group`` from links of ``node``, ``other`` and whole ``weight``.
 
     Groups are formed, contracted to single nodes and grouped again, until that raises modularity by
-    no more than ``min_gain``. Nodes only ever join a group that they have a link to, so no community
+    no more than ``min_gain``. Nodes only join a group that they have a link to, so no community
     spans unconnected parts. Nothing is random, and ties go by id: a rerun gives the same result.
     """
     first = level = _level(both_ways(links))

@@ -1,15 +1,14 @@
 """Authors to recommend to each commenter, from their circle and from overall popularity.
 
-People comment within small circles, so the best guesses are the contacts of their contacts. The
-model describes each user by their closest contacts. An author's score for a user is the sum of
+People comment within small circles, which the model learns from the comment network. An author's
+score for a user is the sum of
 
-- a vote from each contact of the user who is close to the author,
-- a vote if the author has commented on the user, and
+- a vote from each member of the user's circle who comments on the author, or is the author, and
 - a bonus for the share of all commenters who comment on the author.
 
-A vote counts less the more contacts the voter has. Authors without a vote differ in the bonus
-only, so the top of the popularity list stands in for them all, and the best scores are found
-exactly without scoring every author for every user.
+A score thus depends on the circle and not on the user. Each circle has one ranked list, and one
+more list ranks all authors by the bonus alone. A user's best authors are near the top of these two,
+so they are found exactly, without pairing users with each other or with all authors.
 """
 
 from datetime import date
@@ -17,95 +16,78 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
-from activitymart.graph.contraction import both_ways
+from activitymart.graph.communities import find_circles
 from activitymart.graph.interactions import PAIR, comment_edges
 from activitymart.models.features import DEFAULT_CUTOFF, is_before
-from activitymart.operators.joins import lookup_join, union_all
+from activitymart.operators.concurrency import run_together
+from activitymart.operators.joins import lookup_join
 from activitymart.operators.ordered import scan_in_order
 from activitymart.operators.ranking import top_per_key
 from activitymart.sources.scratch import materialize, materialize_measured
 from activitymart.sources.tables import read_tables
 
-_CLOSE_CONTACTS = 15
-_POPULARITY_WEIGHT = 2.0
-_RANKS_PER_CHUNK = 10_000
-
-
-def _votes(contacts: DataFrame, people: DataFrame) -> DataFrame:
-    """``node``, ``candidate`` and ``vote``: from the user's contacts and from their close ones."""
-    voices = people.selectExpr("node as other", "1 / sqrt(contacts) as vote")
-    weighed = lookup_join(contacts, voices, ["other"])
-    closeness = (F.col("comments") * F.col("vote")).desc()
-    circles = (
-        top_per_key(weighed, ["node"], [closeness, "other"], _CLOSE_CONTACTS)
-        .groupBy("node")
-        .agg(F.array_append(F.collect_list("other"), F.col("node")).alias("circle"))
-        .withColumnRenamed("node", "other")
+# An author on whom everybody comments gets a bonus worth this many votes.
+_FULL_BONUS = 10
+_PAGE_LENGTH = 16
+# Authors with equal scores are ranked in this many slices, since most have just one commenter.
+_TIE_SLICES = 256
+
+_CIRCLE_LIST = "concat('circle of ', `group`)"
+_OVERALL_LIST = "'everybody'"
+
+
+def _scored_lists(edges: DataFrame, circles: DataFrame, commenters: int) -> DataFrame:
+    """``list``, ``candidate`` and ``score``, for the list of each circle and the overall one."""
+    bonus = F.count("*") * _FULL_BONUS / max(commenters, 1)
+    bonuses = edges.groupBy("candidate").agg(bonus.alias("bonus"))
+    voters = lookup_join(edges, circles, ["node"]).select("group", "candidate")
+    members = circles.withColumnRenamed("node", "candidate")
+    votes = voters.unionByName(members).groupBy("group", "candidate").count()
+    of_circles = lookup_join(materialize(votes), bonuses, ["candidate"]).selectExpr(
+        f"{_CIRCLE_LIST} as list", "candidate", "count + bonus as score"
     )
-    reached = lookup_join(weighed, circles, ["other"])
-    return reached.select("node", F.explode("circle").alias("candidate"), "vote")
+    return of_circles.union(bonuses.selectExpr(_OVERALL_LIST, "candidate", "bonus"))
 
 
-def _popular_offers(people: DataFrame, count: int) -> DataFrame:
-    """For each commenter, enough of the most popular authors that ``count`` are new to them."""
-    authors = people.where("commenters > 0").selectExpr(
-        "node as candidate", "struct(-commenters, pmod(xxhash64(node), 256)) as tier", "1 as one"
-    )
-    ranked = scan_in_order(authors, ["one"], ["tier", "candidate"], authors.tier, {"rank": "one"})
-    # A commenter who knows very many authors needs a long list, which is dealt out in chunks.
-    last_rank = f"least(authors + {count}, first_rank + {_RANKS_PER_CHUNK} - 1)"
-    wanted = (
-        people.where("authors > 0")
-        .selectExpr("*", f"explode(sequence(0, authors + {count}, {_RANKS_PER_CHUNK})) as first_rank")
-        .repartition("node", "first_rank")
-        .selectExpr("node", f"explode(sequence(first_rank, {last_rank})) as rank")
-    )
-    return lookup_join(wanted, materialize(ranked.select("rank", "candidate")), ["rank"]).drop("rank")
+def _pages(lists: DataFrame) -> DataFrame:
+    """Each ``list`` cut into numbered pages of ``entries``, best first."""
+    tier = F.expr(f"struct(-score, pmod(xxhash64(candidate), {_TIE_SLICES}))")
+    tiered = lists.withColumns({"tier": tier, "one": F.lit(1)})
+    ranked = scan_in_order(tiered, ["list"], ["tier", "candidate"], tier, totals={"rank": "one"})
+    paged = ranked.groupBy("list", F.expr(f"rank div {_PAGE_LENGTH}").alias("page"))
+    return paged.agg(F.collect_list(F.struct("candidate", "score")).alias("entries"))
 
 
 def recommendations(
     comments: DataFrame, facts: DataFrame, cutoff: date = DEFAULT_CUTOFF, count: int = 10
 ) -> DataFrame:
     """The best ``count`` authors that each commenter had not commented on before ``cutoff``."""
-    training = comments.where(is_before("comment_timestamp", cutoff))
-    edges = comment_edges(training, facts).select(*PAIR, "comments").toDF("node", "other", "comments")
-    contacts = materialize(
-        both_ways(edges.withColumn("writer", edges.node))
-        .groupBy("node", "other")
-        .agg(
-            F.sum("comments").alias("comments"),
-            F.expr("any(writer = node)").alias("wrote"),
-            F.expr("any(writer = other)").alias("received"),
-        )
-    )
-    people, measured = materialize_measured(
-        contacts.groupBy("node").agg(
-            F.count("*").alias("contacts"),
-            F.count_if("wrote").alias("authors"),
-            F.count_if("received").alias("commenters"),
-        ),
-        writers=F.count_if(F.col("authors") > 0),
+    training = comment_edges(comments.where(is_before("comment_timestamp", cutoff)), facts)
+    links = materialize(training.select(*PAIR, "comments").toDF("node", "other", "weight"))
+    edges = links.selectExpr("node", "other as candidate")
+    circles, (users, measured) = run_together(
+        comments.sparkSession,
+        lambda: find_circles(links),
+        lambda: materialize_measured(edges.groupBy("node").agg(F.count("*").alias("known"))),
     )
+    pages = materialize(_pages(materialize(_scored_lists(edges, circles, measured["rows"]))))
 
-    known = contacts.where("wrote").selectExpr("node", "other as candidate", "wrote")
+    # A user reads far enough to get past themselves and every author they know already.
+    wanted = (
+        users.join(circles, "node")
+        .selectExpr("node", "known", f"explode(array({_CIRCLE_LIST}, {_OVERALL_LIST})) as list")
+        .selectExpr("*", f"explode(sequence(0, (known + {count}) div {_PAGE_LENGTH})) as page")
+    )
     offers = (
-        union_all([_votes(contacts, people), _popular_offers(people, count), known])
+        lookup_join(wanted, pages, ["list", "page"])
+        .select("node", F.inline("entries"))
         .where("node <> candidate")
         .groupBy("node", "candidate")
-        .agg(or_zero(F.sum("vote")).alias("votes"), F.count("wrote").alias("known"))
-        .where("known = 0")
-    )
-    bonus = _POPULARITY_WEIGHT * people.commenters / max(measured["writers"], 1)
-    candidates = people.where("commenters > 0").select(people.node.alias("candidate"), bonus.alias("bonus"))
-    scored = lookup_join(materialize(offers), candidates, ["candidate"]).withColumn(
-        "score", F.round(F.expr("votes + bonus"), 9)
-    )
-    return (
-        top_per_key(scored, ["node"], [F.desc("score"), "candidate"], count)
-        .join(people.where("authors > 0"), "node", "left_semi")
-        .selectExpr("node as user_id", "place", "candidate as author_id", "score")
+        .agg(F.max("score").alias("score"))
+        .join(edges, ["node", "candidate"], "left_anti")
     )
+    best = top_per_key(offers, ["node"], [F.desc("score"), "candidate"], count)
+    return best.selectExpr("node as user_id", "place", "candidate as author_id", "score")
 
 
 def recommend_authors(spark: SparkSession, folder: str) -> DataFrame:

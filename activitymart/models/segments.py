@@ -1,11 +1,10 @@
 """Segments of authors whose posts draw a similar mix of reactions."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activitymart.models.clustering import tightest_clustering
 from activitymart.models.features import feature_vector
-from activitymart.operators.concurrency import map_together
 from activitymart.schema import REACTION_KINDS, reaction_column
 from activitymart.sources.scratch import materialize_measured
 from activitymart.sources.tables import read_table
@@ -15,7 +14,9 @@ _SHARES = [f"{kind}_share" for kind in REACTION_KINDS]
 
 def reaction_shares(facts: DataFrame) -> DataFrame:
     """Per author with any reactions, their number and each kind's share. Negative counts are 0."""
-    sums = (F.expr(f"sum(greatest({reaction_column(kind)}, 0)) as `{kind}`") for kind in REACTION_KINDS)
+    sums = (
+        F.sum(F.greatest(reaction_column(kind), F.lit(0))).alias(kind) for kind in REACTION_KINDS
+    )
     shares = (f"`{kind}` / reactions as {share}" for kind, share in zip(REACTION_KINDS, _SHARES))
     return (
         facts.groupBy("user_id")
@@ -27,21 +28,13 @@ def reaction_shares(facts: DataFrame) -> DataFrame:
 
 
 def author_segments(facts: DataFrame, segments: int = 4, starts: int = 4) -> DataFrame:
-    """``reaction_shares`` with a ``segment`` from k-means, in which all authors weigh the same.
-
-    K-means can settle in a poor split, so it is run from several ``starts`` and the tightest is kept.
-    """
+    """``reaction_shares`` with a ``segment`` from k-means, in which all authors weigh the same."""
     authors, measured = materialize_measured(reaction_shares(facts))
     if measured["rows"] == 0:
         return authors.withColumn("segment", F.lit(0))
     points = authors.withColumn("features", feature_vector(_SHARES))
-
-    def fit(seed: int):
-        return KMeans(k=segments, seed=seed, tol=1e-3, predictionCol="segment").fit(points)
-
-    models = map_together(facts.sparkSession, fit, range(starts))
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
+    model = tightest_clustering(points, starts, k=segments, predictionCol="segment")
+    return model.transform(points).drop("features")
 
 
 def segment_authors(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,42 +4,80 @@ All bits of a key lie in one 64-bit word (a blocked filter). Building is then on
 probing one join.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.operators.joins import lookup_join
+from activitymart.operators.joins import estimated_bytes, fits_broadcast, lookup_join
 
 # Sixteen bits per key with six of them set gives about 0.4% false positives.
 _KEYS_PER_WORD = 4
 _BITS_SET = 6
+# The longest filter that is broadcast, 128 MB as rows of two longs, and how full it may get. At
+# sixteen keys per word it still turns away three in four strangers.
+_MAX_BROADCAST_WORDS = 2**23
+_MAX_KEYS_PER_WORD = 16
+# Screening reads the wanted keys twice more, which pays only against a table this much larger.
+_MIN_SIZE_RATIO = 4
 
 
-def _word(key: str, words: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(words))
+def _word(key: Sequence[str], words: int) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(words))
 
 
-def _bits(key: str) -> Column:
-    second_hash = F.xxhash64(F.lit("bits"), key)
-    positions = (F.pmod(F.shiftright(second_hash, 6 * n), 64).cast("int") for n in range(_BITS_SET))
-    one = F.lit(1).cast("long")
-    bits = (F.call_function("shiftleft", one, position) for position in positions)
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+def _bits(key: Sequence[str]) -> Column:
+    second_hash = f"xxhash64('bits', {', '.join(f'`{column}`' for column in key)})"
+    positions = (f"int(shiftright({second_hash}, {6 * bit}) & 63)" for bit in range(_BITS_SET))
+    return F.expr(" | ".join(f"shiftleft(1L, {position})" for position in positions))
 
 
-def build_filter(rows: DataFrame, key: str) -> DataFrame:
-    """The filter of a key column: its non-empty words, each with the filter's length."""
-    words = rows.count() // _KEYS_PER_WORD + 1
-    return rows.groupBy(_word(key, words).alias("word")).agg(
-        F.bit_or(_bits(key)).alias("bits"), F.lit(words).cast("long").alias("words")
-    )
+def _all_set(key: Sequence[str]) -> Column:
+    return _bits(key).bitwiseAND(F.col("_bits")).eqNullSafe(_bits(key))
 
 
-def probe_filter(rows: DataFrame, key: str, bloom_filter: DataFrame, flag: str) -> DataFrame:
+def _filter_words(keys: DataFrame, words: int) -> DataFrame:
+    by_word = keys.groupBy(_word(keys.columns, words).alias("_word"))
+    return by_word.agg(F.bit_or(_bits(keys.columns)).alias("_bits"))
+
+
+def build_filter(keys: DataFrame) -> DataFrame:
+    """The filter of a table of keys: each non-empty ``word``, its ``bits``, and all ``words``."""
+    words = keys.count() // _KEYS_PER_WORD + 1
+    filled = _filter_words(keys, words).toDF("word", "bits")
+    return filled.withColumn("words", F.lit(words).cast("long"))
+
+
+def probe_filter(
+    rows: DataFrame, key: Sequence[str], bloom_filter: DataFrame, flag: str
+) -> DataFrame:
     """Add the column ``flag``: false if the key is certainly not in the filter, else true."""
     any_word = bloom_filter.first()
-    located = rows.withColumn("word", _word(key, any_word["words"] if any_word else 1))
-    probed = lookup_join(located, bloom_filter.select("word", "bits"), ["word"], "left")
-    wanted = _bits(key)
-    return probed.select(*rows.columns, wanted.bitwiseAND(probed.bits).eqNullSafe(wanted).alias(flag))
+    located = rows.withColumn("_word", _word(key, any_word["words"] if any_word else 1))
+    words = bloom_filter.selectExpr("word as _word", "bits as _bits")
+    probed = lookup_join(located, words, ["_word"], "left")
+    return probed.select(*rows.columns, _all_set(key).alias(flag))
+
+
+def worth_screening(rows: DataFrame, wanted: DataFrame) -> bool:
+    """Whether ``rows`` is too large to broadcast and far larger than the ``wanted`` keys."""
+    far_larger = estimated_bytes(rows) >= _MIN_SIZE_RATIO * estimated_bytes(wanted)
+    return not fits_broadcast(rows) and (far_larger or fits_broadcast(wanted))
+
+
+def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Every row whose key is among the ``wanted`` keys, and as few others as can be had cheaply.
+
+    Meant to go before an exact join of a large table with a batch: the table is thinned out during
+    its scan instead of being shuffled whole. Few keys are broadcast as they are, and up to about
+    130 million as a filter of bounded size. Beyond that all rows pass.
+    """
+    key = wanted.columns
+    if fits_broadcast(wanted):
+        return rows.join(F.broadcast(wanted), key, "left_semi")
+    (keys,) = wanted.select(F.approx_count_distinct(F.xxhash64(*key))).first()
+    if keys > _MAX_BROADCAST_WORDS * _MAX_KEYS_PER_WORD:
+        return rows
+    words = min(keys // _KEYS_PER_WORD + 1, _MAX_BROADCAST_WORDS)
+    passes = (_word(key, words) == F.col("_word")) & _all_set(key)
+    return rows.join(F.broadcast(_filter_words(wanted, words)), passes, "left_semi")

@@ -3,12 +3,15 @@
 import logging
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from activitymart.operators.joins import fits_broadcast, lookup_join
+from activitymart.operators.bloom import screen, worth_screening
+from activitymart.operators.joins import lookup_join
+from activitymart.sources.scratch import materialized
 from activitymart.sources.targets import StoredTable
 
 log = logging.getLogger(__name__)
@@ -22,17 +25,24 @@ class Retry:
     pause_seconds: float = 3.0
 
 
-def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is null or absent from ``stored``, repeats included.
+@contextmanager
+def _unknown_rows(rows: DataFrame, known_keys: DataFrame) -> Iterator[DataFrame]:
+    """The rows whose key is null or not among ``known_keys``, repeats included.
 
-    Only the stored key column is read. A small batch filters it during the scan, so that a large
-    table is not shuffled for the sake of a few rows.
+    A warehouse soon dwarfs any batch. Its keys are then screened by the batch's during the scan,
+    and the few that pass are written out, so that the exact join is planned from their real size.
     """
-    key = list(key)
-    known = stored.select(key)
-    if not fits_broadcast(known) and fits_broadcast(rows.select(key)):
-        known = known.join(rows.select(key), key, "left_semi")
-    return lookup_join(rows, known.distinct(), key, "left_anti").select(rows.columns)
+    key = known_keys.columns
+
+    def without(known: DataFrame) -> DataFrame:
+        return lookup_join(rows, known, key, "left_anti").select(rows.columns)
+
+    offered = rows.select(key)
+    if worth_screening(known_keys, offered):
+        with materialized(screen(known_keys, offered).distinct()) as possible_matches:
+            yield without(possible_matches)
+    else:
+        yield without(known_keys.distinct())
 
 
 def _write_once(
@@ -78,8 +88,10 @@ def load_new_rows(
     """
 
     def write(batch: str) -> int:
-        fresh = new_rows(rows, table.read_keys(list(key)), key) if table.exists() else rows
-        return table.append(fresh, batch)
+        if not table.exists():
+            return table.append(rows, batch)
+        with _unknown_rows(rows, table.read_keys(list(key))) as fresh:
+            return table.append(fresh, batch)
 
     return _write_once(table, write, batch, retry)
 
@@ -101,7 +113,9 @@ def merge_rows(
     """Let the rows replace all stored rows of their keys, and return the table's new size."""
 
     def write(batch: str) -> int:
-        merged = new_rows(table.read(), rows, key).unionByName(rows) if table.exists() else rows
-        return table.overwrite(merged, batch)
+        if not table.exists():
+            return table.overwrite(rows, batch)
+        with _unknown_rows(table.read(), rows.select(*key)) as untouched:
+            return table.overwrite(untouched.unionByName(rows), batch)
 
     return _write_once(table, write, batch, retry)

@@ -7,9 +7,11 @@ from activitymart.functions.conversions import to_instant, to_whole_number
 from activitymart.functions.counts import list_length, or_zero
 from activitymart.functions.times import month_start
 from activitymart.operators.joins import lookup_join, union_all
+from activitymart.operators.quality import count_copies
 from activitymart.plans.fact import MISSING_KEY, UNENGAGED
 from activitymart.plans.flatten import unnest_posts
-from activitymart.schema import COMMENT, ENGAGEMENT, POST, REACTION_KINDS, USER
+from activitymart.plans.transform import build_table
+from activitymart.schema import COMMENT, ENGAGEMENT, POST, REACTION_KINDS, STAR, USER
 from activitymart.sources.tables import read_table, read_tables
 
 
@@ -54,7 +56,9 @@ def conversion_failures(records: DataFrame) -> DataFrame:
     def texts(name: str) -> Column:
         return F.array_compact(fields[name][0])
 
-    named = [F.struct(F.lit(name).alias("field_name"), texts(name).alias("texts")) for name in fields]
+    named = [
+        F.struct(F.lit(name).alias("field_name"), texts(name).alias("texts")) for name in fields
+    ]
     values = records.select("record_id", F.inline(F.array(*named))).select(
         "record_id", "field_name", F.explode("texts").alias("raw_value")
     )
@@ -73,15 +77,33 @@ def conversion_failures(records: DataFrame) -> DataFrame:
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Keys with several rows; ``conflicting`` if the rows are not all copies of one."""
-    versions = rows.dropna(subset=key).groupBy(rows.columns).count()
     return (
-        versions.groupBy(F.col(key).alias("key_value"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+        count_copies(rows.dropna(subset=key), key)
+        .groupBy(F.col(key).alias("key_value"))
+        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("versions"))
         .where("row_count > 1")
         .selectExpr("*", "versions > 1 as conflicting")
     )
 
 
+def skipped_changes(offered: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Known keys that are offered with rows the table lacks, which an insert-only load skips.
+
+    Both sides meet in an aggregate rather than a join, so many versions of a key multiply nothing.
+    """
+    both = union_all([offered, stored.withColumn("stored", F.lit(True))]).dropna(subset=key)
+    return (
+        both.groupBy(stored.columns)
+        .agg(F.max("stored").alias("stored"))
+        .groupBy(F.col(key).cast("string").alias("key_value"))
+        .agg(
+            F.count("stored").alias("stored_versions"),
+            F.count_if(F.isnull("stored")).alias("skipped_versions"),
+        )
+        .where("stored_versions > 0 and skipped_versions > 0")
+    )
+
+
 def orphan_keys(rows: DataFrame, dimension: DataFrame, key: str, time: str) -> DataFrame:
     """Keys that ``rows`` refer to and the dimension lacks. Both sides are reduced to keys first."""
     referred = rows.dropna(subset=key).groupBy(key)
@@ -128,6 +150,17 @@ def conversion_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     return conversion_failures(read_table(spark, folder, "user_records"))
 
 
+def load_skipped_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored keys whose changes in ``user_records`` an insert-only load would silently skip."""
+    records = read_table(spark, folder, "user_records")
+    findings = []
+    for table in STAR:
+        stored = read_table(spark, folder, table.warehouse_name)
+        skipped = skipped_changes(build_table(records, table), stored, table.key)
+        findings.append(skipped.select(F.lit(table.name).alias("table_name"), "*"))
+    return union_all(findings)
+
+
 def warehouse_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Load keys that occur more than once in the user, post, comment and fact tables."""
     findings = []

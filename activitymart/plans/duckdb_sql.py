@@ -50,14 +50,14 @@ PROFILE = f"""user_id, username, name, gender, email, {whole_number("age")} AS a
 
 USER_DIM = f"SELECT DISTINCT {PROFILE} FROM user_records"
 
-_LOCATED_POSTS = f"""
+LOCATED_POSTS = f"""
 SELECT exported_at, record_id, post_number,
        post.post_id, post.post_text, post.location AS post_location, post.tags AS post_tags
 FROM ({EXPORTED_POSTS})
 WHERE coalesce(post.post_id, post.post_text, post.location) IS NOT NULL OR post.tags IS NOT NULL
 """
 
-POST_DIM = f"SELECT post_id, post_text, post_location, post_tags FROM ({_LOCATED_POSTS})"
+POST_DIM = f"SELECT post_id, post_text, post_location, post_tags FROM ({LOCATED_POSTS})"
 
 _COMMENT_ID = """
 sha256(concat_ws('||', user_id, post_id, coalesce(comment_timestamp::VARCHAR, 'null')))
@@ -106,6 +106,17 @@ def _merged_fact(posts: str) -> str:
 ENGAGEMENT_FACT = _merged_fact(_ENGAGED_POSTS)
 ENGAGEMENT_FACT_OF_ALL_POSTS = _merged_fact(_ALL_POSTS)
 
+_LATEST_POSTS = f"""
+FROM ({_KEYED_POSTS})
+QUALIFY row_number() OVER (
+    PARTITION BY post_id ORDER BY exported_at DESC, record_id DESC, post_number DESC) = 1
+"""
+
+REACTION_FACT = f"""
+SELECT post_id, user_id, exported_at, entry.key AS kind, coalesce(entry.value, 0) AS reaction_count
+FROM (SELECT *, unnest(reactions) AS entry FROM ({_LATEST_POSTS}))
+"""
+
 _CALENDAR_COLUMNS = """
 datetime, datetime::DATE AS date, year(datetime)::INT AS year, month(datetime)::INT AS month,
 day(datetime)::INT AS day, (dayofweek(datetime) + 1)::INT AS weekday,
@@ -113,11 +124,16 @@ monthname(datetime) AS month_name, quarter(datetime)::INT AS quarter,
 hour(datetime)::INT AS hour, minute(datetime)::INT AS minute
 """
 
-CALENDAR_DIM = f"""
-SELECT {_CALENDAR_COLUMNS}
-FROM (SELECT unnest([post_timestamp, user_created_date]) AS datetime FROM ({_ENGAGED_POSTS})
-      UNION SELECT comment_timestamp FROM ({COMMENT_DIM}))
-"""
+
+def _calendar(posts: str, comments: str) -> str:
+    return f"""
+    SELECT {_CALENDAR_COLUMNS}
+    FROM (SELECT unnest([post_timestamp, user_created_date]) AS datetime FROM ({posts})
+          UNION SELECT comment_timestamp FROM ({comments}))
+    """
+
+
+CALENDAR_DIM = _calendar(_ENGAGED_POSTS, COMMENT_DIM)
 
 _BUILT = {
     USER: USER_DIM,
@@ -290,6 +306,14 @@ SELECT row_id, post_id,
 FROM (SELECT *, replace(replace(post_tags, '[', ''), ']', '') AS bare FROM legacy_posts)
 """
 
+LEGACY_POST_DIM = f"""
+FROM (SELECT post_id, nullif(post_text, 'NULL') AS post_text,
+             nullif(post_location, 'NULL') AS post_location,
+             CASE WHEN post_tags <> 'NULL' THEN tags END AS post_tags
+      FROM legacy_posts JOIN (SELECT row_id, tags FROM ({LEGACY_TAGS})) USING (row_id))
+WHERE coalesce(post_id, post_text, post_location) IS NOT NULL OR post_tags IS NOT NULL
+"""
+
 LEGACY_ENGAGEMENT_FACT = _merged_fact(
     f"""
     SELECT post_id, user_id, {instant("post_timestamp")} AS post_timestamp,
@@ -325,27 +349,78 @@ APPENDED_POSTS = _appended(POST)
 APPENDED_COMMENTS = _appended(COMMENT)
 APPENDED_CALENDAR = _appended(CALENDAR)
 
-LOAD_SUMMARY = _union(
-    f"""
-    WITH appended AS ({_appended(table)})
-    SELECT '{table.name}' AS table_name,
-           (SELECT count(*) FROM {table.warehouse_name}) AS rows_before,
-           (SELECT count(*) FROM ({_BUILT[table]})) AS batch_rows,
-           (SELECT count(*) FROM appended) AS appended_rows,
-           count(*) AS rows_after, count(DISTINCT {table.key}) AS keys_after
-    FROM (FROM {table.warehouse_name} UNION ALL FROM appended)
-    """
-    for table in STAR
+
+def _load_summary(built: dict[StarTable, str]) -> str:
+    return _union(
+        f"""
+        WITH offered AS MATERIALIZED ({rows}),
+        appended AS (FROM offered ANTI JOIN {table.warehouse_name} USING ({table.key}))
+        SELECT '{table.name}' AS table_name,
+               (SELECT count(*) FROM {table.warehouse_name}) AS rows_before,
+               (SELECT count(*) FROM offered) AS batch_rows,
+               (SELECT count(*) FROM appended) AS appended_rows,
+               count(*) AS rows_after, count(DISTINCT {table.key}) AS keys_after
+        FROM (FROM {table.warehouse_name} UNION ALL FROM appended)
+        """
+        for table, rows in built.items()
+    )
+
+
+LOAD_SUMMARY = _load_summary(_BUILT)
+
+LEGACY_LOAD_SUMMARY = _load_summary(
+    {
+        POST: LEGACY_POST_DIM,
+        COMMENT: f"SELECT * EXCLUDE (row_id, comment_number) FROM ({LEGACY_COMMENT_DIM})",
+        CALENDAR: _calendar(LEGACY_ENGAGEMENT_FACT, LEGACY_COMMENT_DIM),
+        ENGAGEMENT: LEGACY_ENGAGEMENT_FACT,
+    }
 )
 
-ETL_SUMMARY = f"""
-WITH user_records AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS record_id, NULL::TIMESTAMP AS exported_at
-    FROM ({_accepted_records(_LATEST_UPLOADS)}))
+
+def _from_records(records: str, statement: str) -> str:
+    return f"""
+    WITH user_records AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS record_id, NULL::TIMESTAMP AS exported_at
+        FROM ({records}))
+    FROM ({statement})
+    """
+
+
+def from_lines(statement: str) -> str:
+    """A statement about ``user_records``, applied to the accepted ``export_lines`` instead."""
+    accepted = f"SELECT unnest(record) FROM ({PARSED_LINES}) WHERE status = 'accepted'"
+    return _from_records(accepted, statement)
+
+
+_RUN_SUMMARY = f"""
 SELECT table_name, batch_rows AS built_rows, appended_rows, rows_after AS final_rows,
        keys_after AS final_keys
 FROM ({LOAD_SUMMARY})
 """
+ETL_SUMMARY = _from_records(_accepted_records(_LATEST_UPLOADS), _RUN_SUMMARY)
+LINES_ETL_SUMMARY = from_lines(_RUN_SUMMARY)
+
+NEW_LOAD_KEYS = _union(
+    f"""
+    SELECT DISTINCT '{table.name}' AS table_name, {table.key}::VARCHAR AS key_value
+    FROM ({_appended(table)}) WHERE {table.key} IS NOT NULL
+    """
+    for table in STAR
+)
+
+SKIPPED_CHANGES = _union(
+    f"""
+    SELECT '{table.name}' AS table_name, {table.key}::VARCHAR AS key_value,
+           stored_versions, skipped_versions
+    FROM (SELECT {table.key}, count(*) AS stored_versions
+          FROM (SELECT DISTINCT * FROM {table.warehouse_name}) GROUP BY ALL)
+    JOIN (SELECT {table.key}, count(*) AS skipped_versions
+          FROM (({_BUILT[table]}) EXCEPT FROM {table.warehouse_name}) GROUP BY ALL)
+    USING ({table.key})
+    """
+    for table in STAR
+)
 
 THREE_RUN_SUMMARY = _union(
     f"""
@@ -366,13 +441,6 @@ THREE_RUN_SUMMARY = _union(
     for table in STAR
 )
 
-MONTHLY_POST_BACKFILL = f"""
-SELECT date_trunc('month', exported_at)::DATE AS batch_month,
-       post_id, post_text, post_location, post_tags
-FROM ({_LOCATED_POSTS}) ANTI JOIN wh_post USING (post_id)
-QUALIFY post_id IS NULL OR batch_month = min(batch_month) OVER (PARTITION BY post_id)
-"""
-
 STRICT_POST_OUTCOMES = f"""
 SELECT * EXCLUDE (exported_at),
        CASE WHEN post_id IS NULL THEN 'rejected'
@@ -381,7 +449,7 @@ SELECT * EXCLUDE (exported_at),
                 PARTITION BY post_id ORDER BY exported_at, record_id, post_number) = 1
             THEN 'appended'
             ELSE 'repeat' END AS outcome
-FROM ({_LOCATED_POSTS})
+FROM ({LOCATED_POSTS})
 """
 
 USER_REFRESH_OUTCOMES = f"""
@@ -417,14 +485,7 @@ USERS_AFTER_MERGE = _after_merge(
     """,
 )
 
-FACTS_AFTER_MERGE = _after_merge(
-    ENGAGEMENT,
-    f"""
-    SELECT {_FACT_COLUMNS} FROM ({_KEYED_POSTS})
-    QUALIFY row_number() OVER (
-        PARTITION BY post_id ORDER BY exported_at DESC, record_id DESC, post_number DESC) = 1
-    """,
-)
+FACTS_AFTER_MERGE = _after_merge(ENGAGEMENT, f"SELECT {_FACT_COLUMNS} FROM ({_LATEST_POSTS})")
 
 # Upkeep and audits
 

@@ -1,12 +1,24 @@
-"""Extract, transform and load as one restartable run."""
+"""Extract, transform and load as one restartable run.
+
+A failed stage raises. Each finished stage leaves a marker in the run's folder, so calling again
+with the same ``Run`` goes on from the stage that failed, and within the load from the tables that
+did.
+"""
 
 import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from activitymart.plans.extract import land_documents, stage_uploads, staging_area
+from activitymart.operators.incremental import Retry
+from activitymart.plans.extract import (
+    land_documents,
+    land_lines,
+    landed_records,
+    stage_uploads,
+    staging_area,
+)
 from activitymart.plans.load import load, star_specs
 from activitymart.plans.transform import transform
 from activitymart.sources import files
@@ -17,11 +29,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Run:
-    """Where a run keeps its work. Runs share the staging area; the rest is per ``name``."""
+    """One run, kept in ``<work>/<name>``. The name is also that of its batch in the warehouse.
+
+    The other fields are the options of ``transform``, ``star_specs`` and ``load``.
+    """
 
     name: str
-    staging: str
     work: str
+    output_files: int | None = None
+    keep_unengaged: bool = False
+    fail_on_violation: bool = False
+    targets: Mapping[str, str] = field(default_factory=dict)
+    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    retry: Retry = Retry()
 
     @property
     def folder(self) -> str:
@@ -36,37 +56,48 @@ class Run:
         return f"{self.folder}/tables"
 
 
+def _once(spark: SparkSession, run: Run, stage: str, work: Callable[[], object]) -> None:
+    marker = f"{run.folder}/_{stage}-done"
+    if files.exists(spark, marker):
+        log.info("Run %s has already finished its %s stage", run.name, stage)
+        return
+    work()
+    files.touch(spark, marker)
+
+
+def _transform_and_load(spark: SparkSession, run: Run, warehouse: Warehouse) -> None:
+    specs = star_specs(run.tables, run.targets, run.keys)
+
+    def transform_landed() -> None:
+        records = landed_records(spark, run.landed)
+        transform(records, run.tables, run.output_files, run.keep_unengaged, run.fail_on_violation)
+
+    _once(spark, run, "transform", transform_landed)
+    _once(spark, run, "load", lambda: load(spark, specs, warehouse, run.name, run.retry))
+
+
 def run_etl(
-    uploads: DataFrame,
-    run: Run,
-    warehouse: Warehouse,
-    output_files: int | None = None,
-    keep_unengaged: bool = False,
-    fail_on_violation: bool = False,
-    targets: Mapping[str, str] | None = None,
-    keys: Mapping[str, Sequence[str]] | None = None,
+    uploads: DataFrame, staging: str, run: Run, warehouse: Warehouse, only_new: bool = False
 ) -> None:
-    """Stage the uploads, build the star schema from all staged documents and load what is new.
+    """Stage uploaded JSON documents, build the star schema from them and load what is new.
 
-    A failed stage raises. Each finished stage leaves a marker, so calling again with the same
-    ``run`` goes on from the stage that failed, and within the load from the tables that did.
+    Runs share the ``staging`` area and by default read all of it. With ``only_new`` a run reads
+    just the documents that it staged itself, so its cost follows the new uploads; a failed run must
+    then be resumed rather than replaced by another.
     """
     spark = uploads.sparkSession
-    specs = star_specs(run.tables, targets, keys)
-
-    def transform_staged() -> None:
-        records = land_documents(staging_area(spark, run.staging).read(), run.landed)
-        transform(records, run.tables, output_files, keep_unengaged, fail_on_violation)
-
-    stages = {
-        "extract": lambda: stage_uploads(uploads, run.staging),
-        "transform": transform_staged,
-        "load": lambda: load(spark, specs, warehouse, batch=run.name),
-    }
-    for stage, work in stages.items():
-        marker = f"{run.folder}/_{stage}-done"
-        if files.exists(spark, marker):
-            log.info("Run %s has already finished its %s stage", run.name, stage)
-            continue
-        work()
-        files.touch(spark, marker)
+    staged = staging_area(spark, staging)
+
+    def land_staged() -> None:
+        land_documents(staged.read_batch(run.name) if only_new else staged.read(), run.landed)
+
+    _once(spark, run, "extract", lambda: stage_uploads(uploads, staging, run.name))
+    _once(spark, run, "land", land_staged)
+    _transform_and_load(spark, run, warehouse)
+
+
+def run_lines_etl(lines: DataFrame, run: Run, warehouse: Warehouse) -> None:
+    """Like ``run_etl`` for JSON Lines, where a damaged line costs one record and not a document."""
+    spark = lines.sparkSession
+    _once(spark, run, "land", lambda: land_lines(lines, run.landed))
+    _transform_and_load(spark, run, warehouse)

@@ -1,19 +1,19 @@
 """Extract: stage uploaded documents unchanged, and land raw JSON as typed Parquet."""
 
+import logging
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from activitymart.functions.counts import list_length, or_zero
-from activitymart.operators.ranking import latest_per_key
-from activitymart.schema import EXPORT_FILES
+from activitymart.schema import EXPORT_FILES, RECORD, TEXT, struct
 from activitymart.sources.exports import ACCEPTED, parse_documents, parse_lines
 from activitymart.sources.keyed_table import KeyedTable
-from activitymart.sources.scratch import scratch_folder
+from activitymart.sources.scratch import materialized, scratch_folder
 from activitymart.sources.tables import read_table, write_split
 
-_UPLOAD_ORDER = ("uploaded_at", "file_id")
+log = logging.getLogger(__name__)
 
 
 def staging_area(spark: SparkSession, path: str) -> KeyedTable:
@@ -25,36 +25,60 @@ def staging_area(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, EXPORT_FILES, ["object_name"])
 
 
-def stage_uploads(uploads: DataFrame, path: str) -> DataFrame:
+def stage_uploads(uploads: DataFrame, path: str, batch: str | None = None) -> DataFrame:
     """Stage the latest upload of each name, unparsed, and return all that is staged.
 
     Only documents newer than the staged ones are written, so a second run changes nothing and an
-    old upload that turns up late replaces nothing.
+    old upload that turns up late replaces nothing. A named ``batch`` is staged only once.
+
+    The winners are chosen from names and times alone. While their ids are few enough to broadcast,
+    the documents go from the scan straight to the staging area, without a shuffle.
     """
-    staging = staging_area(uploads.sparkSession, path)
-    newest = latest_per_key(uploads, ["object_name"], _UPLOAD_ORDER)
-    if staging.exists():
-        version = F.struct(*_UPLOAD_ORDER)
-        staged = staging.read().select("object_name", version.alias("staged"))
-        compared = newest.join(staged, "object_name", "left")
-        newest = compared.where(F.isnull("staged") | (version > F.col("staged"))).drop("staged")
-    staging.upsert(newest, batch=uuid.uuid4().hex)
+    staging, batch = staging_area(uploads.sparkSession, path), batch or uuid.uuid4().hex
+    if staging.batch_size(batch) is None:
+        version = F.struct("uploaded_at", "file_id")
+        newest = uploads.groupBy("object_name").agg(F.max(version).alias("offered"))
+        if staging.exists():
+            staged = staging.read().select("object_name", version.alias("staged"))
+            compared = newest.join(staged, "object_name", "left")
+            newest = compared.where("staged is null or offered > staged")
+        with materialized(newest.select("offered.file_id")) as winners:
+            staging.upsert(uploads.join(winners, "file_id", "left_semi"), batch)
     return staging.read()
 
 
+def _land(parsed: DataFrame, path: str) -> DataFrame:
+    seen = Observation()
+    counted = parsed.observe(seen, F.count_if(F.col("status") != ACCEPTED).alias("unreadable"))
+    landed = write_split(counted, path, "status")
+    if seen.get["unreadable"]:
+        log.warning("Quarantined %d unreadable inputs in %s", seen.get["unreadable"], path)
+    return landed
+
+
 def land_documents(uploads: DataFrame, path: str) -> DataFrame:
     """Parse JSON documents once and return their records as typed Parquet.
 
     The records go to ``<path>/status=accepted``. Unreadable documents are quarantined with their
     ``file_id`` and text in ``<path>/status=rejected``.
     """
-    landed = write_split(parse_documents(uploads), path, "status")
+    landed = _land(parse_documents(uploads), path)
     return landed.where(F.col("status") == ACCEPTED).drop("status", "corrupt_text")
 
 
 def land_lines(lines: DataFrame, path: str) -> DataFrame:
-    """Land each delivered line once, in a subfolder per status, and return all of them."""
-    return write_split(parse_lines(lines.dropDuplicates(["line_id"])), path, "status")
+    """Land JSON lines in a subfolder per status, and return all of them.
+
+    If the feed numbers its lines with a ``line_id``, a redelivered line lands once.
+    """
+    delivered = lines.dropDuplicates(["line_id"]) if "line_id" in lines.columns else lines
+    return _land(parse_lines(delivered), path)
+
+
+def landed_records(spark: SparkSession, path: str) -> DataFrame:
+    """The accepted records that ``land_documents`` or ``land_lines`` has left in ``path``."""
+    landed = spark.read.schema(struct(RECORD, status=TEXT)).parquet(path)
+    return landed.where(F.col("status") == ACCEPTED).drop("status")
 
 
 def extract_stage_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +98,7 @@ def extract_stage_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_export_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Land ``export_files`` and list each accepted record with its numbers of posts and comments."""
+    """Land ``export_files`` and list each accepted record with its post and comment counts."""
     uploads = read_table(spark, folder, "export_files")
     records = land_documents(uploads, scratch_folder(spark, "landed"))
     comments = F.aggregate(

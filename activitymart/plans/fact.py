@@ -98,3 +98,14 @@ def latest_fact(records: DataFrame) -> DataFrame:
         list_length("post_tags").alias("tags_count"),
     )
     return latest_per_key(versions, ["post_id"], POST_ORDER).select(ENGAGEMENT.columns)
+
+
+def reaction_fact(records: DataFrame) -> DataFrame:
+    """One row per post and reaction kind, from the post's latest export.
+
+    It names no kinds, so it keeps those that the engagement fact has no column for.
+    """
+    posts = unnest_posts(records, "post_id", "user_id", "post_reaction", *POST_ORDER)
+    latest = latest_per_key(posts.dropna(subset=["post_id", "user_id"]), ["post_id"], POST_ORDER)
+    reaction = F.explode("post_reaction").alias("kind", "reaction_count")
+    return latest.select("post_id", "user_id", "exported_at", reaction).fillna(0, "reaction_count")

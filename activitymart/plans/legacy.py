@@ -1,4 +1,4 @@
-"""The star schema's comments and fact from the older feed, in which every value is text."""
+"""The star schema's tables from the older feed, in which every value is text."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,27 @@ from activitymart.functions.legacy_text import (
     parse_comments,
     parse_reactions,
     parse_tags,
+    unless_missing,
 )
 from activitymart.plans.dimensions import comment_rows
 from activitymart.plans.fact import merge_exports
-from activitymart.plans.transform import publish
-from activitymart.schema import ENGAGEMENT
+from activitymart.plans.transform import publish, write_star
+from activitymart.schema import COMMENT, ENGAGEMENT, POST, StarTable
 from activitymart.sources.scratch import scratch_folder
 from activitymart.sources.tables import read_table
 
 
+def posts_from_text(posts: DataFrame) -> DataFrame:
+    """The post dimension's rows. The feed's rows for users without posts give none."""
+    has_tags = unless_missing("post_tags").isNotNull()
+    return posts.select(
+        "post_id",
+        unless_missing("post_text").alias("post_text"),
+        unless_missing("post_location").alias("post_location"),
+        F.when(has_tags, parse_tags("post_tags")).alias("post_tags"),
+    ).dropna("all")
+
+
 def comments_from_text(posts: DataFrame) -> DataFrame:
     """The comment dimension's rows, with the source row and the comment's position in it."""
     entry = F.posexplode(parse_comments("post_comments")).alias("position", "entry")
@@ -28,7 +40,7 @@ def comments_from_text(posts: DataFrame) -> DataFrame:
     )
 
 
-def fact_from_text(posts: DataFrame) -> DataFrame:
+def fact_from_text(posts: DataFrame, keep_unengaged: bool = False) -> DataFrame:
     """The engagement fact by the same rules as for typed records; texts are compared as written."""
     exports = posts.dropna(subset=["post_id", "user_id"]).select(
         "post_id",
@@ -43,7 +55,25 @@ def fact_from_text(posts: DataFrame) -> DataFrame:
         F.col("post_reaction").alias("reactions_key"),
         parse_reactions("post_reaction").alias("reactions"),
     )
-    return merge_exports(exports.where("comments_count is not null and size(reactions) > 0"))
+    if not keep_unengaged:
+        exports = exports.where("comments_count is not null and size(reactions) > 0")
+    return merge_exports(exports)
+
+
+def transform_text_feed(
+    posts: DataFrame,
+    output: str,
+    files: int | None = None,
+    keep_unengaged: bool = False,
+    fail_on_violation: bool = False,
+) -> dict[StarTable, DataFrame]:
+    """Like ``transform`` for this feed. It carries no profiles, so there is no user table."""
+    tables = {
+        POST: posts_from_text(posts),
+        COMMENT: comments_from_text(posts).select(COMMENT.columns),
+        ENGAGEMENT: fact_from_text(posts, keep_unengaged),
+    }
+    return write_star(tables, output, files, fail_on_violation)
 
 
 def parse_legacy_reactions(spark: SparkSession, folder: str) -> DataFrame:

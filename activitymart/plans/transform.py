@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from activitymart.functions.counts import or_zero
 from activitymart.operators.concurrency import map_together, run_together
 from activitymart.operators.joins import union_all
-from activitymart.operators.quality import enforce, quality_report, validate
+from activitymart.operators.quality import count_copies, enforce, quality_report, validate
 from activitymart.plans.dimensions import calendar_dim, comment_dim, post_dim, user_dim
-from activitymart.plans.fact import engagement_fact, fact_posts
+from activitymart.plans.fact import engagement_fact, fact_posts, reaction_fact
 from activitymart.schema import CALENDAR, COMMENT, ENGAGEMENT, POST, STAR, USER, StarTable
 from activitymart.sources.scratch import materialize, scratch_folder
 from activitymart.sources.tables import read_table, write_table
@@ -43,26 +43,23 @@ def publish(
     return stored
 
 
-def transform(
-    records: DataFrame,
+def write_star(
+    tables: Mapping[StarTable, DataFrame],
     output: str,
     files: int | None = None,
-    keep_unengaged: bool = False,
     fail_on_violation: bool = False,
 ) -> dict[StarTable, DataFrame]:
-    """Build, write and validate all five tables under ``output``. Any error fails the job.
+    """Write and validate the given tables and their calendar, side by side.
 
-    Each builder scans only its own columns, so ``records`` should come from Parquet rather than be
-    cached. The calendar is made from the two written tables whose instants it describes.
+    The calendar is made from the written fact and comments, whose instants it describes, so neither
+    is built twice.
     """
-    spark = records.sparkSession
+    spark = tables[ENGAGEMENT].sparkSession
 
     def write(table: StarTable) -> DataFrame:
-        rows = build_table(records, table, keep_unengaged)
-        return write_table(rows, f"{output}/{table.name}", files)
+        return write_table(tables[table], f"{output}/{table.name}", files)
 
-    from_records = (USER, POST, COMMENT, ENGAGEMENT)
-    stored = dict(zip(from_records, map_together(spark, write, from_records)))
+    stored = dict(zip(tables, map_together(spark, write, tables)))
     calendar = calendar_dim(stored[ENGAGEMENT], stored[COMMENT])
     checks = [
         partial(validate, rows, table.name, table.rules, fail_on_violation)
@@ -71,20 +68,54 @@ def transform(
     stored[CALENDAR], *_ = run_together(
         spark, partial(publish, calendar, CALENDAR, output, files, fail_on_violation), *checks
     )
-    return {table: stored[table] for table in STAR}
+    return {table: stored[table] for table in STAR if table in stored}
+
+
+def transform(
+    records: DataFrame,
+    output: str,
+    files: int | None = None,
+    keep_unengaged: bool = False,
+    fail_on_violation: bool = False,
+) -> dict[StarTable, DataFrame]:
+    """Build, write and validate all five tables under ``output``. Any error fails the job.
+
+    ``files`` is the number of files per table. Each builder scans only its own columns, so
+    ``records`` should come from Parquet rather than be cached.
+    """
+    from_records = (USER, POST, COMMENT, ENGAGEMENT)
+    tables = {table: build_table(records, table, keep_unengaged) for table in from_records}
+    return write_star(tables, output, files, fail_on_violation)
+
+
+def read_transformed(spark: SparkSession, output: str, table: StarTable) -> DataFrame:
+    """One of the tables that a transform has written under ``output``."""
+    return spark.read.schema(table.schema).parquet(f"{output}/{table.name}")
+
+
+def check_tables(
+    spark: SparkSession, tables: Mapping[StarTable, DataFrame], fail_on_violation: bool = False
+) -> DataFrame:
+    """One row per table and rule. Each broken rule is logged, or fails the job if so asked."""
+
+    def check(table: StarTable) -> DataFrame:
+        return materialize(quality_report(tables[table], table.name, table.rules))
+
+    report = union_all(map_together(spark, check, tables))
+    enforce(report, fail_on_violation)
+    return report
 
 
 def describe_tables(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
     """For each table its rows, distinct rows, distinct load keys and rows without a key."""
 
     def describe(table: StarTable, rows: DataFrame) -> DataFrame:
-        distinct_rows = rows.groupBy(table.columns).count()
-        return distinct_rows.agg(
+        return count_copies(rows).agg(
             F.lit(table.name).alias("table_name"),
-            or_zero(F.sum("count")).alias("row_count"),
+            or_zero(F.sum("_copies")).alias("row_count"),
             F.count("*").alias("distinct_rows"),
             F.count_distinct(table.key).alias("distinct_keys"),
-            or_zero(F.sum(F.when(F.isnull(table.key), F.col("count")))).alias("null_key_rows"),
+            or_zero(F.sum(F.when(F.isnull(table.key), F.col("_copies")))).alias("null_key_rows"),
         )
 
     return union_all(describe(table, rows) for table, rows in tables.items())
@@ -125,6 +156,11 @@ def engagement_fact_all_posts(spark: SparkSession, folder: str) -> DataFrame:
     return engagement_fact(read_table(spark, folder, "user_records"), keep_unengaged=True)
 
 
+def build_reaction_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each post's latest count of every reaction kind, also of kinds without a fact column."""
+    return reaction_fact(read_table(spark, folder, "user_records"))
+
+
 def transform_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Transform ``user_records`` into scratch space and describe the five written tables."""
     records = read_table(spark, folder, "user_records")
@@ -136,10 +172,5 @@ def validate_star_schema(
 ) -> DataFrame:
     """Check the tables that ``user_records`` would give against all rules, without writing them."""
     records = read_table(spark, folder, "user_records")
-
-    def check(table: StarTable) -> DataFrame:
-        return materialize(quality_report(build_table(records, table), table.name, table.rules))
-
-    report = union_all(map_together(spark, check, STAR))
-    enforce(report, fail_on_violation)
-    return report
+    tables = {table: build_table(records, table) for table in STAR}
+    return check_tables(spark, tables, fail_on_violation)

@@ -117,6 +117,6 @@ def approx_known_comment_filter(spark: SparkSession, folder: str) -> DataFrame:
     An id that is not ``maybe_known`` is certainly new and can be appended without a lookup.
     """
     records, stored = read_tables(spark, folder, "user_records", "wh_comment")
-    known = write_table(build_filter(stored, "comment_id"), scratch_folder(spark, "comment-filter"))
+    known = write_table(build_filter(stored.select("comment_id")), scratch_folder(spark, "filter"))
     offered = comment_dim(records).groupBy("comment_id").agg(F.count("*").alias("batch_rows"))
-    return probe_filter(offered, "comment_id", known, "maybe_known")
+    return probe_filter(offered, ["comment_id"], known, "maybe_known")

@@ -13,35 +13,33 @@ REJECTED = "rejected"
 MALFORMED = "malformed"
 MISTYPED = "mistyped"
 
-RECORD_FORMATS = ("parquet", "json", "jsonl")
-
 # A text field takes any JSON value and unknown fields are skipped, so every object fits this type.
 _ANY_OBJECT = struct(user_id=TEXT)
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """UTF-8 files as uploads, one row each, named as the file and timed by its last change."""
+    """UTF-8 files as uploads, one row each, named by their path and timed by their last change.
+
+    A file is read by one task and must be under 2 GB; larger exports should come as JSON Lines.
+    """
     documents = spark.read.format("binaryFile").load(path)
     return documents.select(
         F.xxhash64("path", "modificationTime").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("object_name"),
+        F.col("path").alias("object_name"),
         from_zoned("modificationTime").alias("uploaded_at"),
         F.col("content").cast("string"),
     )
 
 
-def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """User records straight from Parquet, JSON array documents or JSON Lines.
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-blank lines of JSON Lines files as ``payload``. A large file is split among tasks."""
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S"))
+    return lines.selectExpr("_metadata.file_path as source_file", "value as payload")
 
-    Unreadable JSON fails the job; to quarantine it instead, go through ``parse_documents`` or
-    ``parse_lines``. A document is read by one task, while a JSON Lines file is split among many.
-    """
-    if file_format not in RECORD_FORMATS:
-        raise ValueError(f"Unknown format {file_format!r}; choose one of {RECORD_FORMATS}.")
-    reader = spark.read.schema(RECORD)
-    if file_format == "parquet":
-        return reader.parquet(path)
-    return reader.json(path, multiLine=file_format == "json", mode="FAILFAST")
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """User records that are typed Parquet already."""
+    return spark.read.schema(RECORD).parquet(path)
 
 
 def parse_documents(uploads: DataFrame) -> DataFrame:
@@ -69,7 +67,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Each line of a JSON Lines feed as a typed record, or with its text and what is wrong.
 
     A line is malformed if it is not one complete JSON object, and mistyped if a known field does
-    not fit the record schema. Only lines that fail are parsed a second time to tell which.
+    not fit the record schema. Only lines that fail are parsed a second time to tell which. Columns
+    other than ``payload`` are passed through.
     """
     parsed = lines.withColumn("record", parse_json("payload", RECORD))
     status = (
@@ -78,8 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .otherwise(MALFORMED)
     )
     return parsed.select(
-        "line_id",
-        "exported_at",
+        *lines.drop("payload").columns,
         "record.*",
         F.when(F.isnull("record"), F.col("payload")).alias("corrupt_text"),
         status.alias("status"),

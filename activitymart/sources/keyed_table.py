@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activitymart.operators.ranking import latest_per_key
+from activitymart.operators.bloom import screen, worth_screening
+from activitymart.operators.ranking import top_per_key
 from activitymart.schema import LONG, struct
 from activitymart.sources.parquet_table import ParquetTable
 
@@ -48,9 +49,17 @@ class KeyedTable:
         loads = self._versions.current_loads()
         rows = self._versions.read_loads(loads)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            if worth_screening(rows, matching):
+                rows = screen(rows, matching)
+            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if sum(load.rows > 0 for load in loads) > 1:
-            rows = latest_per_key(rows, self.key, ["_version"])
+            rows = self._newest(rows)
+        return rows.where("not _deleted").select(self._columns)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows that this batch stored, whether or not they have been replaced since."""
+        versions = [load.number for load in self._versions.loads() if load.batch == batch]
+        rows = self._versions.read_batch(batch).where(F.col("_version").isin(versions))
         return rows.where("not _deleted").select(self._columns)
 
     def upsert(self, rows: DataFrame, batch: str, deleted_keys: DataFrame | None = None) -> None:
@@ -66,5 +75,8 @@ class KeyedTable:
             self._versions.append(changes, batch)
         else:
             history = self._versions.read_loads(loads).unionByName(changes)
-            current = latest_per_key(history, self.key, ["_version"]).where("not _deleted")
-            self._versions.overwrite(current, batch)
+            self._versions.overwrite(self._newest(history).where("not _deleted"), batch)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        # A key has one row per load at most, and a window lets Spark skip unused columns.
+        return top_per_key(rows, self.key, [F.desc("_version")], 1)

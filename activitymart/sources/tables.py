@@ -1,8 +1,11 @@
 """Tables of a data folder, which holds feeds and warehouse tables as ``<name>.parquet``."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from activitymart.schema import TABLES
+from activitymart.operators.concurrency import map_together
+from activitymart.schema import STAR, TABLES, StarTable
 from activitymart.sources.parquet_table import ParquetWarehouse
 from activitymart.sources.scratch import scratch_folder
 from activitymart.sources.targets import StoredTable, Warehouse
@@ -21,6 +24,15 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def create_views(spark: SparkSession, folder: str) -> list[str]:
+    """Make the folder's tables available to ``spark.sql`` under their names, and list them."""
+    warehouse = ParquetWarehouse(spark, folder)
+    present = [name for name, schema in TABLES.items() if warehouse.table(name, schema).exists()]
+    for name in present:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+    return present
+
+
 def write_table(rows: DataFrame, path: str, files: int | None = None) -> DataFrame:
     """Write Parquet, replacing earlier output, and return the rows as stored.
 
@@ -51,3 +63,11 @@ def trial_copy(
         raise ValueError(f"A trial needs an empty warehouse, but {copy} exists.")
     copy.append(read_table(spark, folder, name), COPY_BATCH)
     return copy
+
+
+def copy_tables(
+    spark: SparkSession, folder: str, warehouse: Warehouse, tables: Iterable[StarTable] = STAR
+) -> None:
+    """Copy the folder's warehouse tables into an empty trial warehouse, side by side."""
+    names = [table.warehouse_name for table in tables]
+    map_together(spark, lambda name: trial_copy(spark, folder, name, warehouse), names)

@@ -5,8 +5,10 @@ from activitymart.plans.duckdb_sql import (
     APPENDED_COMMENTS,
     EXPORTED_COMMENTS,
     EXPORTED_POSTS,
+    NEW_LOAD_KEYS,
     PARSED_LINES,
     PROFILE,
+    from_lines,
 )
 from activitymart.reports.duckdb_sql import DISTINCT_COMMENTS, EXPORTED_COUNTS, comment_runs
 
@@ -23,6 +25,8 @@ FROM (SELECT line_id, record.user_id, generate_subscripts(record.posts, 1)::INT
 # Without the text, which for an edited comment depends on what arrived first.
 NEW_COMMENT_KEYS = f"SELECT DISTINCT * EXCLUDE (comment_text) FROM ({APPENDED_COMMENTS})"
 
+NEW_KEYS_FROM_LINES = from_lines(NEW_LOAD_KEYS)
+
 _NEGATIVE_COUNT = "post.shares < 0 OR list_min(map_values(post.reactions)) < 0"
 _RULES = {
     "null_user_id": ("FROM user_records", "user_id IS NULL"),

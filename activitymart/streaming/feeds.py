@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from activitymart.operators.concurrency import map_together
 from activitymart.operators.joins import estimated_bytes
 from activitymart.schema import TABLES
+from activitymart.sources.parquet_table import ParquetWarehouse
 from activitymart.sources.scratch import scratch_folder
-from activitymart.sources.tables import read_table, read_tables, write_table
+from activitymart.sources.tables import read_tables, write_table
 from activitymart.streaming.runner import RunningStream, StreamSettings
 
 REPLAY_BATCHES = 3
@@ -28,13 +29,18 @@ def watch_folder(
 def replay_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """All rows of a stored table as a stream of several batches.
 
-    The rows are dealt out over new files like cards, so every batch spans the whole time range and
-    copies of a row arrive in different batches.
+    A plain folder with enough files is streamed where it lies. Otherwise the rows are dealt out
+    over new files like cards, so every batch spans the whole time range.
     """
-    rows, inbox = read_table(spark, folder, name), scratch_folder(spark, "inbox")
-    files_per_batch = math.ceil((estimated_bytes(rows) + 1) / (REPLAY_BATCHES * _BYTES_PER_TASK))
-    write_table(rows, inbox, files=REPLAY_BATCHES * files_per_batch)
-    return watch_folder(spark, inbox, name, min(files_per_batch, _MAX_FILES_PER_BATCH))
+    table = ParquetWarehouse(spark, folder).table(name, TABLES[name])
+    rows, inbox = table.read(), table.path
+    files = len(rows.inputFiles())
+    if files < REPLAY_BATCHES or table.loads():
+        files = REPLAY_BATCHES * (estimated_bytes(rows) // (REPLAY_BATCHES * _BYTES_PER_TASK) + 1)
+        inbox = scratch_folder(spark, "inbox")
+        write_table(rows, inbox, files)
+    files_per_batch = min(math.ceil(files / REPLAY_BATCHES), _MAX_FILES_PER_BATCH)
+    return watch_folder(spark, inbox, name, files_per_batch)
 
 
 def replay_settings(spark: SparkSession, folder: str, *names: str) -> StreamSettings:

@@ -1,4 +1,4 @@
-"""Continuous ingestion: parsing the JSON Lines feed, loading comments and watching quality."""
+"""Continuous ingestion: parsing JSON Lines, loading the warehouse and watching quality."""
 
 import logging
 from functools import partial
@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 
 from activitymart.functions.conversions import to_instant, to_whole_number
 from activitymart.functions.counts import list_length
+from activitymart.operators.concurrency import map_together
 from activitymart.operators.incremental import append_rows, load_new_rows
+from activitymart.operators.joins import union_all
 from activitymart.plans.dimensions import comment_dim
 from activitymart.plans.flatten import unnest_posts
-from activitymart.schema import COMMENT
+from activitymart.plans.transform import build_table
+from activitymart.schema import COMMENT, STAR, StarTable
 from activitymart.sources.exports import ACCEPTED, parse_lines
 from activitymart.sources.keyed_table import KeyedTable
-from activitymart.sources.parquet_table import ParquetTable
-from activitymart.sources.tables import COPY_BATCH, trial_copy
-from activitymart.sources.targets import StoredTable
+from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
+from activitymart.sources.scratch import materialized
+from activitymart.sources.tables import COPY_BATCH, copy_tables, trial_warehouse
+from activitymart.sources.targets import Warehouse
 from activitymart.streaming.feeds import replay
 from activitymart.streaming.runner import RunningStream, StreamSettings, cached, start
 
@@ -55,17 +59,43 @@ def ingest_posts(lines: DataFrame, settings: StreamSettings) -> RunningStream:
     return start(parsed, settings, posts, store)
 
 
-def load_comments(records: DataFrame, settings: StreamSettings, table: StoredTable) -> RunningStream:
-    """Append each comment id that ``table`` lacks, once.
+def load_comments(
+    records: DataFrame, settings: StreamSettings, warehouse: Warehouse
+) -> RunningStream:
+    """Append each comment id that the warehouse's comment table lacks, once.
 
     The table itself is the record of what is known, so the stream keeps no state of its own and
     respects whatever batch loads have added while it was stopped.
     """
+    table = warehouse.table(COMMENT.warehouse_name, COMMENT.schema)
+
+    def store(comments: DataFrame, batch: str) -> None:
+        with materialized(comments.dropDuplicates([COMMENT.key])) as offered:
+            load_new_rows(offered, table, [COMMENT.key], batch)
+
+    return start(comment_dim(records), settings, table, store)
+
+
+def load_star(lines: DataFrame, settings: StreamSettings, warehouse: Warehouse) -> RunningStream:
+    """Run the five-table insert-only load on each batch of lines; keep the rest in ``quarantine``.
+
+    A redelivered line is ignored, so it cannot add its rows without a load key a second time.
+    """
+    spark, parsed = lines.sparkSession, parse_lines(lines.dropDuplicates(["line_id"]))
+    quarantine = ParquetTable(spark, settings.path("quarantine"), _corrupt_lines(parsed).schema)
+
+    def load_table(records: DataFrame, batch: str, table: StarTable) -> None:
+        target = warehouse.table(table.warehouse_name, table.schema)
+        with materialized(build_table(records, table)) as offered:
+            load_new_rows(offered, target, [table.key], batch)
 
     def store(rows: DataFrame, batch: str) -> None:
-        load_new_rows(comment_dim(rows).dropDuplicates([COMMENT.key]), table, [COMMENT.key], batch)
+        with materialized(rows) as landed:
+            records = landed.where(F.col("status") == ACCEPTED)
+            map_together(spark, partial(load_table, records, batch), STAR)
+            append_rows(_corrupt_lines(landed), quarantine, batch)
 
-    return start(records, settings, table, store)
+    return start(parsed, settings, quarantine, store)
 
 
 def _rule_checks() -> dict[str, tuple[Column, Column]]:
@@ -80,6 +110,9 @@ def _rule_checks() -> dict[str, tuple[Column, Column]]:
     def has_negative_count(post: Column) -> Column:
         return F.least(post["shares"], F.array_min(F.map_values(post["reactions"]))) < 0
 
+    def lacks_time(entry: Column) -> Column:
+        return F.isnull(to_instant(entry["timestamp"]))
+
     comments = F.flatten(F.array_compact("posts.comments"))
     return {
         "null_user_id": on_record(F.isnull("user_id")),
@@ -89,7 +122,7 @@ def _rule_checks() -> dict[str, tuple[Column, Column]]:
         "null_post_text": on_each("posts.post_text", F.isnull),
         "negative_counts": on_each("posts", has_negative_count),
         "null_commenter": on_each(comments, lambda entry: F.isnull(entry["user_id"])),
-        "null_comment_time": on_each(comments, lambda entry: F.isnull(to_instant(entry["timestamp"]))),
+        "null_comment_time": on_each(comments, lacks_time),
     }
 
 
@@ -107,7 +140,7 @@ def daily_rule_counts(records: DataFrame) -> DataFrame:
 
 
 def monitor_quality(records: DataFrame, settings: StreamSettings) -> RunningStream:
-    """Keep ``daily_rule_counts`` in the table ``quality``, and warn of broken rules as they come."""
+    """Keep ``daily_rule_counts`` in the table ``quality``, and warn of each broken rule."""
     counts, key = daily_rule_counts(records), ["export_date", "rule_name"]
     table = KeyedTable(records.sparkSession, settings.path("quality"), counts.schema, key)
 
@@ -122,6 +155,11 @@ def monitor_quality(records: DataFrame, settings: StreamSettings) -> RunningStre
     return start(counts, settings, table, store, "update")
 
 
+def _streamed_rows(copy: ParquetWarehouse, table: StarTable) -> DataFrame:
+    target = copy.table(table.warehouse_name, table.schema)
+    return target.read_loads([load for load in target.loads() if load.batch != COPY_BATCH])
+
+
 def stream_ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The flat post rows that ``export_lines`` gives as a stream, once despite redeliveries."""
     return replay(spark, folder, ingest_posts, "export_lines")
@@ -129,9 +167,24 @@ def stream_ingest_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_load_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The comments that streaming ``user_records`` appends to a copy of the comment table."""
-    table = trial_copy(spark, folder, COMMENT.warehouse_name)
-    replay(spark, folder, partial(load_comments, table=table), "user_records")
-    return table.read_loads([load for load in table.loads() if load.batch != COPY_BATCH])
+    warehouse = trial_warehouse(spark)
+    copy_tables(spark, folder, warehouse, [COMMENT])
+    replay(spark, folder, partial(load_comments, warehouse=warehouse), "user_records")
+    return _streamed_rows(warehouse, COMMENT)
+
+
+def stream_load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The load keys that streaming ``export_lines`` adds to copies of the five warehouse tables."""
+    warehouse = trial_warehouse(spark)
+    copy_tables(spark, folder, warehouse)
+    replay(spark, folder, partial(load_star, warehouse=warehouse), "export_lines")
+    added = (
+        _streamed_rows(warehouse, table).selectExpr(
+            f"'{table.name}' as table_name", f"string({table.key}) as key_value"
+        )
+        for table in STAR
+    )
+    return union_all(added).dropna().distinct()
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
