@@ -1,7 +1,7 @@
 """Arithmetic on zoneless UTC instants.
 
-``date_trunc``, ``date_format`` and ``unix_micros`` first cast a ``timestamp_ntz`` into the session's
-zone, which shifts instants that fall into a daylight-saving gap. These helpers never do.
+``date_trunc``, ``date_format`` and ``unix_micros`` first cast a ``timestamp_ntz`` into the
+session's zone, which shifts instants that fall into a daylight-saving gap. These helpers never do.
 """
 
 from datetime import timedelta
@@ -14,7 +14,6 @@ from activitymart.functions.conversions import as_column
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
-DAY = timedelta(days=1)
 
 _EPOCH = "timestamp_ntz '1970-01-01 00:00:00'"
 
@@ -55,7 +54,8 @@ def month_label(instant: Column | str) -> Column:
 
 def to_zoned(instant: Column | str) -> Column:
     """The same instant as a ``timestamp_ltz``, the type that watermarks need."""
-    return F.timestamp_micros(whole_units(as_column(instant) - F.expr(_EPOCH), timedelta.resolution))
+    since_epoch = as_column(instant) - F.expr(_EPOCH)
+    return F.timestamp_micros(whole_units(since_epoch, timedelta.resolution))
 
 
 def from_zoned(timestamp: Column | str) -> Column:

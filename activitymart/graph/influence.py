@@ -11,7 +11,7 @@ from activitymart.sources.tables import read_tables
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) -> DataFrame:
-    """``node``, ``score`` and ``in_degree``, from distinct ``source``, ``target``, ``weight`` edges.
+    """``node``, ``score`` and ``in_degree``, from edges of ``source``, ``target`` and ``weight``.
 
     A score is what flows in along edges plus a base that is the same for all: the undamped share
     and the scores of nodes without outgoing edges. Scores add up to 1, so the base follows from the
@@ -19,9 +19,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     """
     edges = materialize(edges)
     ends = [edges.selectExpr("source as node", "weight"), edges.selectExpr("target as node")]
-    degrees = union_all(ends).groupBy("node")
     nodes, measured = materialize_measured(
-        degrees.agg(F.sum("weight").alias("total"), F.count_if(F.isnull("weight")).alias("in_degree"))
+        union_all(ends)
+        .groupBy("node")
+        .agg(F.sum("weight").alias("total"), F.count_if(F.isnull("weight")).alias("in_degree"))
     )
     population = max(measured["rows"], 1)
     outgoing = lookup_join(edges.withColumnRenamed("source", "node"), nodes, ["node"])

@@ -89,7 +89,7 @@ def forecast_sharing(
 ) -> DataFrame:
     """The ``probability`` that each post made from ``cutoff`` on reaches ``min_shares``.
 
-    A logistic model uses only what is known an hour after posting: author, time and comments so far.
+    A logistic model uses what is known an hour after posting: author, time and comments so far.
     """
     labelled = _with_first_hour(timed_posts(facts, "author_id", "shares"), comments).withColumn(
         "label", (F.col("shares") >= min_shares).cast("double")
@@ -116,5 +116,5 @@ def predict_post_reactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def predict_widely_shared(spark: SparkSession, folder: str) -> DataFrame:
-    """Forecast, one hour after posting, whether each newer post will be shared ten times or more."""
+    """Forecast, an hour after posting, whether each newer post will get ten shares or more."""
     return forecast_sharing(*read_tables(spark, folder, "wh_engagement", "wh_comment"))

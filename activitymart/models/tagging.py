@@ -25,11 +25,15 @@ def word_weights(texts: DataFrame, tags: DataFrame) -> DataFrame:
     words outvote common ones. It is a whole number, so that sums do not depend on their order.
     """
     words = F.explode(distinct_words("post_text")).alias("word")
-    word_posts = texts.join(tags.select("post_id").distinct(), "post_id").select(words).groupBy("word")
-    together = lookup_join(tags, texts, ["post_id"]).select("tag", words).groupBy("word", "tag").count()
+    tagged_texts = texts.join(tags.select("post_id").distinct(), "post_id")
+    word_posts = tagged_texts.select(words).groupBy("word").agg(F.count("*").alias("posts"))
     share = F.col("count") / (F.col("posts") + _SMOOTHING)
     return (
-        together.join(word_posts.agg(F.count("*").alias("posts")), "word")
+        lookup_join(tags, texts, ["post_id"])
+        .select("tag", words)
+        .groupBy("word", "tag")
+        .count()
+        .join(word_posts, "word")
         .where(share >= _MIN_SHARE)
         .select("word", "tag", F.ceil(share * share * 1_000_000).alias("weight"))
     )

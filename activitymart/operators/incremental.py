@@ -1,11 +1,11 @@
 """Loading into a stored table: insert-only, overwrite and merge, each retried and restartable."""
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from time import sleep
 
 from pyspark.sql import DataFrame
 
@@ -63,7 +63,7 @@ def _write_once(
             return attempt()
         except Exception as error:
             log.warning("Write %d of %d to %s failed: %s", number, retry.attempts, table, error)
-            time.sleep(retry.pause_seconds)
+            sleep(retry.pause_seconds)
     return attempt()
 
 

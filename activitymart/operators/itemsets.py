@@ -25,7 +25,7 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
 
     ``members`` has one row per ``basket`` and ``item``. Baskets are cut down to frequent items, so
     their length is bounded by the support threshold, and equal baskets are handled once. A set is
-    extended only if it is frequent, and counted only if it is still frequent without its first item.
+    extended only if it is frequent, and counted only if it is frequent without its first item too.
     """
     common = members.groupBy("item").count().where(F.col("count") >= min_baskets).select("item")
     baskets = materialize(

@@ -48,14 +48,20 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
 
 
 def _join_apart(
-    rows: DataFrame, ordinary: DataFrame, lookup: DataFrame, key: list[str], how: str, hot: list[int]
+    rows: DataFrame,
+    ordinary: DataFrame,
+    lookup: DataFrame,
+    key: list[str],
+    how: str,
+    hot: list[int],
 ) -> DataFrame:
     """Join the ``ordinary`` rows by shuffle, and those of ``rows`` with a hot key by broadcast."""
     shuffled = ordinary.join(lookup, key, how)
     if not hot:
         return shuffled
     is_hot = _is_hot(key, hot)
-    return shuffled.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
+    one_row_per_hot_key = F.broadcast(lookup.where(is_hot))
+    return shuffled.unionByName(rows.where(is_hot).join(one_row_per_hot_key, key, how))
 
 
 def _is_hot(key: Sequence[str], hot: list[int]) -> Column:

@@ -8,7 +8,7 @@ mask instead, which accounts for them in two ways:
 - Among partners met through hubs alone, those with equal masks differ only in the tie-break, so
   just the first few of each mask can be in anyone's top places.
 
-No group and no partner is left out. The work is the sum of the squared sizes of the ordinary groups.
+No group and no partner is left out. The work is the sum of the ordinary groups' squared sizes.
 """
 
 from pyspark.sql import Column, DataFrame

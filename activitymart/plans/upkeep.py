@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from activitymart.functions.times import month_label
 from activitymart.operators.concurrency import run_together
-from activitymart.operators.incremental import load_new_rows
+from activitymart.operators.incremental import Retry, load_new_rows
 from activitymart.operators.joins import union_all
 from activitymart.plans.dimensions import calendar_rows, used_instants
 from activitymart.schema import CALENDAR, ENGAGEMENT
-from activitymart.sources.scratch import materialize, scratch_folder
+from activitymart.sources.scratch import materialize, materialized, scratch_folder
 from activitymart.sources.tables import (
     read_table,
     read_tables,
@@ -21,11 +21,15 @@ from activitymart.sources.targets import StoredTable
 
 
 def fill_calendar(
-    facts: DataFrame, comments: DataFrame, calendar: StoredTable, batch: str | None = None
+    facts: DataFrame,
+    comments: DataFrame,
+    calendar: StoredTable,
+    batch: str | None = None,
+    retry: Retry = Retry(),
 ) -> int:
     """Append every instant in use that the calendar lacks, and return their number."""
-    rows = calendar_rows(used_instants(facts, comments).dropna())
-    return load_new_rows(rows, calendar, ["datetime"], batch)
+    with materialized(used_instants(facts, comments).dropna()) as instants:
+        return load_new_rows(calendar_rows(instants), calendar, ["datetime"], batch, retry)
 
 
 def _with_month_key(comments: DataFrame) -> DataFrame:

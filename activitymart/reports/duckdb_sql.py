@@ -78,10 +78,12 @@ GROUP BY slot
 
 BEST_POSTS_BY_MONTH = f"""
 SELECT date_trunc('month', posted_at)::DATE AS post_month,
-       (row_number() OVER (PARTITION BY post_month ORDER BY engagement DESC, post_id))::INT AS place,
+       (row_number() OVER (PARTITION BY post_month ORDER BY engagement DESC, post_id))::INT
+           AS place,
        post_id, author_id AS user_id, username, post_text, engagement
 FROM ({_TIMED_POSTS})
-LEFT JOIN (SELECT post_id, min(post_text) AS post_text FROM wh_post GROUP BY post_id) USING (post_id)
+LEFT JOIN (SELECT post_id, min(post_text) AS post_text FROM wh_post GROUP BY post_id)
+    USING (post_id)
 LEFT JOIN ({_USER_TRAITS}) AS traits ON traits.user_id = author_id
 QUALIFY place <= 10
 """
@@ -131,7 +133,8 @@ pairs AS (
     FROM tagged AS a JOIN tagged AS b ON a.post_id = b.post_id AND a.tag <> b.tag
     GROUP BY ALL HAVING count(*) >= 2)
 SELECT tag,
-       (row_number() OVER (PARTITION BY tag ORDER BY posts_together DESC, related_tag))::INT AS place,
+       (row_number() OVER (PARTITION BY tag ORDER BY posts_together DESC, related_tag))::INT
+           AS place,
        related_tag, posts_together, posts_together / uses AS confidence,
        confidence * (SELECT count(DISTINCT post_id) FROM tagged) / related_uses AS lift
 FROM pairs QUALIFY place <= 5
@@ -174,7 +177,8 @@ SELECT gender, age_band, count(*) AS comments, count(DISTINCT user_id) AS commen
        count(DISTINCT post_id) AS posts
 FROM (SELECT *, coalesce(known_gender, 'unknown') AS gender,
              CASE WHEN age <= 17 THEN '0-17' WHEN age <= 24 THEN '18-24' WHEN age <= 34 THEN '25-34'
-                  WHEN age <= 49 THEN '35-49' WHEN age > 49 THEN '50+' ELSE 'unknown' END AS age_band
+                  WHEN age <= 49 THEN '35-49' WHEN age > 49 THEN '50+'
+                  ELSE 'unknown' END AS age_band
       FROM ({DISTINCT_COMMENTS}) LEFT JOIN ({_USER_TRAITS}) USING (user_id)
       WHERE user_id IS NOT NULL)
 GROUP BY CUBE (gender, age_band)
@@ -239,7 +243,8 @@ SELECT posts.post_id, author_id, posted_at, comment_timestamp AS first_comment_a
        (epoch_us(comment_timestamp) - epoch_us(posted_at)) // 1000000 AS delay_seconds
 FROM ({_TIMED_POSTS}) AS posts
 LEFT JOIN wh_comment
-    ON wh_comment.post_id = posts.post_id AND user_id <> author_id AND comment_timestamp >= posted_at
+    ON wh_comment.post_id = posts.post_id AND user_id <> author_id
+        AND comment_timestamp >= posted_at
 QUALIFY row_number() OVER (PARTITION BY posts.post_id ORDER BY comment_timestamp, user_id) = 1
 """
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from activitymart.functions.conversions import to_label
 from activitymart.functions.counts import fact_reactions
 from activitymart.functions.times import HOUR, month_label, month_start, time_slot
-from activitymart.operators.joins import lookup_join
+from activitymart.operators.joins import lookup_join, union_all
 from activitymart.operators.ordered import scan_in_order
 from activitymart.operators.ranking import top_per_key
 from activitymart.reports.views import post_texts, timed_posts, user_traits
@@ -25,13 +25,16 @@ def _totals() -> list[Column]:
     ]
 
 
-def totals_by_month_and_gender(facts: DataFrame, users: DataFrame, calendar: DataFrame) -> DataFrame:
+def totals_by_month_and_gender(
+    facts: DataFrame, users: DataFrame, calendar: DataFrame
+) -> DataFrame:
     """Totals of all fact rows by the calendar's month and the author's gender.
 
     Rows are summed per author and month before they meet the users, so a hot author is a few rows.
     """
     days = calendar.groupBy("date").agg(F.min("year").alias("year"), F.min("month").alias("month"))
-    dated = lookup_join(facts.withColumn("date", F.to_date("post_timestamp")), days, ["date"], "left")
+    facts = facts.withColumn("date", F.to_date("post_timestamp"))
+    dated = lookup_join(facts, days, ["date"], "left")
     per_author = dated.groupBy("user_id", "year", "month").agg(
         F.count("*").alias("fact_rows"), *_totals()
     )
@@ -47,32 +50,40 @@ def totals_by_month_and_gender(facts: DataFrame, users: DataFrame, calendar: Dat
     )
 
 
-def totals_by_period(facts: DataFrame) -> DataFrame:
-    """Totals of all timed fact rows per day, month, quarter and year, and overall."""
-    day = F.to_date("post_timestamp")
+def _periods(day: Column) -> Column:
+    """The five periods that hold a day, each with its ``period_level`` and ``period_label``."""
     year = F.substring_index(day.cast("string"), "-", 1)
     labels = {
         "day": day.cast("string"),
         "month": month_label(day),
         "quarter": F.concat(year, F.lit("-Q"), F.quarter(day).cast("string")),
         "year": year,
+        "total": F.lit("all"),
     }
-    level = F.coalesce(*(F.when(F.isnotnull(name), name) for name in labels), F.lit("total"))
-    return (
-        facts.dropna(subset="post_timestamp")
-        .withColumns(labels)
-        .rollup(*reversed(labels))
-        .agg(
-            F.count("*").alias("fact_rows"),
-            F.count_distinct("post_id").alias("posts"),
-            F.count_distinct("user_id").alias("authors"),
-            *_totals(),
-        )
-        .select(
-            level.alias("period_level"), F.coalesce(*labels, F.lit("all")).alias("period_label"), "*"
-        )
-        .drop(*labels)
+    periods = (
+        F.struct(F.lit(level).alias("period_level"), label.alias("period_label"))
+        for level, label in labels.items()
     )
+    return F.array(*periods)
+
+
+def totals_by_period(facts: DataFrame) -> DataFrame:
+    """Totals of all timed fact rows per day, month, quarter and year, and overall.
+
+    A rollup with two distinct counts would make fifteen rows of each one. Here the sums are taken
+    per day, and each post and author is reduced to its days, before they are spread over periods.
+    """
+    timed = facts.withColumn("day", F.to_date("post_timestamp")).dropna(subset="post_timestamp")
+    daily = timed.groupBy("day").agg(F.count("*").alias("fact_rows"), *_totals())
+    parts = [daily.select("*", F.inline(_periods(daily.day)))]
+    for key, name in (("post_id", "posts"), ("user_id", "authors")):
+        days = timed.groupBy(key).agg(F.sort_array(F.collect_set("day")).alias("days"))
+        alike = days.groupBy("days").agg(F.count("*").alias(name))
+        periods = F.array_distinct(F.flatten(F.transform("days", _periods)))
+        parts.append(alike.select(name, F.inline(periods)))
+    measures = ("fact_rows", "posts", "authors", "reactions", "shares", "comments")
+    by_period = union_all(parts).groupBy("period_level", "period_label")
+    return by_period.agg(*(F.sum(measure).alias(measure) for measure in measures))
 
 
 def engagement_by_weekday_and_hour(facts: DataFrame) -> DataFrame:
@@ -116,7 +127,8 @@ def best_posts_by_month(
         F.col("author_id").alias("user_id"),
         "engagement",
     )
-    best = materialize(top_per_key(ranked, ["post_month"], [F.desc("engagement"), "post_id"], count))
+    best_first = [F.desc("engagement"), "post_id"]
+    best = materialize(top_per_key(ranked, ["post_month"], best_first, count))
     texts = post_texts(posts.join(best, "post_id", "left_semi"))
     authors = user_traits(users.join(best, "user_id", "left_semi"))
     return (

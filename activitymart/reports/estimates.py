@@ -31,7 +31,7 @@ def commenter_sketches(comments: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def estimate_commenters(sketches: DataFrame) -> DataFrame:
-    """Each author's distinct commenters per month and overall. Sketches of many runs may be mixed."""
+    """Each author's distinct commenters per month and overall, from the sketches of any runs."""
     periods = sketches.withColumn("period_label", F.explode(F.array("month", F.lit("all"))))
     return periods.groupBy("author_id", "period_label").agg(
         F.sum("comment_rows").alias("comment_rows"),
@@ -48,7 +48,8 @@ def monthly_percentiles(
         "shares": F.col("no_post_shares"),
         "comments": F.col("comments_count"),
     }
-    fractions, accuracy = [percentile / 100 for percentile in percentiles], math.ceil(1 / rank_error)
+    fractions = [percentile / 100 for percentile in percentiles]
+    accuracy = math.ceil(1 / rank_error)
     summaries = [
         F.struct(
             F.lit(name).alias("metric"),
@@ -85,11 +86,15 @@ def heavy_tags(records: DataFrame, min_share: float = 0.005, error: float = 0.00
             F.expr(f"approx_top_k_accumulate(tag, {counters})").alias("sketch"),
             F.count("*").alias("uses"),
         )
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) as sketch", "sum(uses) as total_uses")
+        # Without any key an empty partition would offer an empty sketch, which Spark fails on.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("uses").alias("total_uses"),
+        )
     )
     return (
-        merged.where("total_uses > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total_uses")
+        merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {counters}))", "total_uses")
         .toDF("tag", "estimated_uses", "total_uses")
         .where(F.col("estimated_uses") >= F.col("total_uses") * (min_share - error))
     )

@@ -75,7 +75,10 @@ def rising_tags(posts: DataFrame, facts: DataFrame, count: int = 10) -> DataFram
 
 
 def common_tag_sets(
-    posts: DataFrame, min_support: Fraction = Fraction(1, 500), min_posts: int = 3, max_size: int = 4
+    posts: DataFrame,
+    min_support: Fraction = Fraction(1, 500),
+    min_posts: int = 3,
+    max_size: int = 4,
 ) -> DataFrame:
     """Sets of tags that stand together on ``min_posts`` and on ``min_support`` of tagged posts."""
     (tagged_posts,) = _tagged_posts(posts).first()

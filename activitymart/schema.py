@@ -3,6 +3,7 @@
 Instants are ``timestamp_ntz`` values in UTC, so no result depends on the session's time zone.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
@@ -98,6 +99,10 @@ class StarTable:
     def warehouse_name(self) -> str:
         return f"wh_{self.name}"
 
+    def stored_name(self, targets: Mapping[str, str] | None) -> str:
+        """The table's name in a warehouse, unless ``targets`` gives it another."""
+        return (targets or {}).get(self.name, self.warehouse_name)
+
 
 USER = StarTable(
     name="user",

@@ -37,11 +37,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.selectExpr("_metadata.file_path as source_file", "value as payload")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """User records that are typed Parquet already."""
-    return spark.read.schema(RECORD).parquet(path)
-
-
 def parse_documents(uploads: DataFrame) -> DataFrame:
     """One accepted row per record of each upload, or one rejected row with the upload's text.
 

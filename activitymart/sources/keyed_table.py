@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,15 +62,14 @@ class KeyedTable:
         rows = self._versions.read_batch(batch).where(F.col("_version").isin(versions))
         return rows.where("not _deleted").select(self._columns)
 
-    def upsert(self, rows: DataFrame, batch: str, deleted_keys: DataFrame | None = None) -> None:
-        """Store ``rows`` and drop ``deleted_keys``, at once. No key may occur twice among them."""
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if deleted_keys is not None:
-            deletions = deleted_keys.withColumn("_deleted", F.lit(True))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
+    def upsert(self, rows: DataFrame, batch: str, delete: Column | None = None) -> None:
+        """Store the rows, one per key. A row that meets ``delete`` drops its key instead."""
         loads = self._versions.current_loads()
-        version = loads[-1].number + 1 if loads else 1
-        changes = changes.withColumn("_version", F.lit(version).cast("long"))
+        changes = rows.select(
+            *self._columns,
+            F.lit(loads[-1].number + 1 if loads else 1).cast("long").alias("_version"),
+            (F.lit(False) if delete is None else delete).alias("_deleted"),
+        )
         if len(loads) < self._compact_after:
             self._versions.append(changes, batch)
         else:

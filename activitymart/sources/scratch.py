@@ -69,11 +69,15 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for one block only, so that a stream does not pile up scratch tables."""
+def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for one block only, so that a stream does not pile up scratch tables.
+
+    The table is read in the session ``spark``, if one is given. That takes a batch out of its
+    stream's own session, in which Spark turns adaptive execution off.
+    """
     folder = _new_folder(rows.sparkSession, "step")
     try:
         rows.write.parquet(folder.path)
-        yield rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+        yield (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
     finally:
         folder.remove()

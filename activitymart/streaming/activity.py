@@ -46,7 +46,7 @@ def count_hourly_comments(comments: DataFrame, settings: StreamSettings) -> Runn
 def count_tags_in_windows(
     records: DataFrame, settings: StreamSettings, days: int = 7
 ) -> RunningStream:
-    """Keep each tag's posts per window of ``days`` in ``tag_counts``; one window starts each day."""
+    """Keep each tag's posts per window of ``days`` in ``tag_counts``; one starts each day."""
     posts = unnest_posts(records, "post_id", "post_timestamp", "post_tags")
     dated = posts.withColumn("date", F.to_date("post_timestamp")).dropna(subset=["post_id", "date"])
     counts = (
@@ -102,26 +102,27 @@ def track_threads(
     Each batch's new comments are merged with the stored threads of their posts. A thread that gets
     an earlier start or is absorbed by another is deleted in the same write.
     """
-    key = ["post_id", "started_at"]
-    threads = KeyedTable(comments.sparkSession, settings.path("threads"), _THREADS, key)
+    spark, key = comments.sparkSession, ["post_id", "started_at"]
+    threads = KeyedTable(spark, settings.path("threads"), _THREADS, key)
     whole_run = Window.partitionBy("post_id", "run")
 
     def store(fresh: DataFrame, batch: str) -> None:
-        with materialized(slot_spans(fresh, "post_id", "comment_timestamp", gap)) as pieces:
+        with materialized(slot_spans(fresh, "post_id", "comment_timestamp", gap), spark) as pieces:
             stored = threads.read(matching=pieces.select("post_id")).withColumn("new", F.lit(False))
             added = pieces.selectExpr(*key, "ended_at", "events as comments", "true as new")
-            spans = number_runs(stored.unionByName(added), "post_id", gap)
-            merged = spans.groupBy("post_id", "run").agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.sum("comments").alias("comments"),
-                F.max("new").alias("changed"),
+            merged = number_runs(stored.unionByName(added), "post_id", gap).select(
+                *key,
+                "new",
+                F.max("ended_at").over(whole_run).alias("ended_at"),
+                F.sum("comments").over(whole_run).alias("comments"),
+                F.max("new").over(whole_run).alias("changed"),
+                (F.col("started_at") > F.min("started_at").over(whole_run)).alias("absorbed"),
             )
-            opened = spans.withColumn("run_start", F.min("started_at").over(whole_run))
-            absorbed = opened.where("not new and started_at > run_start").select(key)
-            threads.upsert(merged.where("changed").select(_THREADS.fieldNames()), batch, absorbed)
+            changes = merged.where("changed and not (new and absorbed)").drop("new").distinct()
+            threads.upsert(changes, batch, delete=F.col("absorbed"))
 
-    return start(distinct_comments(comments, "post_id", "comment_timestamp"), settings, threads, store)
+    written = distinct_comments(comments, "post_id", "comment_timestamp")
+    return start(written, settings, threads, store)
 
 
 def stream_hourly_comments(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,5 +141,5 @@ def stream_early_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_comment_threads(spark: SparkSession, folder: str) -> DataFrame:
-    """Bursts of discussion under each post, tracked on a stream in which late comments join them."""
+    """Bursts of discussion under each post, on a stream in which late comments can join them."""
     return replay(spark, folder, track_threads, "wh_comment")

@@ -16,13 +16,16 @@ from activitymart.streaming.runner import RunningStream, StreamSettings, append_
 
 @dataclass(frozen=True)
 class SpikeRule:
-    """An hour spikes with ``min_comments`` and ``factor`` times the mean of the hours before it.
+    """An hour spikes with ``factor`` times the mean comments of the ``baseline_hours`` before it.
+
+    Each of those counts as at least ``quiet_comments``. So a few comments on a silent post raise no
+    alert, and quiet hours, which are nearly all, need not be remembered.
 
     An hour is judged once the stream is ``lateness`` past its end. Comments later than that are
     dropped.
     """
 
-    min_comments: int = 8
+    quiet_comments: int = 2
     factor: int = 4
     baseline_hours: int = 6
     lateness: timedelta = HOUR
@@ -31,8 +34,8 @@ class SpikeRule:
 def spike_alerts(comments: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
     """One row for each hour that spikes when the hour before did not, so a spike alerts once.
 
-    The watermark bounds all three states: the comments seen, the open hours, and the sliding windows
-    that line up each hour's count with those before it.
+    The watermark bounds all three states: the comments seen, the open hours, and the sliding
+    windows that line up each hour's count with those before it.
     """
     # One comment dated in the future would push the watermark past every real one.
     plausible = "event_time > timestamp_seconds(0) and event_time <= now() + interval 1 hour"
@@ -44,6 +47,7 @@ def spike_alerts(comments: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFram
         .distinct()
         .groupBy("post_id", F.window("event_time", "1 hour"))
         .count()
+        .where(F.col("count") > rule.quiet_comments)
         .select("post_id", "count", F.window_time("window").alias("hour_end"))
     )
     hour_number = F.floor(F.unix_seconds("hour_end") / 3600)
@@ -53,14 +57,15 @@ def spike_alerts(comments: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFram
     last_hour = F.floor(F.unix_seconds("window.end") / 3600) - 1
 
     def count(hours_ago: int) -> Column:
-        return or_zero(F.try_element_at("by_hour", last_hour - hours_ago))
+        remembered = F.try_element_at("by_hour", last_hour - hours_ago)
+        return F.ifnull(remembered, F.lit(rule.quiet_comments))
 
     def baseline(hours_ago: int) -> Column:
         return sum(count(hours_ago + back) for back in range(1, rule.baseline_hours + 1))
 
     def spikes(hours_ago: int) -> Column:
         stands_out = count(hours_ago) * rule.baseline_hours >= baseline(hours_ago) * rule.factor
-        return (count(hours_ago) >= rule.min_comments) & stands_out
+        return (count(hours_ago) > rule.quiet_comments) & stands_out
 
     return recent.where(spikes(0) & ~spikes(1)).select(
         "post_id",

@@ -37,7 +37,8 @@ def _post_versions(records: DataFrame) -> DataFrame:
 
 def _contribution(versions: DataFrame, column: str, sign: int) -> DataFrame:
     counts = (f"{sign} * {column}.{count} as {count}" for count in _COUNTS)
-    return versions.dropna(subset=column).selectExpr(f"{column}.user_id", f"{sign} as posts", *counts)
+    present = versions.dropna(subset=column)
+    return present.selectExpr(f"{column}.user_id", f"{sign} as posts", *counts)
 
 
 def track_author_totals(records: DataFrame, settings: StreamSettings) -> RunningStream:
@@ -58,13 +59,17 @@ def track_author_totals(records: DataFrame, settings: StreamSettings) -> Running
             .groupBy("user_id")
             .agg(*(F.sum(total).alias(total) for total in ("posts", *_COUNTS)))
         )
-        totals.upsert(updated.where("posts > 0"), batch, updated.where("posts = 0").select("user_id"))
+        totals.upsert(updated, batch, delete=F.col("posts") == 0)
 
-    def store(rows: DataFrame, batch: str) -> None:
-        offered = _post_versions(rows)
+    def keep_newer(offered: DataFrame) -> DataFrame:
         stored = posts.read(matching=offered.select("post_id")).toDF("post_id", "stored")
-        newer = offered.join(stored, "post_id", "left").where("stored is null or version > stored")
-        with materialized(newer) as newer:
+        return offered.join(stored, "post_id", "left").where("stored is null or version > stored")
+
+    def store(rows: DataFrame, batch: str) -> None:
+        with (
+            materialized(_post_versions(rows), spark) as offered,
+            materialized(keep_newer(offered)) as newer,
+        ):
             if totals.batch_size(batch) is None:
                 update_totals(newer, batch)
             posts.upsert(newer.drop("stored"), batch)
@@ -78,5 +83,5 @@ def stream_current_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_author_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each author's totals after ``user_records`` has streamed in, newer exports replacing older."""
+    """Each author's totals after ``user_records`` has streamed in; the latest export counts."""
     return replay(spark, folder, track_author_totals, "user_records")

@@ -108,11 +108,11 @@ hourly AS (
     SELECT post_id, date_trunc('hour', comment_timestamp) AS hour_start, count(*) AS comments
     FROM plausible GROUP BY ALL),
 spiking AS (
-    SELECT *, coalesce(sum(comments) OVER (
+    SELECT *, (12 + coalesce(sum(greatest(comments - 2, 0)) OVER (
                   PARTITION BY post_id ORDER BY hour_start
-                  RANGE BETWEEN INTERVAL 6 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) / 6
+                  RANGE BETWEEN INTERVAL 6 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0)) / 6
               AS usual_comments
-    FROM hourly QUALIFY comments >= 8 AND comments >= 4 * usual_comments)
+    FROM hourly QUALIFY comments >= 4 * usual_comments)
 FROM spiking
 WHERE hour_start + INTERVAL 2 HOUR <= (SELECT max(comment_timestamp) FROM plausible)
 QUALIFY lag(hour_start) OVER (PARTITION BY post_id ORDER BY hour_start)

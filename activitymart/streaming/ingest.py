@@ -1,6 +1,7 @@
 """Continuous ingestion: parsing JSON Lines, loading the warehouse and watching quality."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,23 +61,31 @@ def ingest_posts(lines: DataFrame, settings: StreamSettings) -> RunningStream:
 
 
 def load_comments(
-    records: DataFrame, settings: StreamSettings, warehouse: Warehouse
+    records: DataFrame,
+    settings: StreamSettings,
+    warehouse: Warehouse,
+    targets: Mapping[str, str] | None = None,
 ) -> RunningStream:
     """Append each comment id that the warehouse's comment table lacks, once.
 
     The table itself is the record of what is known, so the stream keeps no state of its own and
     respects whatever batch loads have added while it was stopped.
     """
-    table = warehouse.table(COMMENT.warehouse_name, COMMENT.schema)
+    table = warehouse.table(COMMENT.stored_name(targets), COMMENT.schema)
 
     def store(comments: DataFrame, batch: str) -> None:
-        with materialized(comments.dropDuplicates([COMMENT.key])) as offered:
+        with materialized(comments.dropDuplicates([COMMENT.key]), records.sparkSession) as offered:
             load_new_rows(offered, table, [COMMENT.key], batch)
 
     return start(comment_dim(records), settings, table, store)
 
 
-def load_star(lines: DataFrame, settings: StreamSettings, warehouse: Warehouse) -> RunningStream:
+def load_star(
+    lines: DataFrame,
+    settings: StreamSettings,
+    warehouse: Warehouse,
+    targets: Mapping[str, str] | None = None,
+) -> RunningStream:
     """Run the five-table insert-only load on each batch of lines; keep the rest in ``quarantine``.
 
     A redelivered line is ignored, so it cannot add its rows without a load key a second time.
@@ -85,12 +94,12 @@ def load_star(lines: DataFrame, settings: StreamSettings, warehouse: Warehouse)
     quarantine = ParquetTable(spark, settings.path("quarantine"), _corrupt_lines(parsed).schema)
 
     def load_table(records: DataFrame, batch: str, table: StarTable) -> None:
-        target = warehouse.table(table.warehouse_name, table.schema)
+        target = warehouse.table(table.stored_name(targets), table.schema)
         with materialized(build_table(records, table)) as offered:
             load_new_rows(offered, target, [table.key], batch)
 
     def store(rows: DataFrame, batch: str) -> None:
-        with materialized(rows) as landed:
+        with materialized(rows, spark) as landed:
             records = landed.where(F.col("status") == ACCEPTED)
             map_together(spark, partial(load_table, records, batch), STAR)
             append_rows(_corrupt_lines(landed), quarantine, batch)

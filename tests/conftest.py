@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Not UTC, and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",

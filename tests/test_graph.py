@@ -2,8 +2,6 @@
 
 from collections import Counter, defaultdict
 
-import pytest
-
 from activitymart.graph import duckdb_sql as sql
 from activitymart.graph.communities import find_communities, user_communities
 from activitymart.graph.components import (
