@@ -194,7 +194,10 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     inputs = [watch_folder(spark, *feed) for feed in zip(options.inbox, chosen.reads)]
     settings = StreamSettings(options.folder, options.interval)
     into = [_warehouse(spark, options), dict(options.target)] if chosen.loads_warehouse else []
-    _deliver(chosen.start(*inputs, settings, *into).result(), options)
+    running = chosen.start(*inputs, settings, *into)
+    running.query.awaitTermination()
+    if running.table.exists():
+        _deliver(running.table.read(), options)
 
 
 def job(spark: SparkSession, options: Namespace) -> None:

@@ -9,14 +9,9 @@ from pyspark.sql import functions as F
 from activitymart.schema import REACTION_COLUMNS, REACTION_KINDS
 
 
-def or_zero(count: Column | str) -> Column:
-    """The count, or 0 where it is null."""
-    return F.coalesce(count, F.lit(0))
-
-
 def list_length(items: Column | str) -> Column:
     """The number of elements, 0 for a null list."""
-    return or_zero(F.array_size(items))
+    return F.zeroifnull(F.array_size(items))
 
 
 def reaction_count(reactions: Column | str, kind: str) -> Column:
@@ -26,7 +21,7 @@ def reaction_count(reactions: Column | str, kind: str) -> Column:
 
 def exported_reactions(reactions: Column | str) -> Column:
     """The total of the fact's kinds in a map of reactions."""
-    return reduce(add, (or_zero(reaction_count(reactions, kind)) for kind in REACTION_KINDS))
+    return reduce(add, (F.zeroifnull(reaction_count(reactions, kind)) for kind in REACTION_KINDS))
 
 
 def fact_reactions() -> Column:

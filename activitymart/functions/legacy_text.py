@@ -7,33 +7,31 @@ expressions only.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from activitymart.functions.conversions import to_whole_number
-
 # How the feed writes a missing column, a missing value inside a list, and one comment.
 _MISSING_COLUMN = "NULL"
 _MISSING_VALUE = "null"
 _COMMENT_ENTRY = r"(?s)\{comment=(.*?), user_id=([^,}]*), timestamp=([^,}]*)\}"
 
 _COMMENT_FIELDS = ("comment", "user_id", "timestamp")
-_NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)\z"
 _WHITE_SPACE = " \t\n\v\f\r"
 
+# One reaction, with its trimmed kind and value as groups, unless the same kind comes again later.
+_REACTION = r"(?>(?:^|,)\s*([^,=:]*?)\s*[=:]\s*([^,]*?)\s*(?=,|\z))"
+_LAST_OF_ITS_KIND = rf"(?s){_REACTION}(?!.*,\s*\1\s*[=:])"
+# A reaction whose value is no number of any sort.
+_DAMAGED_REACTION = r"(?:^|,)[^,=:]*[=:](?!\s*[+-]?(?:\d+\.?\d*|\.\d+)\s*(?:,|\z))"
+
 
 def unless_missing(text: Column | str) -> Column:
     """The text, or null where the feed has written its word for a missing column."""
     return F.nullif(text, F.lit(_MISSING_COLUMN))
 
 
-def _pieces(text: Column, separator: str, limit: int = -1) -> Column:
-    return F.transform(
-        F.split(text, separator, limit), lambda piece: F.btrim(piece, F.lit(_WHITE_SPACE))
-    )
-
-
 def parse_tags(text: Column | str) -> Column:
     """``[a, b]`` as a list, never null. Brackets may be missing or doubled; empty pieces stay."""
     bare = F.translate(unless_missing(text), "[]", "")
-    return F.when(F.trim(bare) != "", _pieces(bare, ",")).otherwise(F.array())
+    pieces = F.split(F.btrim(bare, F.lit(_WHITE_SPACE)), r"\s*,\s*")
+    return F.when(F.trim(bare) != "", pieces).otherwise(F.array())
 
 
 def parse_reactions(text: Column | str) -> Column:
@@ -43,17 +41,10 @@ def parse_reactions(text: Column | str) -> Column:
     that is no 32-bit integer gives a null count. A value that is no number at all shows that the
     text is damaged, and the whole map is null.
     """
-
-    def put(counts: Column, entry: Column) -> Column:
-        kind, value = entry[0], entry[1]
-        others = F.map_filter(counts, lambda other, _: other != kind)
-        updated = F.map_concat(others, F.create_map(kind, to_whole_number(value)))
-        return F.when(value.rlike(_NUMBER), updated)
-
-    entries = F.split(F.btrim(unless_missing(text), F.lit("{}")), ",")
-    halves = F.transform(entries, lambda entry: _pieces(entry, "[=:]", 2))
-    complete = F.filter(halves, lambda entry: F.size(entry) == 2)
-    return F.aggregate(complete, F.create_map().cast("map<string,int>"), put)
+    bare = F.btrim(unless_missing(text), F.lit("{}"))
+    kinds, values = (F.regexp_extract_all(bare, F.lit(_LAST_OF_ITS_KIND), part) for part in (1, 2))
+    counts = F.map_from_arrays(kinds, values.try_cast("array<int>"))
+    return F.when(~bare.rlike(_DAMAGED_REACTION), counts)
 
 
 def parse_comments(text: Column | str) -> Column:

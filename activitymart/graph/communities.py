@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.graph.contraction import both_ways, contract, final_groups
 from activitymart.graph.interactions import PAIR, comment_edges
 from activitymart.operators.joins import lookup_join, repeated_lookups
@@ -34,9 +33,9 @@ def _level(links: DataFrame) -> _Level:
             F.sum("weight").alias("strength"),
             F.expr("sum(if(node = other, weight, 0))").alias("inside"),
         ),
-        total=or_zero(F.sum("strength")),
-        inside=or_zero(F.sum("inside")),
-        squares=or_zero(F.sum(F.pow("strength", 2))),
+        total=F.zeroifnull(F.sum("strength")),
+        inside=F.zeroifnull(F.sum("inside")),
+        squares=F.zeroifnull(F.sum(F.pow("strength", 2))),
     )
     total = max(measured["total"], 1)
     return _Level(links, nodes, total, measured["inside"] / total - measured["squares"] / total**2)

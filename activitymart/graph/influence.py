@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.graph.interactions import PAIR, comment_edges
 from activitymart.operators.joins import lookup_join, repeated_lookups, union_all
 from activitymart.sources.scratch import materialize, materialize_measured
@@ -34,14 +33,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
     inflows = nodes.selectExpr("node", "double(0) as inflow").limit(0)
     with repeated_lookups(shares, ["node"], "left") as join_shares:
         for _ in range(iterations):
-            passed_on = (or_zero("inflow") + base) * F.col("share")
+            passed_on = (F.zeroifnull("inflow") + base) * F.col("share")
             receivers = join_shares(inflows).groupBy(F.col("target").alias("node"))
             inflows, measured = materialize_measured(
-                receivers.agg(F.sum(passed_on).alias("inflow")), total=or_zero(F.sum("inflow"))
+                receivers.agg(F.sum(passed_on).alias("inflow")), total=F.zeroifnull(F.sum("inflow"))
             )
             base = (1 - measured["total"]) / population
     scored = nodes.join(inflows, "node", "left")
-    return scored.select("node", (or_zero("inflow") + base).alias("score"), "in_degree")
+    return scored.select("node", (F.zeroifnull("inflow") + base).alias("score"), "in_degree")
 
 
 def user_influence_rank(spark: SparkSession, folder: str) -> DataFrame:

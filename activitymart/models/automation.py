@@ -5,7 +5,6 @@ from statistics import NormalDist
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.functions.times import MINUTE, time_slot
 from activitymart.operators.joins import lookup_join
 from activitymart.reports.views import COMMENT_IDENTITY, post_summaries
@@ -54,7 +53,7 @@ def automation_scores(comments: DataFrame, facts: DataFrame, threshold: float =
     score is the mean number of standard deviations above usual.
     """
     averages = {
-        name: or_zero(F.avg(F.expr(f"try_divide({part}, {whole})")))
+        name: F.zeroifnull(F.avg(F.expr(f"try_divide({part}, {whole})")))
         for name, (part, whole) in _SIGNALS.items()
     }
     habits, average = materialize_measured(account_habits(comments, facts), **averages)

@@ -7,7 +7,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.models.features import (
     DEFAULT_CUTOFF,
     distinct_words,
@@ -26,8 +25,8 @@ def _split(posts: DataFrame, cutoff: date) -> tuple[DataFrame, float, bool]:
     taught = F.when(F.col("training"), F.col("label"))
     marked, measured = materialize_measured(
         posts.withColumn("training", is_before("posted_at", cutoff)),
-        mean=or_zero(F.avg(taught)),
-        spread=or_zero(F.max(taught) - F.min(taught)),
+        mean=F.zeroifnull(F.avg(taught)),
+        spread=F.zeroifnull(F.max(taught) - F.min(taught)),
     )
     return marked, measured["mean"], measured["spread"] > 0
 

@@ -70,7 +70,7 @@ def recommendations(
         lambda: find_circles(links),
         lambda: materialize_measured(edges.groupBy("node").agg(F.count("*").alias("known"))),
     )
-    pages = materialize(_pages(materialize(_scored_lists(edges, circles, measured["rows"]))))
+    pages = materialize(_pages(_scored_lists(edges, circles, measured["rows"])))
 
     # A user reads far enough to get past themselves and every author they know already.
     wanted = (

@@ -74,7 +74,7 @@ def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     key = wanted.columns
     if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted), key, "left_semi")
+        return rows.join(F.broadcast(wanted.distinct()), key, "left_semi")
     (keys,) = wanted.select(F.approx_count_distinct(F.xxhash64(*key))).first()
     if keys > _MAX_BROADCAST_WORDS * _MAX_KEYS_PER_WORD:
         return rows

@@ -56,7 +56,12 @@ def _write_once(
 
     def attempt() -> int:
         stored = table.batch_size(batch)
-        return write(batch) if stored is None else stored
+        if stored is not None:
+            log.info("%s already has the %d rows of batch %s", table, stored, batch)
+            return stored
+        written = write(batch)
+        log.info("Wrote %d rows to %s", written, table)
+        return written
 
     for number in range(1, retry.attempts):
         try:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # The session setting for the share of rows that is looked at to find hot keys.
 HOT_KEY_SAMPLE = "spark.activitymart.hotKeySample"
 _DEFAULT_SAMPLE = 0.01
-# A key is hot with a thousandth of all rows, so there are at most a thousand of them.
-_HOT_SHARE = 0.001
+# A key is hot if it would fill a shuffle partition by itself, or one of this many if that is more.
+_MIN_PARTITIONS = 1000
 # Fewer sightings in the sample would be chance.
 _MIN_SIGHTINGS = 10
 
@@ -33,20 +33,24 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
-    """Hashes of the keys that hold a large share of the rows, judged from a sample.
+    """Hashes of the keys that hold a large share of the rows: at most one per shuffle partition.
 
-    They only decide which way a row takes through a join; no result depends on the sample.
+    They are judged from a sample and only decide which way a row takes, so no result depends on it.
     """
-    if fits_broadcast(rows):
-        return []
-    fraction = float(rows.sparkSession.conf.get(HOT_KEY_SAMPLE, str(_DEFAULT_SAMPLE)))
+    settings = rows.sparkSession.conf
+    most = max(_MIN_PARTITIONS, int(settings.get("spark.sql.shuffle.partitions")))
+    fraction = float(settings.get(HOT_KEY_SAMPLE, str(_DEFAULT_SAMPLE)))
     sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
-    commonest = sampled.rollup("hash").count().orderBy(F.desc("count"))
-    sightings = dict(commonest.take(round(1 / _HOT_SHARE) + 1))
-    needed = max(_MIN_SIGHTINGS, _HOT_SHARE * sightings.pop(None, 0))
+    sightings = dict(sampled.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
+    needed = max(_MIN_SIGHTINGS, sightings.pop(None, 0) / most)
     return [key_hash for key_hash, count in sightings.items() if count >= needed]
 
 
+def has_hot_key(key: Sequence[str], hot: list[int]) -> Column:
+    """Whether a row's key is one of the ``hot_keys``."""
+    return F.xxhash64(*key).isin(hot)
+
+
 def _join_apart(
     rows: DataFrame,
     ordinary: DataFrame,
@@ -59,15 +63,11 @@ def _join_apart(
     shuffled = ordinary.join(lookup, key, how)
     if not hot:
         return shuffled
-    is_hot = _is_hot(key, hot)
+    is_hot = has_hot_key(key, hot)
     one_row_per_hot_key = F.broadcast(lookup.where(is_hot))
     return shuffled.unionByName(rows.where(is_hot).join(one_row_per_hot_key, key, how))
 
 
-def _is_hot(key: Sequence[str], hot: list[int]) -> Column:
-    return F.xxhash64(*key).isin(hot)
-
-
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -84,8 +84,8 @@ def lookup_join(
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = hot_keys(rows, key)
-    return _join_apart(rows, rows.where(~_is_hot(key, hot)), lookup, key, how, hot)
+    hot = [] if fits_broadcast(rows) else hot_keys(rows, key)
+    return _join_apart(rows, rows.where(~has_hot_key(key, hot)), lookup, key, how, hot)
 
 
 @contextmanager
@@ -102,7 +102,8 @@ def repeated_lookups(
         yield lambda lookup: lookup_join(rows, lookup, key, how)
         return
     hot = hot_keys(rows, key)
-    ordinary = rows.where(~_is_hot(key, hot)).repartition(*key).sortWithinPartitions(*key).persist()
+    ordinary = rows.where(~has_hot_key(key, hot)).repartition(*key).sortWithinPartitions(*key)
+    ordinary.persist()
     try:
         yield lambda lookup: _join_apart(rows, ordinary, lookup, key, how, hot)
     finally:

@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
+from activitymart.operators.joins import has_hot_key, hot_keys
+from activitymart.sources.scratch import materialize
 
 
 def _before(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
@@ -22,7 +23,7 @@ def scan_in_order(
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Add what a window over ``key`` in ``order`` would, one slice of the key at a time.
+    """Add what a window over ``key`` in ``order`` would, taking hot keys one slice at a time.
 
     Each mapping names a new column and the column it is computed from:
 
@@ -30,12 +31,14 @@ def scan_in_order(
     - ``previous``: its last non-null value among the earlier rows
     - ``following``: its first non-null value among the later rows
 
-    ``slice_by`` must never fall as ``order`` rises, like the minute of a time. Windows run inside
-    each slice, and one summary row per slice carries the rest across, so the most that a task
-    holds of a hot key is one slice or one row per slice. Keys must be non-null, and ``order``
-    unique within a key.
+    ``slice_by`` must never fall as ``order`` rises, like the minute of a time. A hot key's windows
+    run inside each slice, and one summary row per slice carries the rest across, so a task holds at
+    most one slice of it or one row per slice. Any other key is a single slice. Either way the rows
+    are shuffled once. Keys must be non-null, and ``order`` unique within a key.
     """
-    sliced = rows.withColumn("_slice", slice_by)
+    stored = materialize(rows.withColumn("_slice", slice_by))
+    is_hot = has_hot_key(key, hot_keys(stored, key))
+    sliced = stored.withColumn("_slice", F.when(is_hot, F.col("_slice")))
     slice_key = [*key, "_slice"]
     summaries, carries, results = [], [], {}
 
@@ -43,7 +46,8 @@ def scan_in_order(
         carry = f"_carried_{name}"
         summaries.append(F.sum(source).alias(carry))
         carries.append(F.sum(carry).over(_before(key, ["_slice"])).alias(carry))
-        results[name] = or_zero(F.sum(source).over(_before(slice_key, order))) + or_zero(carry)
+        in_slice = F.sum(source).over(_before(slice_key, order))
+        results[name] = F.zeroifnull(in_slice) + F.zeroifnull(carry)
 
     for columns, direction, nearest in ((previous, F.asc, F.max_by), (following, F.desc, F.min_by)):
         for name, source in (columns or {}).items():
@@ -55,5 +59,6 @@ def scan_in_order(
             carries.append(F.last(carry, ignorenulls=True).over(across).alias(carry))
             results[name] = F.coalesce(F.last(source, ignorenulls=True).over(inside), carry)
 
-    carried = sliced.groupBy(*slice_key).agg(*summaries).select(*slice_key, *carries)
-    return sliced.join(carried, slice_key).withColumns(results).select(*rows.columns, *results)
+    carried = sliced.where(is_hot).groupBy(*slice_key).agg(*summaries).select(*slice_key, *carries)
+    scanned = sliced.join(carried, slice_key, "left").withColumns(results)
+    return scanned.select(*rows.columns, *results)

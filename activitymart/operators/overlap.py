@@ -14,7 +14,6 @@ No group and no partner is left out. The work is the sum of the ordinary groups'
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.operators.joins import lookup_join
 from activitymart.operators.ranking import top_per_key
 from activitymart.sources.scratch import materialize
@@ -111,7 +110,7 @@ def closest_partners(
     hub_bit = F.try_element_at(F.create_map(*bits), "group") if hubs else F.lit(None)
     items = (
         members.groupBy("item")
-        .agg(F.count("*").alias("size"), or_zero(F.bit_or(hub_bit.cast("long"))).alias("hubs"))
+        .agg(F.count("*").alias("size"), F.zeroifnull(F.bit_or(hub_bit.cast("long"))).alias("hubs"))
         .where(F.col("size") >= min_shared)
     )
 

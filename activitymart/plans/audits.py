@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activitymart.functions.conversions import to_instant, to_whole_number
-from activitymart.functions.counts import list_length, or_zero
+from activitymart.functions.counts import list_length
 from activitymart.functions.times import month_start
 from activitymart.operators.joins import lookup_join, union_all
 from activitymart.operators.quality import count_copies
@@ -26,7 +26,7 @@ def reaction_kinds(records: DataFrame) -> DataFrame:
         F.count("*").alias("entries"),
         F.count_if(F.isnull("value")).alias("null_entries"),
         F.count_distinct("post_id").alias("posts"),
-        or_zero(F.sum("value")).alias("total"),
+        F.zeroifnull(F.sum("value")).alias("total"),
         F.col("kind").isin(*REACTION_KINDS).alias("in_fact"),
     )
 
@@ -126,7 +126,7 @@ def comment_count_gaps(facts: DataFrame, comments: DataFrame) -> DataFrame:
             F.count_distinct("comment_id").alias("stored_comments"),
         )
     )
-    difference = F.col("stored_comments") - or_zero("fact_comments")
+    difference = F.col("stored_comments") - F.zeroifnull("fact_comments")
     finding = (
         F.when(F.isnull("fact_comments"), "not_in_fact")
         .when(difference > 0, "fact_behind")

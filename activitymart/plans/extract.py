@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import list_length, or_zero
+from activitymart.functions.counts import list_length
 from activitymart.schema import EXPORT_FILES, RECORD, TEXT, struct
 from activitymart.sources.exports import ACCEPTED, parse_documents, parse_lines
 from activitymart.sources.keyed_table import KeyedTable
@@ -104,7 +104,7 @@ def read_export_documents(spark: SparkSession, folder: str) -> DataFrame:
     comments = F.aggregate(
         "posts.comments", F.lit(0).cast("long"), lambda total, page: total + list_length(page)
     )
-    counts = {"post_count": list_length("posts.comments"), "comment_count": or_zero(comments)}
+    counts = {"post_count": list_length("posts.comments"), "comment_count": F.zeroifnull(comments)}
     return records.withColumns(counts).drop("posts")
 
 

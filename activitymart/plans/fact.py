@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import list_length, or_zero, reaction_count
+from activitymart.functions.counts import list_length, reaction_count
 from activitymart.functions.keys import digest
 from activitymart.operators.ranking import latest_per_key
 from activitymart.plans.flatten import POST_ORDER, unnest_posts
@@ -60,7 +60,7 @@ def merge_exports(exports: DataFrame, kinds: Sequence[str] = REACTION_KINDS) ->
         .agg(F.sum("comments_count").alias("comments_count"))
     )
     measures = ["no_post_shares", *counts, "comments_count", "tags_count"]
-    return merged.select(*_POSTING, *(or_zero(measure).alias(measure) for measure in measures))
+    return merged.select(*_POSTING, *(F.zeroifnull(measure).alias(measure) for measure in measures))
 
 
 def engagement_fact(
@@ -89,9 +89,9 @@ def latest_fact(records: DataFrame) -> DataFrame:
     versions = fact_posts(records, *POST_ORDER, keep_unengaged=True).select(
         *_POSTING,
         *POST_ORDER,
-        or_zero("no_post_shares").alias("no_post_shares"),
+        F.zeroifnull("no_post_shares").alias("no_post_shares"),
         *(
-            or_zero(reaction_count("post_reaction", kind)).alias(reaction_column(kind))
+            F.zeroifnull(reaction_count("post_reaction", kind)).alias(reaction_column(kind))
             for kind in REACTION_KINDS
         ),
         list_length("post_comments").cast("long").alias("comments_count"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activitymart.functions.conversions import to_instant, to_whole_number
-from activitymart.functions.counts import exported_reactions, list_length, or_zero
+from activitymart.functions.counts import exported_reactions, list_length
 from activitymart.schema import USER
 from activitymart.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def exported_counts(records: DataFrame) -> DataFrame:
     return posts.dropna(subset="post_id").select(
         *kept,
         exported_reactions("post_reaction").alias("reactions"),
-        or_zero("no_post_shares").alias("shares"),
+        F.zeroifnull("no_post_shares").alias("shares"),
         list_length("post_comments").cast("long").alias("comments"),
     )
 

@@ -6,7 +6,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.operators.concurrency import map_together, run_together
 from activitymart.operators.joins import union_all
 from activitymart.operators.quality import count_copies, enforce, quality_report, validate
@@ -110,12 +109,13 @@ def describe_tables(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
     """For each table its rows, distinct rows, distinct load keys and rows without a key."""
 
     def describe(table: StarTable, rows: DataFrame) -> DataFrame:
+        keyless = F.when(F.isnull(table.key), F.col("_copies"))
         return count_copies(rows).agg(
             F.lit(table.name).alias("table_name"),
-            or_zero(F.sum("_copies")).alias("row_count"),
+            F.zeroifnull(F.sum("_copies")).alias("row_count"),
             F.count("*").alias("distinct_rows"),
             F.count_distinct(table.key).alias("distinct_keys"),
-            or_zero(F.sum(F.when(F.isnull(table.key), F.col("_copies")))).alias("null_key_rows"),
+            F.zeroifnull(F.sum(keyless)).alias("null_key_rows"),
         )
 
     return union_all(describe(table, rows) for table, rows in tables.items())

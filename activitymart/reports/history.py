@@ -11,7 +11,6 @@ from activitymart.plans.dimensions import comment_dim
 from activitymart.plans.flatten import POST_ORDER, RECORD_ORDER, exported_counts, profiles
 from activitymart.reports.views import COMMENT_IDENTITY, distinct_comments
 from activitymart.schema import PROFILE_COLUMNS
-from activitymart.sources.scratch import materialize
 from activitymart.sources.tables import read_table
 
 _COUNTS = ("reactions", "shares", "comments")
@@ -31,7 +30,7 @@ def profile_versions(records: DataFrame) -> DataFrame:
     compared = scan_in_order(snapshots, *timeline, previous={"before": "profile"})
     changes = compared.where("not (profile <=> before)").drop("before").withColumn("one", F.lit(1))
     versions = scan_in_order(
-        materialize(changes),
+        changes,
         *timeline,
         totals={"older_versions": "one"},
         following={"valid_to": "exported_at"},

@@ -6,7 +6,6 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.functions.times import week_start
 from activitymart.operators.itemsets import frequent_sets
 from activitymart.operators.joins import lookup_join
@@ -35,7 +34,7 @@ def engagement_by_tag(posts: DataFrame, facts: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("posts"),
             F.count("engagement").alias("measured_posts"),
-            or_zero(F.sum("engagement")).alias("total_engagement"),
+            F.zeroifnull(F.sum("engagement")).alias("total_engagement"),
             F.avg("engagement").alias("mean_engagement"),
             F.min_by("post_id", rank).alias("best_post_id"),
         )
@@ -66,7 +65,7 @@ def rising_tags(posts: DataFrame, facts: DataFrame, count: int = 10) -> DataFram
     rising = (
         dated.groupBy("tag", "week_start")
         .agg(F.count("*").alias("posts"))
-        .withColumn("previous_posts", or_zero(F.sum("posts").over(week_before)))
+        .withColumn("previous_posts", F.zeroifnull(F.sum("posts").over(week_before)))
         .withColumn("rise", F.expr("posts - previous_posts"))
         .where("rise > 0")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import fact_engagement, or_zero
+from activitymart.functions.counts import fact_engagement
 from activitymart.functions.times import month_start
 from activitymart.operators.joins import lookup_join, union_all
 from activitymart.reports.views import COMMENT_IDENTITY, activity, distinct_comments, user_traits
@@ -37,7 +37,7 @@ def comments_by_demographic(comments: DataFrame, users: DataFrame) -> DataFrame:
     )
     # A cube of no rows has no grand total, so a row of nulls vouches for it.
     grand_total = comments.sparkSession.range(1, numPartitions=1).select()
-    counts = (or_zero(F.sum(count)).alias(count) for count in ("comments", "commenters", "posts"))
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("comments", "commenters", "posts"))
     return union_all([cube, grand_total]).groupBy(*cell).agg(*counts)
 
 
@@ -65,8 +65,8 @@ def summarize_users(users: DataFrame, facts: DataFrame, comments: DataFrame) ->
         .agg(
             (F.count("listed") > 0).alias("in_dimension"),
             F.count("post_id").alias("posts"),
-            or_zero(F.sum("earned")).alias("engagement"),
-            or_zero(F.sum("written")).alias("comments_written"),
+            F.zeroifnull(F.sum("earned")).alias("engagement"),
+            F.zeroifnull(F.sum("written")).alias("comments_written"),
             F.count("commented_post").alias("posts_commented"),
             F.min("first_active").alias("first_active"),
             F.max("last_active").alias("last_active"),

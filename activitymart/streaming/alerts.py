@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from activitymart.functions.counts import or_zero
 from activitymart.functions.times import HOUR, from_zoned, time_slot, to_zoned
 from activitymart.sources.scratch import scratch_folder
 from activitymart.sources.tables import read_table
@@ -88,7 +87,7 @@ def stream_comment_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     They are delivered in time order, in parts of similar size, and the stream is run after each.
     """
     comments = read_table(spark, folder, "wh_comment")
-    comments = comments.withColumn("hour", or_zero(time_slot("comment_timestamp", HOUR)))
+    comments = comments.withColumn("hour", F.zeroifnull(time_slot("comment_timestamp", HOUR)))
     shares = [part / REPLAY_BATCHES for part in range(1, REPLAY_BATCHES)]
     cuts = [float("-inf"), *comments.approxQuantile("hour", shares, 0.01), float("inf")]
 

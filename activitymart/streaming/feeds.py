@@ -16,6 +16,9 @@ from activitymart.streaming.runner import RunningStream, StreamSettings
 REPLAY_BATCHES = 3
 _BYTES_PER_TASK = 128 * 2**20
 _MAX_FILES_PER_BATCH = 10_000
+# Input per state partition. Each has a store of its own, which every batch opens and commits.
+_MIN_BYTES_PER_STORE = 2**20
+_MAX_BYTES_PER_STORE = 2**30
 
 
 def watch_folder(
@@ -46,7 +49,8 @@ def replay_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def replay_settings(spark: SparkSession, folder: str, *names: str) -> StreamSettings:
     """A fresh stream folder, with as many state partitions as these tables call for."""
     size = sum(map(estimated_bytes, read_tables(spark, folder, *names)))
-    partitions = max(spark.sparkContext.defaultParallelism, size // (8 * _BYTES_PER_TASK))
+    worth_a_core = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_STORE + 2)
+    partitions = max(worth_a_core, size // _MAX_BYTES_PER_STORE)
     return StreamSettings(scratch_folder(spark, "stream"), state_partitions=partitions)
 
 

@@ -17,11 +17,9 @@ from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.targets import StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-# State on disk rather than on the heap, with only each batch's changes sent to the checkpoint.
-_DISK_STATE = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# State on disk rather than on the heap. Changelog checkpointing is left off on purpose: in Spark
+# 4.1, a task that is interrupted while it commits a changelog makes its retries fail as well.
+_DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STARTING = threading.Lock()
 
 
@@ -104,7 +102,7 @@ def start(
             # The rows are stored already, but Spark commits its own state only by computing them.
             rows.write.format("noop").mode("append").save()
 
-    values = {} if spark.conf.get(_STATE_STORE, None) else dict(_DISK_STATE)
+    values = {_STATE_STORE: spark.conf.get(_STATE_STORE, _DISK_STATE)}
     if settings.state_partitions:
         values["spark.sql.shuffle.partitions"] = str(settings.state_partitions)
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}

@@ -101,6 +101,8 @@ def test_the_text_feed_fills_the_tables_that_it_has(call, stored, tmp_path):
 
 
 def test_a_stream_works_off_its_inbox(call, stored, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    call("stream load_comments ~/inbox --folder ~/stream --warehouse ~/wh")
     write_feed(tmp_path / "inbox", record(post(), post()))
     call("stream load_comments ~/inbox --folder ~/stream --warehouse ~/wh")
     assert_rows(stored("wh_comment", "comment_text"), [("nice",)])

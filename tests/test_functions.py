@@ -17,6 +17,12 @@ from activitymart.functions.keys import comment_id, comparable
 from activitymart.schema import LONG, TEXT, struct
 from tests.support import settings
 
+REACTION_ENTRIES = st.tuples(
+    st.sampled_from(["like", " like", "like\t", "Like", "unlike", "like it", ""]),
+    st.sampled_from(["=", ":", ""]),
+    st.sampled_from(["1", " -2", "+30\n", "7", "4.5", "x", ""]),
+)
+
 few_examples = hypothesis.settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
@@ -121,6 +127,19 @@ def test_reactions_from_text(either_mode):
     assert_cases(either_mode, legacy_text.parse_reactions, cases)
 
 
+@few_examples
+@hypothesis.given(st.lists(st.lists(REACTION_ENTRIES, max_size=6), min_size=40))
+def test_reactions_from_text_equal_an_entry_by_entry_reading(spark, texts):
+    def read(entries: list[tuple[str, str, str]]) -> dict | None:
+        pairs = [(kind.strip(), value.strip()) for kind, sign, value in entries if sign]
+        if any(value in ("x", "") for _, value in pairs):
+            return None
+        return {kind: None if "." in value else int(value) for kind, value in pairs}
+
+    rendered = ["{" + ",".join(map("".join, entries)) + "}" for entries in texts]
+    assert apply(spark, legacy_text.parse_reactions, rendered) == list(map(read, texts))
+
+
 def test_tags_from_text(either_mode):
     cases = {"[a, b]": ["a", "b"], "a ,[b]": ["a", "b"], "[a,]": ["a", ""], "[ ]": [], "NULL": []}
     assert_cases(either_mode, legacy_text.parse_tags, cases | {None: []})

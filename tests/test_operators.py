@@ -34,7 +34,7 @@ def test_a_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     assert_rows(lookup_join(rows, lookup, ["key"], how), rows_of(rows.join(lookup, "key", how)))
 
 
-def test_a_sliced_scan_equals_a_window_over_the_whole_key(spark):
+def test_a_sliced_scan_equals_a_window_over_the_whole_key(spark, as_if_large):
     rows = spark.range(-150, 150).selectExpr(
         "if(id % 3 = 0, 0, id % 40) as key", "id as time", "if(id % 7 < 3, id, null) as value"
     )
@@ -47,6 +47,7 @@ def test_a_sliced_scan_equals_a_window_over_the_whole_key(spark):
         F.last("value", ignorenulls=True).over(earlier),
         F.first("value", ignorenulls=True).over(later),
     )
+    assert len(hot_keys(rows, ["key"])) == 1
     sources = ({name: "value"} for name in ("total", "before", "after"))
     scanned = scan_in_order(rows, ["key"], ["time"], F.floor(rows.time / 8), *sources)
     assert_rows(scanned, rows_of(expected))
