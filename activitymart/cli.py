@@ -12,6 +12,8 @@ from activitymart.operators.incremental import Retry
 from activitymart.plans.load import LOAD_MODES
 from activitymart.schema import STAR
 from activitymart.session import build_session
+from activitymart.sources.catalog_table import CatalogWarehouse
+from activitymart.sources.jdbc_table import JdbcWarehouse
 
 _TABLE_NAMES = [table.name for table in STAR]
 _FORMATS = {
@@ -62,12 +64,19 @@ def _choosing(parser: ArgumentParser) -> None:
 
 
 def _warehouse(parser: ArgumentParser, required: bool = True) -> None:
-    parser.add_argument("--warehouse", required=required, help="a folder or a JDBC URL")
+    parser.add_argument(
+        "--warehouse", required=required, help="a folder, catalog:DATABASE or a JDBC URL"
+    )
+    parser.add_argument(
+        "--buckets", type=int, default=CatalogWarehouse.buckets, help="of each new catalog table"
+    )
     parser.add_argument(
         "--jdbc-properties", type=Path, metavar="FILE", help="lines like user=... and password=..."
     )
     parser.add_argument("--jdbc-schema", help="the database schema that holds the tables")
-    parser.add_argument("--jdbc-connections", type=int, default=8, help="the most per table")
+    parser.add_argument(
+        "--jdbc-connections", type=int, default=JdbcWarehouse.connections, help="the most per table"
+    )
     _per_table(parser, "--target", "TABLE=NAME", "a table's stored name; default: wh_TABLE")
 
 

@@ -24,6 +24,7 @@ from activitymart.plans.fact import latest_fact
 from activitymart.plans.legacy import transform_text_feed
 from activitymart.plans.upkeep import fill_calendar
 from activitymart.schema import CALENDAR, COMMENT, ENGAGEMENT, STAR, TABLES, USER, StarTable
+from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.exports import read_lines, read_uploads
 from activitymart.sources.jdbc_table import JdbcWarehouse
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
@@ -56,7 +57,10 @@ def _properties(path: Path | None) -> dict[str, str]:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    if not options.warehouse.startswith("jdbc:"):
+    kind, _, database = options.warehouse.partition(":")
+    if kind == "catalog":
+        return CatalogWarehouse(spark, database, options.buckets)
+    if kind != "jdbc":
         return ParquetWarehouse(spark, options.warehouse)
     properties = _properties(options.jdbc_properties)
     return JdbcWarehouse(
@@ -65,7 +69,8 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
 
 
 def _target(spark: SparkSession, options: Namespace, table: StarTable) -> StoredTable:
-    return _warehouse(spark, options).table(table.stored_name(dict(options.target)), table.schema)
+    name = table.stored_name(dict(options.target))
+    return _warehouse(spark, options).table(name, table.schema, [table.key])
 
 
 def _tables(options: Namespace) -> list[StarTable]:

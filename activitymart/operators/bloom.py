@@ -59,25 +59,23 @@ def probe_filter(
     return probed.select(*rows.columns, _all_set(key).alias(flag))
 
 
-def worth_screening(rows: DataFrame, wanted: DataFrame) -> bool:
-    """Whether ``rows`` is too large to broadcast and far larger than the ``wanted`` keys."""
-    far_larger = estimated_bytes(rows) >= _MIN_SIZE_RATIO * estimated_bytes(wanted)
-    return not fits_broadcast(rows) and (far_larger or fits_broadcast(wanted))
-
-
-def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Every row whose key is among the ``wanted`` keys, and as few others as can be had cheaply.
+def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
+    """Every row whose key is among the ``wanted`` keys, and few others; None if that would not pay.
 
     Meant to go before an exact join of a large table with a batch: the table is thinned out during
     its scan instead of being shuffled whole. Few keys are broadcast as they are, and up to about
-    130 million as a filter of bounded size. Beyond that all rows pass.
+    130 million as a filter of bounded size.
     """
     key = wanted.columns
+    if fits_broadcast(rows):
+        return None
     if fits_broadcast(wanted):
         return rows.join(F.broadcast(wanted.distinct()), key, "left_semi")
+    if estimated_bytes(rows) < _MIN_SIZE_RATIO * estimated_bytes(wanted):
+        return None
     (keys,) = wanted.select(F.approx_count_distinct(F.xxhash64(*key))).first()
     if keys > _MAX_BROADCAST_WORDS * _MAX_KEYS_PER_WORD:
-        return rows
+        return None
     words = min(keys // _KEYS_PER_WORD + 1, _MAX_BROADCAST_WORDS)
     passes = (_word(key, words) == F.col("_word")) & _all_set(key)
     return rows.join(F.broadcast(_filter_words(wanted, words)), passes, "left_semi")

@@ -9,7 +9,7 @@ from time import sleep
 
 from pyspark.sql import DataFrame
 
-from activitymart.operators.bloom import screen, worth_screening
+from activitymart.operators.bloom import screen
 from activitymart.operators.joins import lookup_join
 from activitymart.sources.scratch import materialized
 from activitymart.sources.targets import StoredTable
@@ -37,12 +37,12 @@ def _unknown_rows(rows: DataFrame, known_keys: DataFrame) -> Iterator[DataFrame]
     def without(known: DataFrame) -> DataFrame:
         return lookup_join(rows, known, key, "left_anti").select(rows.columns)
 
-    offered = rows.select(key)
-    if worth_screening(known_keys, offered):
-        with materialized(screen(known_keys, offered).distinct()) as possible_matches:
-            yield without(possible_matches)
-    else:
+    screened = screen(known_keys, rows.select(key))
+    if screened is None:
         yield without(known_keys.distinct())
+    else:
+        with materialized(screened.distinct()) as possible_matches:
+            yield without(possible_matches)
 
 
 def _write_once(

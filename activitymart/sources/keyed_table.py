@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from activitymart.operators.bloom import screen, worth_screening
+from activitymart.operators.bloom import screen
 from activitymart.operators.ranking import top_per_key
 from activitymart.schema import LONG, struct
 from activitymart.sources.parquet_table import ParquetTable
@@ -49,9 +49,9 @@ class KeyedTable:
         loads = self._versions.current_loads()
         rows = self._versions.read_loads(loads)
         if matching is not None:
-            if worth_screening(rows, matching):
-                rows = screen(rows, matching)
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            screened = screen(rows, matching)
+            candidates = rows if screened is None else screened
+            rows = candidates.join(matching.distinct(), matching.columns, "left_semi")
         if sum(load.rows > 0 for load in loads) > 1:
             rows = self._newest(rows)
         return rows.where("not _deleted").select(self._columns)

@@ -14,6 +14,7 @@ table as it was when it was read.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -140,5 +141,5 @@ class ParquetWarehouse:
     spark: SparkSession
     folder: str
 
-    def table(self, name: str, schema: T.StructType) -> ParquetTable:
+    def table(self, name: str, schema: T.StructType, key: Sequence[str] = ()) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.folder}/{name}.parquet", schema)

@@ -1,5 +1,6 @@
-"""What a load needs from its target. Parquet folders and relational databases both offer it."""
+"""What a load needs from its target. Folders, catalogs and databases all offer it."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,7 @@ class StoredTable(Protocol):
 
 
 class Warehouse(Protocol):
-    """A set of load targets: a ``ParquetWarehouse`` or a ``JdbcWarehouse``."""
+    """Load targets: a ``ParquetWarehouse``, a ``CatalogWarehouse`` or a ``JdbcWarehouse``."""
 
-    def table(self, name: str, schema: T.StructType) -> StoredTable: ...
+    def table(self, name: str, schema: T.StructType, key: Sequence[str] = ()) -> StoredTable:
+        """The table of that name. A warehouse may lay out a new table for loads by ``key``."""

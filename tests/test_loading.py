@@ -1,4 +1,4 @@
-"""Loads into Parquet folders and into a relational database, also when writes fail.
+"""Loads into Parquet folders, Spark's catalog and a relational database, also when writes fail.
 
 The database is the Derby library that ships with Spark, running inside the test's own process.
 """
@@ -15,11 +15,12 @@ from activitymart.operators.incremental import Retry, append_rows, load_new_rows
 from activitymart.plans.dimensions import post_dim
 from activitymart.plans.load import LoadSpec, backfill_by_month, load, load_strictly, star_specs
 from activitymart.schema import CALENDAR, INT, POST, TEXT, struct
+from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.jdbc_table import JdbcWarehouse
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
 from tests.records import post, record, records
-from tests.support import assert_rows, frame, write_rows
+from tests.support import assert_rows, frame, physical_plan, write_rows
 
 ITEMS = struct(id=TEXT, n=INT)
 ONCE = Retry(attempts=1)
@@ -41,8 +42,16 @@ def new_database(spark, **options) -> JdbcWarehouse:
     return JdbcWarehouse(spark, url, DERBY, **options)
 
 
-@pytest.fixture(params=["parquet", "database"])
+def new_catalog(spark) -> CatalogWarehouse:
+    database = f"mart_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    return CatalogWarehouse(spark, database, buckets=8)
+
+
+@pytest.fixture(params=["parquet", "catalog", "database"])
 def warehouse(spark, tmp_path, request):
+    if request.param == "catalog":
+        return new_catalog(spark)
     if request.param == "database":
         return new_database(spark)
     return ParquetWarehouse(spark, str(tmp_path / "warehouse"))
@@ -50,7 +59,7 @@ def warehouse(spark, tmp_path, request):
 
 @pytest.fixture
 def table(warehouse):
-    return warehouse.table("items", ITEMS)
+    return warehouse.table("items", ITEMS, ["id"])
 
 
 @pytest.fixture
@@ -171,6 +180,39 @@ def test_a_database_table_in_a_schema_is_read_over_several_connections(spark):
     assert table.read().select(F.spark_partition_id()).distinct().count() == 3
 
 
+def test_a_load_into_the_catalog_shuffles_only_the_batch(spark, as_if_large):
+    table = new_catalog(spark).table("items", ITEMS, ["id"])
+    append_rows(items(spark, ("a", 1)), table)
+    plans = []
+
+    def note_plan(rows, batch):
+        plans.append(physical_plan(rows))
+        return 0
+
+    table.append = note_plan
+    load_new_rows(items(spark, ("a", 2), ("b", 2)), table, ["id"])
+    assert "Bucketed: true" in plans[0] and plans[0].count("Exchange") == 1
+
+
+def test_sql_sees_the_current_rows_of_a_catalog_table(spark):
+    catalog = new_catalog(spark)
+    table = catalog.table("items", ITEMS, ["id"])
+    append_rows(items(spark, ("a", 1), ("b", 1)), table)
+    merge_rows(items(spark, ("a", 2)), table, ["id"])
+    append_rows(items(spark, ("c", 3)), table)
+    assert_rows(spark.table(f"{catalog.database}.items"), [("a", 2), ("b", 1), ("c", 3)])
+
+
+def test_files_of_an_unfinished_catalog_load_are_neither_read_nor_kept(spark):
+    catalog = new_catalog(spark)
+    table = catalog.table("items", ITEMS, ["id"])
+    append_rows(items(spark, ("a", 1)), table)
+    location = spark.catalog.getDatabase(catalog.database).locationUri
+    items(spark, ("b", 0)).write.parquet(f"{location}/items_loads/load_generation=0/load_batch=cut")
+    assert load_new_rows(items(spark, ("b", 2)), table, ["id"], batch="cut") == 1
+    assert_rows(table.read(), [("a", 1), ("b", 2)])
+
+
 def test_plain_files_stay_untouched_and_an_unfinished_load_stays_unseen(spark, tmp_path):
     write_rows(tmp_path / "old.parquet", "wh_post", [{"post_id": "old"}])
     write_rows(tmp_path / "load-00000001-append-dead-0/part.parquet", "wh_post", [{"post_id": "a"}])

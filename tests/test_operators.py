@@ -99,15 +99,16 @@ def test_a_screen_passes_every_wanted_key_and_few_others(spark, as_if_large):
 
 def test_a_filter_beyond_the_size_bound_is_not_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(bloom, "_MAX_BROADCAST_WORDS", 4)
-    rows = keys(spark, 0, 1000)
-    assert bloom.screen(rows, keys(spark, 0, 200)) is rows
+    rows = keys(spark, 0, 20_000)
+    assert bloom.screen(rows, keys(spark, 0, 50)) is not None
+    assert bloom.screen(rows, keys(spark, 0, 200)) is None
 
 
 def test_a_small_batch_loads_exactly_into_a_far_larger_table(spark, as_if_large, tmp_path):
     stored, batch = keys(spark, 0, 20_000), keys(spark, 19_900, 20_100)
     table = ParquetTable(spark, str(tmp_path), stored.schema)
     append_rows(stored, table)
-    assert bloom.worth_screening(table.read(), batch)
+    assert bloom.screen(table.read(), batch) is not None
     load_new_rows(batch, table, ["key"], "small")
     assert_rows(table.read_batch("small"), rows_of(keys(spark, 20_000, 20_100)))
 
