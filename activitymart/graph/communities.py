@@ -64,7 +64,7 @@ def _regroup(level: _Level) -> DataFrame:
             )
             own = placed.selectExpr("node", "strength", "struct(group_strength, `group`) as own")
             members = materialize(
-                lookup_join(options, own, ["node"])
+                lookup_join(options, own, ["node"], skewed_like=level.links)
                 .where(f"struct(group_strength, `group`) {direction} own")
                 .groupBy("node", "strength")
                 .agg(F.max(preference)["group"].alias("group"))

@@ -19,10 +19,12 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 def contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     """The links with both ends replaced by their groups."""
+    contracted = links
     for end in ("node", "other"):
         groups = merge.select(F.col("node").alias(end), "group")
-        links = lookup_join(links, groups, [end]).drop(end).withColumnRenamed("group", end)
-    return links
+        grouped = lookup_join(contracted, groups, [end], skewed_like=links)
+        contracted = grouped.drop(end).withColumnRenamed("group", end)
+    return contracted
 
 
 def final_groups(merges: Sequence[DataFrame]) -> DataFrame:

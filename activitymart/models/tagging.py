@@ -49,7 +49,9 @@ def suggested_tags(
     texts = materialize(post_texts(posts).join(timed_posts(facts), "post_id"))
     training = texts.where(is_before("posted_at", cutoff))
     new = texts.where(~is_before("posted_at", cutoff))
-    tags = materialize(lookup_join(post_tags(posts), training.select("post_id"), ["post_id"]))
+    tags = materialize(
+        lookup_join(post_tags(posts), training.select("post_id"), ["post_id"], skewed_like=posts)
+    )
 
     most_used = tags.groupBy("tag").count().orderBy(F.desc("count"), "tag").take(count)
     least_used_first = F.lit([row["tag"] for row in reversed(most_used)]).cast("array<string>")

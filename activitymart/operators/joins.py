@@ -69,7 +69,11 @@ def _join_apart(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` with one row per key (inner, left, semi or anti).
 
@@ -78,13 +82,14 @@ def lookup_join(
     execution cannot do this for us: it splits no partition when one side is an aggregate on the
     join key, as lookups usually are. Salting cannot either, as it leaves exact copies together.
 
-    Both sides must have the same key types. ``rows`` is read more than once, so it should be a scan
-    or have been materialized.
+    Both sides must have the same key types. Finding the hot keys reads ``rows`` once more. If that
+    is dearer than a scan, name a stored table with the same hot keys as ``skewed_like``.
     """
     key = list(key)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    hot = [] if fits_broadcast(rows) else hot_keys(rows, key)
+    evidence = rows if skewed_like is None else skewed_like
+    hot = [] if fits_broadcast(evidence) else hot_keys(evidence, key)
     return _join_apart(rows, rows.where(~has_hot_key(key, hot)), lookup, key, how, hot)
 
 

@@ -116,7 +116,7 @@ def closest_partners(
 
     ordinary, blocks = lookup_join(members.where(hub_bit.isNull()), items, ["item"]), F.lit(1)
     if widest > hub_size:
-        ordinary = lookup_join(ordinary, group_sizes, ["group"])
+        ordinary = lookup_join(ordinary, group_sizes, ["group"], skewed_like=members)
         blocks = F.ceil(F.col("members") / hub_size)
     pairs = _pairs_through_groups(ordinary, blocks)
 
