@@ -28,6 +28,7 @@ from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.exports import read_lines, read_uploads
 from activitymart.sources.jdbc_table import JdbcWarehouse
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
+from activitymart.sources.scratch import materialize
 from activitymart.sources.tables import create_views
 from activitymart.sources.targets import StoredTable, Warehouse
 from activitymart.streaming.feeds import watch_folder
@@ -168,7 +169,7 @@ def upsert(spark: SparkSession, options: Namespace) -> None:
     records = _source(spark, options)
     for table, latest in ((USER, latest_user_dim), (ENGAGEMENT, latest_fact)):
         target = _target(spark, options, table)
-        merge_rows(latest(records), target, [table.key], retry=_retry(options))
+        merge_rows(materialize(latest(records)), target, [table.key], retry=_retry(options))
 
 
 def repair_calendar(spark: SparkSession, options: Namespace) -> None:

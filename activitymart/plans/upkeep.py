@@ -40,11 +40,12 @@ def _with_month_key(comments: DataFrame) -> DataFrame:
 def compact_comments(comments: DataFrame, path: str) -> DataFrame:
     """Rewrite the comments to ``path`` without exact repeats, in one folder per month.
 
+    Months without rows here keep their folders, so recent months can be compacted on their own.
     Rebalancing by month gives files of even size: a large month is split among tasks, and a small
     one is not scattered over thousands of files.
     """
     distinct_rows = _with_month_key(comments.distinct()).hint("rebalance", "month_key")
-    return write_split(distinct_rows, path, "month_key")
+    return write_split(distinct_rows, path, "month_key", keep_others=True)
 
 
 def separate_invalid_facts(facts: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

@@ -42,9 +42,13 @@ def write_table(rows: DataFrame, path: str, files: int | None = None) -> DataFra
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_split(rows: DataFrame, path: str, column: str) -> DataFrame:
-    """Like ``write_table``, with one subfolder for each value of ``column``, in a single pass."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+def write_split(rows: DataFrame, path: str, column: str, keep_others: bool = False) -> DataFrame:
+    """Like ``write_table``, with one subfolder for each value of ``column``, in a single pass.
+
+    With ``keep_others`` only the subfolders of these rows are replaced.
+    """
+    replacing = "dynamic" if keep_others else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", replacing)
     writer.partitionBy(column).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

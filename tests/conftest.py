@@ -1,13 +1,17 @@
 """One Spark session and the data folders that all tests share."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from activitymart.session import build_session
 from tests.awkward_data import awkward_tables
-from tests.support import AS_IF_LARGE, settings, write_folder
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings, write_folder
+
+# Each kind of data folder and its session settings: the awkward one takes the large-table paths.
+FOLDER_KINDS = {"sample": {}, "awkward": AS_IF_LARGE, "empty": {}}
 
 
 @pytest.fixture(scope="session")
@@ -60,9 +64,30 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def folder(request) -> str:
-    """Each kind of data folder in turn; the awkward one takes the paths for large tables."""
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_folder")
+@pytest.fixture(params=FOLDER_KINDS)
+def folder(request, spark):
+    """Each kind of data folder in turn."""
+    with settings(spark, FOLDER_KINDS[request.param]):
+        yield request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture(scope="module", params=FOLDER_KINDS)
+def sql_comparisons(request, spark) -> dict[object, Future]:
+    """For each selected ``job``, its comparison with the SQL in the test module's ``JOBS``.
+
+    They run four at a time, because on small tables one job leaves most cores idle.
+    """
+    folder = request.getfixturevalue(f"{request.param}_folder")
+    selected = [
+        test.callspec.params["job"]
+        for test in request.session.items
+        if test.module is request.module
+        and request.fixturename in test.fixturenames
+        and test.callspec.params[request.fixturename] == request.param
+    ]
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, folder), folder, request.module.JOBS[job])
+
+    with settings(spark, FOLDER_KINDS[request.param]), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in selected}

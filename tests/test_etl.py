@@ -99,10 +99,10 @@ def test_a_run_can_leave_out_what_earlier_runs_staged(spark, tmp_path):
     assert_rows(read_table(spark, str(tmp_path), "wh_user").select("user_id"), [("new",)])
 
 
-def test_compacting_again_doubles_nothing(spark, awkward_folder, tmp_path):
+def test_compacting_a_month_again_doubles_and_loses_nothing(spark, awkward_folder, tmp_path):
     comments = read_table(spark, awkward_folder, "wh_comment")
     compact_comments(comments, str(tmp_path))
-    compacted = compact_comments(comments, str(tmp_path))
+    compacted = compact_comments(comments.where("month(comment_timestamp) = 3"), str(tmp_path))
     assert_rows(compacted.select(COMMENT.columns), set(rows_of(comments)))
     assert {"month_key=2024-03", "month_key=unknown"} < {path.name for path in tmp_path.iterdir()}
 

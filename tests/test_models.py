@@ -93,6 +93,16 @@ def test_segments_hold_authors_with_like_shares(spark, folder, on_sample):
         assert sum(map(scatter, members.values())) <= 0.2 * scatter([row[2:] for row in expected])
 
 
+def test_fewer_kinds_of_authors_than_segments(spark):
+    silent = dict.fromkeys(COUNT_COLUMNS, 0)
+    earned = {"a": {"like_reaction_count": 1}, "b": {"like_reaction_count": 5}}
+    earned["c"] = {"sad_reaction_count": 2}
+    facts = [{"user_id": user, **silent, **counts} for user, counts in earned.items()]
+    found = segments.author_segments(frame(spark, "wh_engagement", facts))
+    segment = dict(rows_of(found.select("user_id", "segment")))
+    assert segment["a"] == segment["b"] != segment["c"]
+
+
 def test_recommendations_are_the_best_of_all_unknown_authors(spark, folder, on_sample):
     weights, later = Counter(), set()
     for user, author, _, time in rows_of(query(folder, INTERACTIONS)):

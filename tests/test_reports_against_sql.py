@@ -4,9 +4,8 @@ import pytest
 
 from activitymart.reports import comments, engagement, history, tags, users
 from activitymart.reports import duckdb_sql as sql
-from tests.support import assert_matches_sql
 
-REPORTS = {
+JOBS = {
     engagement.monthly_engagement_by_gender: sql.TOTALS_BY_MONTH_AND_GENDER,
     engagement.engagement_calendar_rollup: sql.TOTALS_BY_PERIOD,
     engagement.weekday_hour_engagement: sql.ENGAGEMENT_BY_WEEKDAY_AND_HOUR,
@@ -30,6 +29,6 @@ REPORTS = {
 }
 
 
-@pytest.mark.parametrize("report", REPORTS)
-def test_report_matches_sql(spark, folder, report):
-    assert_matches_sql(report(spark, folder), folder, REPORTS[report])
+@pytest.mark.parametrize("job", JOBS)
+def test_report_matches_sql(sql_comparisons, job):
+    sql_comparisons[job].result()

@@ -7,7 +7,7 @@ from activitymart.streaming import activity, alerts, current, ingest
 from activitymart.streaming import duckdb_sql as sql
 from tests.support import assert_matches_sql, query, rows_of
 
-STREAMS = {
+JOBS = {
     ingest.stream_ingest_posts: sql.INGESTED_POSTS,
     ingest.stream_load_star_schema: sql.NEW_KEYS_FROM_LINES,
     ingest.stream_quality_monitor: sql.DAILY_RULE_COUNTS,
@@ -21,9 +21,9 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("stream", STREAMS)
-def test_stream_matches_sql(spark, folder, stream):
-    assert_matches_sql(stream(spark, folder), folder, STREAMS[stream])
+@pytest.mark.parametrize("job", JOBS)
+def test_stream_matches_sql(sql_comparisons, job):
+    sql_comparisons[job].result()
 
 
 def test_comment_stream_appends_each_new_id_once_with_one_of_its_texts(spark, folder):
