@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from activitymart.functions.times import time_slot
 
 
-def slot_spans(events: DataFrame, key: str, time: str, gap: timedelta, *detail: str) -> DataFrame:
-    """Per key, ``slot`` and ``detail``: ``started_at``, ``ended_at`` and how many ``events``."""
-    return events.groupBy(key, time_slot(time, gap).alias("slot"), *detail).agg(
+def slot_spans(events: DataFrame, key: str, time: str, gap: timedelta) -> DataFrame:
+    """Per key and ``slot``: ``started_at``, ``ended_at`` and how many ``events``."""
+    return events.groupBy(key, time_slot(time, gap).alias("slot")).agg(
         F.min(time).alias("started_at"), F.max(time).alias("ended_at"), F.count("*").alias("events")
     )
 

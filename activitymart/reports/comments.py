@@ -37,14 +37,14 @@ def visits(comments: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """Each user's runs of comments without a pause longer than ``gap``, numbered in time order."""
     written = distinct_comments(comments, "user_id", "comment_timestamp")
     slots = number_runs(slot_spans(written, "user_id", "comment_timestamp", gap), "user_id", gap)
-    per_slot_and_post = slot_spans(written, "user_id", "comment_timestamp", gap, "post_id")
     return (
-        per_slot_and_post.join(slots.select("user_id", "slot", "run"), ["user_id", "slot"])
+        written.withColumn("slot", time_slot("comment_timestamp", gap))
+        .join(slots.select("user_id", "slot", "run"), ["user_id", "slot"])
         .groupBy("user_id", F.col("run").cast("int").alias("session_number"))
         .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("events").alias("comments"),
+            F.min("comment_timestamp").alias("started_at"),
+            F.max("comment_timestamp").alias("ended_at"),
+            F.count("*").alias("comments"),
             F.count_distinct("post_id").alias("posts"),
         )
     )
