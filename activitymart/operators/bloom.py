@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.operators.joins import estimated_bytes, fits_broadcast, lookup_join
+from activitymart.operators.joins import estimated_bytes, fits_broadcast, lookup_join, union_all
 
 # Sixteen bits per key with six of them set gives about 0.4% false positives.
 _KEYS_PER_WORD = 4
@@ -59,6 +59,17 @@ def probe_filter(
     return probed.select(*rows.columns, _all_set(key).alias(flag))
 
 
+def _broadcast_filter(wanted: DataFrame) -> tuple[DataFrame, Column] | None:
+    """A filter of bounded size and the join condition that passes it; None for too many keys."""
+    key = wanted.columns
+    (keys,) = wanted.select(F.approx_count_distinct(F.xxhash64(*key))).first()
+    if keys > _MAX_BROADCAST_WORDS * _MAX_KEYS_PER_WORD:
+        return None
+    words = min(keys // _KEYS_PER_WORD + 1, _MAX_BROADCAST_WORDS)
+    passes = (_word(key, words) == F.col("_word")) & _all_set(key)
+    return F.broadcast(_filter_words(wanted, words)), passes
+
+
 def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
     """Every row whose key is among the ``wanted`` keys, and few others; None if that would not pay.
 
@@ -66,16 +77,25 @@ def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
     its scan instead of being shuffled whole. Few keys are broadcast as they are, and up to about
     130 million as a filter of bounded size.
     """
-    key = wanted.columns
     if fits_broadcast(rows):
         return None
     if fits_broadcast(wanted):
-        return rows.join(F.broadcast(wanted.distinct()), key, "left_semi")
+        return rows.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
     if estimated_bytes(rows) < _MIN_SIZE_RATIO * estimated_bytes(wanted):
         return None
-    (keys,) = wanted.select(F.approx_count_distinct(F.xxhash64(*key))).first()
-    if keys > _MAX_BROADCAST_WORDS * _MAX_KEYS_PER_WORD:
-        return None
-    words = min(keys // _KEYS_PER_WORD + 1, _MAX_BROADCAST_WORDS)
-    passes = (_word(key, words) == F.col("_word")) & _all_set(key)
-    return rows.join(F.broadcast(_filter_words(wanted, words)), passes, "left_semi")
+    bloom_filter = _broadcast_filter(wanted)
+    return bloom_filter and rows.join(*bloom_filter, "left_semi")
+
+
+def join_few(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left join wide ``rows`` to a ``stored`` table in which few of them have a partner.
+
+    Rows that a filter of the stored keys turns away are not shuffled, at the price of a second
+    scan. Because the other side is a stored table, adaptive execution can split any hot key.
+    """
+    key = list(key)
+    bloom_filter = None if fits_broadcast(stored) else _broadcast_filter(stored.select(*key))
+    if bloom_filter is None:
+        return rows.join(stored, key, "left")
+    likely = rows.join(*bloom_filter, "left_semi").join(stored, key, "left")
+    return union_all([likely, rows.join(*bloom_filter, "left_anti")])

@@ -21,6 +21,11 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark plans with, derived from the input files without running a job."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -37,9 +42,8 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
 
     They are judged from a sample and only decide which way a row takes, so no result depends on it.
     """
-    settings = rows.sparkSession.conf
-    most = max(_MIN_PARTITIONS, int(settings.get("spark.sql.shuffle.partitions")))
-    fraction = float(settings.get(HOT_KEY_SAMPLE, str(_DEFAULT_SAMPLE)))
+    most = max(_MIN_PARTITIONS, shuffle_partitions(rows))
+    fraction = float(rows.sparkSession.conf.get(HOT_KEY_SAMPLE, str(_DEFAULT_SAMPLE)))
     sampled = rows.select(F.xxhash64(*key).alias("hash")).sample(fraction, seed=0)
     sightings = dict(sampled.rollup("hash").count().orderBy(F.desc("count")).take(most + 1))
     needed = max(_MIN_SIGHTINGS, sightings.pop(None, 0) / most)

@@ -39,6 +39,14 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    _, new_location = _resolve(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 class OwnFolder:
     """A folder under a random name that this process makes. No other path is ever removed."""
 
