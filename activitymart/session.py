@@ -1,6 +1,8 @@
-"""A session for the command line. The library itself always takes the caller's session."""
+"""Session set-up. Only the command line makes a session; the library takes the caller's."""
 
+import os
 from collections.abc import Mapping
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -15,3 +17,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """The active session or a new one. Master, memory and jars come from ``spark-submit``."""
     chosen = {**_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
+
+def share_package() -> None:
+    """Let the session's Python workers import this package from where it lies here.
+
+    That serves a checkout on one machine or on shared storage. On any other cluster, install the
+    package or pass it with ``--py-files``.
+    """
+    environment = SparkSession.active().sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
