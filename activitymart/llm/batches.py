@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from activitymart.session import share_package
+
 Values = TypeVar("Values", pa.Array, pa.RecordBatch)
 
 # Working on a slice takes some tens of times its size in memory.
@@ -29,6 +31,7 @@ def map_column(values: Column, compute: Callable[[pa.Array], pa.Array], result_t
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (compute(part) for batch in batches for part in slices(batch))
 
+    share_package()
     return F.arrow_udf(over_slices, result_type)(values)
 
 
@@ -36,6 +39,7 @@ def map_rows(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
     """Any number of rows that ``compute`` makes from each slice of rows."""
+    share_package()
     return rows.mapInArrow(
         lambda batches: (compute(part) for batch in batches for part in slices(batch)), schema
     )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from activitymart.graph.components import connected_components
 from activitymart.operators.joins import shuffle_partitions
+from activitymart.session import share_package
 from activitymart.sources.scratch import materialize, materialize_measured
 
 # Takes two tables of payloads, and tells for each row of the first which of the second are alike.
@@ -119,6 +120,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, alike: Alike, tiling: T
     random blocks, at linear cost. Pairs that this has connected need no comparison, so only the
     members left outside the largest component then meet all the others.
     """
+    share_package()
     members = materialize(members)
     blocks = tiling.blocks(tiling.first_nodes, F.lit(True)).alias("blocks")
     layout, measured = materialize_measured(

@@ -13,6 +13,7 @@ from activitymart.llm.text import text_of
 from activitymart.llm.token_counts import DEFAULT_TOKENIZER, count_tokens
 from activitymart.operators.copies import each_copy
 from activitymart.operators.joins import shuffle_partitions
+from activitymart.session import share_package
 from activitymart.sources.scratch import materialize_measured
 
 _PIECE = ("doc_id", "token_start", "n_tokens", "source", "cluster")
@@ -92,6 +93,7 @@ def pack(
         .withColumn("n_tokens", F.least(F.col("length") - F.col("token_start"), F.lit(capacity)))
     )
 
+    share_package()
     shard = F.pmod(F.xxhash64(*_PIECE, "copy"), F.lit(measured["rows"] // shard_pieces + 1))
     no_place = F.lit(None).cast("long")
     unplaced = pieces.where("n_tokens = 0").select(

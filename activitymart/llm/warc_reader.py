@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from activitymart.llm.batches import SLICE_BYTES, map_column, slices
 from activitymart.llm.tables import read_corpus
 from activitymart.llm.warc_writer import PAGE_ID_FIELD, write_archives
+from activitymart.session import share_package
 from activitymart.sources.scratch import materialize, scratch_folder
 
 _BLANK_LINE = b"\r\n\r\n"
@@ -75,6 +76,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     whole and must be under 2 GB. Damaged records are returned with their problem, while a damaged
     gzip stream fails the job unless ``spark.sql.files.ignoreCorruptFiles`` is set.
     """
+    share_package()
     compressed = spark.read.text(path, lineSep=_BLANK_LINE.decode(), pathGlobFilter="*.warc.gz")
     plain = spark.read.load(path, "binaryFile", pathGlobFilter="*.warc")
     file = F.xxhash64("_metadata.file_path").alias("file")
