@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from activitymart.graph.contraction import both_ways, contract, final_groups
 from activitymart.graph.interactions import PAIR, comment_edges
 from activitymart.operators.joins import lookup_join, repeated_lookups
-from activitymart.sources.scratch import materialize, materialize_measured
+from activitymart.sources.scratch import LoopTable, materialize_measured
 from activitymart.sources.tables import read_tables
 
 # Nodes move all at once, so neighbours could swap places for ever. Each sweep therefore allows
@@ -26,8 +26,8 @@ class _Level:
     modularity: float
 
 
-def _level(links: DataFrame) -> _Level:
-    links = materialize(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+def _level(links: DataFrame, graph: LoopTable) -> _Level:
+    links, _ = graph.replace(links.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
     nodes, measured = materialize_measured(
         links.groupBy("node").agg(
             F.sum("weight").alias("strength"),
@@ -49,11 +49,12 @@ def _regroup(level: _Level) -> DataFrame:
 
     members = level.nodes.selectExpr("node", "strength", "node as `group`")
     placed = members.withColumn("group_strength", F.col("strength"))
+    latest_members, latest_placed = LoopTable(), LoopTable()
     with repeated_lookups(level.links.where("node <> other"), ["other"]) as join_links:
         for sweep, direction in enumerate(_SWEEPS):
             if sweep:
                 groups = members.groupBy("group").agg(F.sum("strength").alias("group_strength"))
-                placed = materialize(lookup_join(members, groups, ["group"]))
+                placed, _ = latest_placed.replace(lookup_join(members, groups, ["group"]))
             option = ("node", "group", "group_strength")
             nearby = join_links(placed.select(*option).withColumnRenamed("node", "other"))
             options = (
@@ -63,7 +64,7 @@ def _regroup(level: _Level) -> DataFrame:
                 .agg(F.sum("weight").alias("weight"))
             )
             own = placed.selectExpr("node", "strength", "struct(group_strength, `group`) as own")
-            members = materialize(
+            members, _ = latest_members.replace(
                 lookup_join(options, own, ["node"], skewed_like=level.links)
                 .where(f"struct(group_strength, `group`) {direction} own")
                 .groupBy("node", "strength")
@@ -74,7 +75,7 @@ def _regroup(level: _Level) -> DataFrame:
 
 def find_circles(links: DataFrame) -> DataFrame:
     """Each ``node`` with its ``group`` after the first grouping: small circles, not yet merged."""
-    return _regroup(_level(both_ways(links)))
+    return _regroup(_level(both_ways(links), LoopTable()))
 
 
 def find_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -84,11 +85,11 @@ def find_communities(links: DataFrame, min_gain: float = 0.02) -> DataFrame:
     no more than ``min_gain``. Nodes only join a group that they have a link to, so no community
     spans unconnected parts. Nothing is random, and ties go by id: a rerun gives the same result.
     """
-    first = level = _level(both_ways(links))
-    merges = []
+    graph, merges = LoopTable(), []
+    first = level = _level(both_ways(links), graph)
     while True:
         merge = _regroup(level)
-        coarser = _level(contract(level.links, merge))
+        coarser = _level(contract(level.links, merge), graph)
         gain = coarser.modularity - level.modularity
         if gain > 0 or not merges:
             merges.append(merge)

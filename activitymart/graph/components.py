@@ -7,7 +7,7 @@ from activitymart.functions.conversions import to_label
 from activitymart.graph.contraction import both_ways, contract, final_groups
 from activitymart.graph.interactions import audiences
 from activitymart.operators.joins import lookup_join
-from activitymart.sources.scratch import materialize, materialize_measured
+from activitymart.sources.scratch import LoopTable, materialize
 from activitymart.sources.tables import read_table, read_tables
 
 
@@ -31,12 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     The graph is contracted until no link is left. That takes a number of steps logarithmic in its
     size, also for long chains, and each step works on a smaller graph than the one before.
     """
-    links = materialize(both_ways(links).distinct())
-    merges = []
+    remaining, merges = LoopTable(), []
+    links, _ = remaining.replace(both_ways(links).distinct())
     while True:
         merges.append(materialize(_join_best_neighbour(links, len(merges))))
         between_groups = contract(links, merges[-1]).where("node <> other").distinct()
-        links, measured = materialize_measured(between_groups)
+        links, measured = remaining.replace(between_groups)
         if measured["rows"] == 0:
             return final_groups(merges)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from activitymart.graph.interactions import PAIR, comment_edges
 from activitymart.operators.joins import lookup_join, repeated_lookups, union_all
-from activitymart.sources.scratch import materialize, materialize_measured
+from activitymart.sources.scratch import LoopTable, materialize, materialize_measured
 from activitymart.sources.tables import read_tables
 
 
@@ -29,13 +29,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, iterations: int = 20) ->
         outgoing.select("node", "target", (damping * F.expr("weight / total")).alias("share"))
     )
 
-    base = 1 / population
+    base, latest = 1 / population, LoopTable()
     inflows = nodes.selectExpr("node", "double(0) as inflow").limit(0)
     with repeated_lookups(shares, ["node"], "left") as join_shares:
         for _ in range(iterations):
             passed_on = (F.zeroifnull("inflow") + base) * F.col("share")
             receivers = join_shares(inflows).groupBy(F.col("target").alias("node"))
-            inflows, measured = materialize_measured(
+            inflows, measured = latest.replace(
                 receivers.agg(F.sum(passed_on).alias("inflow")), total=F.zeroifnull(F.sum("inflow"))
             )
             base = (1 - measured["total"]) / population

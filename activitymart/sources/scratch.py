@@ -25,7 +25,8 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+def own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new scratch folder that its maker can remove before the application ends."""
     home = (spark.sparkContext, _shared_folder(spark))
     if home not in _application_folders:
         folder = OwnFolder(spark, home[1], "activitymart")
@@ -36,7 +37,7 @@ def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that outlives any executor and is removed when the application ends."""
-    return _new_folder(spark, purpose).path
+    return own_folder(spark, purpose).path
 
 
 def write_measured(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
@@ -68,6 +69,23 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
+class LoopTable:
+    """A table that each step of a loop replaces, so that at most two versions exist at once."""
+
+    def __init__(self):
+        self._folder: OwnFolder | None = None
+
+    def replace(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """``materialize_measured``, and then remove the version before, which may have fed it."""
+        spark = rows.sparkSession
+        folder = own_folder(spark, "step")
+        measured = write_measured(rows, folder.path, **measures)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(folder.path), measured
+
+
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """``materialize`` for one block only, so that a stream does not pile up scratch tables.
@@ -75,7 +93,7 @@ def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator
     The table is read in the session ``spark``, if one is given. That takes a batch out of its
     stream's own session, in which Spark turns adaptive execution off.
     """
-    folder = _new_folder(rows.sparkSession, "step")
+    folder = own_folder(rows.sparkSession, "step")
     try:
         rows.write.parquet(folder.path)
         yield (spark or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
