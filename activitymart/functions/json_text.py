@@ -1,5 +1,10 @@
 """Strict JSON parsing against a declared type."""
 
+import json
+import re
+import secrets
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +17,28 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unreadable",
 }
+# No input can know this word, so none can imitate the wrapper that it is parsed in.
+_SECRET = f"_{secrets.token_hex(16)}"
+_DECIMAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+
+
+def _text_paths(data_type: T.DataType) -> Iterator[tuple[str | int, ...]]:
+    """The field names and list positions that lead to each text within a type."""
+    if data_type == TEXT:
+        yield ()
+    elif isinstance(data_type, T.ArrayType):
+        yield from ((0, *path) for path in _text_paths(data_type.elementType))
+    elif isinstance(data_type, T.StructType):
+        for field in data_type:
+            yield from ((field.name, *path) for path in _text_paths(field.dataType))
+
+
+def _quote_decimals(text: Column, fields: set[str]) -> Column:
+    """Quote the decimals that stand in these text fields, which Spark would spell anew."""
+    names = "|".join(map(re.escape, sorted(fields)))
+    # The cheap test for a number comes first, since few colons lead to one.
+    member = rf':(?=\s*+-?\d++[.eE])(?<="(?:{names})"\s{{0,8}}:)\s*+({_DECIMAL})'
+    return F.regexp_replace(text, member, ':"$1"')
 
 
 def parse_json(text: Column | str, data_type: T.DataType) -> Column:
@@ -19,15 +46,29 @@ def parse_json(text: Column | str, data_type: T.DataType) -> Column:
 
     Left to itself, ``from_json`` ignores whatever follows the first value, takes a lone object for
     an array of one and keeps the readable part of a mistyped value. So the text is parsed as the
-    first element of a two-element list inside an object: trailing or missing text then breaks the
-    list, and the object's corrupt-record field reports a misfit at any depth.
+    first of two elements of a list under a secret key, and the second must come back with the
+    secret in it. Trailing or missing text loses that element, and the corrupt-record field reports
+    a misfit at any depth.
+
+    The type must hold a text somewhere. A text field takes a number as it is written.
     """
-    wrapped = F.concat(F.lit('{"_wrapped":['), as_column(text), F.lit(",null]}"))
-    wrapper = struct(_wrapped=T.ArrayType(data_type), _unreadable=TEXT)
+    paths = list(_text_paths(data_type))
+    if not paths:
+        raise ValueError(f"{data_type.simpleString()} has no text field to mark its end with.")
+    sentinel = _SECRET
+    for step in reversed(paths[0]):
+        sentinel = [sentinel] if step == 0 else {step: sentinel}
+    fields = {path[-1] for path in paths if path and path[-1] != 0}
+    opening, closing = F.lit(f'{{"{_SECRET}":['), F.lit(f",{json.dumps(sentinel)}]}}")
+    wrapped = F.concat(opening, _quote_decimals(as_column(text), fields), closing)
+    wrapper = struct(**{_SECRET: T.ArrayType(data_type)}, _unreadable=TEXT)
 
     def unwrap(parsed: Column) -> Column:
-        values = parsed["_wrapped"]
-        return F.when(parsed["_unreadable"].isNull() & (F.size(values) == 2), values[0])
+        values = parsed[_SECRET]
+        returned = F.get(values, 1)
+        for step in paths[0]:
+            returned = F.get(returned, 0) if step == 0 else returned[step]
+        return F.when(parsed["_unreadable"].isNull() & (returned == _SECRET), values[0])
 
     # Passing the parsed wrapper through a lambda makes Spark parse the text once, not per use.
     return F.transform(F.array(F.from_json(wrapped, wrapper, _STRICT)), unwrap)[0]

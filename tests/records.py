@@ -9,6 +9,12 @@ from tests.support import frame
 SIGNED_UP = datetime(2023, 1, 2)
 POSTED = datetime(2024, 7, 1, 10)
 COMMENTED = datetime(2024, 7, 1, 11, 30)
+# A complete value followed by more text, as the tail of a torn record is.
+TORN_JSON = (
+    '{"post_id":"p1"},{"post_id":"p2"}]}',
+    '{"user_id":"a"},null]} junk',
+    '[{"user_id":"a"}],[]]} junk',
+)
 
 
 def comment(**changes) -> dict:

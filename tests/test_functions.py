@@ -1,5 +1,7 @@
 """Column functions on single values, with ANSI mode on and off. The damaged texts are made up."""
 
+import json
+from contextlib import suppress
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from hashlib import sha256
@@ -9,12 +11,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from activitymart.functions import legacy_text, times
 from activitymart.functions.conversions import to_instant, to_label, to_whole_number
 from activitymart.functions.json_text import parse_json
 from activitymart.functions.keys import comment_id, comparable
-from activitymart.schema import LONG, TEXT, struct
+from activitymart.schema import LONG, RECORD, TEXT, struct
+from tests.records import post, record
 from tests.support import settings
 
 REACTION_ENTRIES = st.tuples(
@@ -114,6 +118,39 @@ def test_json_must_be_one_complete_value_that_fits(either_mode):
     assert_cases(either_mode, parse, fitting | dict.fromkeys(misfits))
 
 
+def test_json_is_accepted_exactly_where_a_strict_parser_accepts_it(either_mode):
+    posts = post(tags=[]), post(tags=None, post_text='"]}, {[')
+    document = json.dumps([record(*posts), record(), None], separators=",:")
+    ends = [at for at in range(len(document) + 1) if document[at - 1] in "]}"]
+    starts = [at for at in range(len(document)) if document[at] in "[{"]
+    texts = [
+        *(part for at in range(len(document)) for part in (document[:at], document[at:])),
+        *(document[start:end] for start in starts for end in ends),
+        '{"post_id":"p1"},{"post_id":"p2"}]}',
+        '{"user_id":"a"},null]} junk',
+        '[{"user_id":"a"}],[]]} junk',
+        '{"user_id":"a"},null],"more":[{}',
+    ]
+
+    def strictly_parsed(text: str):
+        with suppress(ValueError):
+            return json.loads(text)
+
+    for data_type, kind in (RECORD, dict), (ArrayType(RECORD), list):
+        parsed = apply(either_mode, partial(parse_json, data_type=data_type), texts)
+        accepted = {text for text, value in zip(texts, parsed) if value is not None}
+        assert accepted == {text for text in texts if isinstance(strictly_parsed(text), kind)}
+
+
+def test_a_text_field_keeps_a_number_as_it_is_written(either_mode):
+    numbers = ["27.50", "1e2", "-0.10E+05", "12"]
+    cases = {f'{{"text" : {number}}}': {"text": number, "n": None} for number in numbers}
+    cases[r'{"text": "\"text\": 1.50"}'] = {"text": '"text": 1.50', "n": None}
+    misfits = ['{"n": 1.5}', '{"text": 01.5}', '{"text": 1.}', '{"text": 1.5.1}']
+    parse = partial(parse_json, data_type=struct(text=TEXT, n=LONG))
+    assert_cases(either_mode, parse, cases | dict.fromkeys(misfits))
+
+
 def test_reactions_from_text(either_mode):
     cases = {
         "{like=3, love : -1}": {"like": 3, "love": -1},
