@@ -1,9 +1,24 @@
-"""Turning counted rows back into as many rows."""
+"""Copies of rows: dropping the few that a wide table has, and making them from a count."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.operators.joins import shuffle_partitions
+from activitymart.operators.bloom import join_few
+from activitymart.operators.joins import fits_broadcast, shuffle_partitions
+from activitymart.sources.scratch import materialize
+
+
+def once_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row of each key, which must not be null.
+
+    The keys that repeat are found from their column alone, and only their rows are shuffled.
+    """
+    if fits_broadcast(rows):
+        return rows.dropDuplicates([key])
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_copies")).where("_copies > 1")
+    marked = join_few(rows, materialize(repeated), [key])
+    once = marked.where("_copies > 1").dropDuplicates([key])
+    return marked.where("_copies is null").unionByName(once).select(rows.columns)
 
 
 def each_copy(rows: DataFrame, count: str, chunk: int = 100_000) -> DataFrame:

@@ -1,6 +1,8 @@
 """Which fields and JSON types a raw feed really holds, to show drift from the declared schema."""
 
 import json
+import logging
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -8,8 +10,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from activitymart.operators.copies import once_per_key
+from activitymart.session import share_package
+from activitymart.sources.scratch import materialize_measured
 from activitymart.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _CENSUS = (
     "field_path string, json_type string, value_count long, line_count long, "
     "first_exported_at timestamp_ntz"
@@ -23,66 +30,109 @@ _JSON_TYPES = {
     bool: "boolean",
     type(None): "null",
 }
+# What a line that is not one JSON object is tallied as.
+_SKIPPED = "skipped"
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]|\\.)*"?|[][{}])', re.DOTALL)
 
 
-def field_census(lines: DataFrame) -> DataFrame:
-    """How often each field path occurs with each JSON type, in how many lines, and since when.
+def _load(text: str, inner: list):
+    """Parse JSON in which each ``NaN`` stands for the next ``inner`` value.
 
-    Paths read like ``posts[].tags[]``. Lines that are not one JSON object are skipped. No built-in
-    expression walks JSON of unknown depth, so each Arrow batch is tallied in Python and only the
-    tallies are shuffled. The helpers are local so that executors need not have this package.
+    Only the type of a number matters, so none is converted and any length will do.
     """
+    waiting = inner[::-1]
+    numbers = {"parse_int": lambda _: 0, "parse_float": lambda _: 0.0}
+    return json.loads(text, parse_constant=lambda _: waiting.pop(), **numbers)
+
 
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+def _load_inside_out(payload: str):
+    """Parse each list or object by itself as it closes, which needs no recursion."""
+    unclosed = [([], [])]
+    for part in _STRING_OR_BRACKET.split(payload):
+        if part in ("[", "{"):
+            unclosed.append(([], []))
+        unclosed[-1][0].append(part)
+        if part in ("]", "}"):
+            parts, inner = unclosed.pop()
+            unclosed[-1][0].append(" NaN ")
+            unclosed[-1][1].append(_load("".join(parts), inner))
+    ((parts, inner),) = unclosed
+    return _load("".join(parts), inner)
 
-    def typed_paths(payload: str) -> Iterator[tuple[str, str]]:
+
+def _parse(payload: str):
+    """The value of a line, however deeply it is nested; None if it is not JSON."""
+    try:
         try:
-            root = json.loads(payload, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return
-        pending = list(root.items()) if isinstance(root, dict) else []
-        while pending:
-            path, value = pending.pop()
-            yield path, _JSON_TYPES[type(value)]
-            if isinstance(value, dict):
-                pending.extend((f"{path}.{name}", child) for name, child in value.items())
-            elif isinstance(value, list):
-                pending.extend((f"{path}[]", child) for child in value)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, holders, first_seen = Counter(), Counter(), {}
-            for line in batch.sort_by([("exported_at", "descending")]).to_pylist():
-                found = Counter(typed_paths(line["payload"]))
-                values.update(found)
-                holders.update(found.keys())
-                first_seen.update(dict.fromkeys(found, line["exported_at"]))
-            tallies = [
-                {
-                    # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
-                    "field_path": field[0].encode(errors="replace").decode(),
-                    "json_type": field[1],
-                    "value_count": count,
-                    "line_count": holders[field],
-                    "first_exported_at": first_seen[field],
-                }
-                for field, count in values.items()
-            ]
-            if tallies:
-                yield pa.RecordBatch.from_pylist(tallies)
-
-    delivered = lines.dropna(subset="payload").dropDuplicates(["line_id"])
-    return (
-        delivered.select("exported_at", "payload")
-        .mapInArrow(tally, _CENSUS)
+            return _load(payload, [])
+        except RecursionError:
+            return _load_inside_out(payload)
+    except (ValueError, IndexError):
+        return None
+
+
+def _typed_paths(payload: str | None) -> Iterator[tuple[str, str]]:
+    root = _parse(payload or "")
+    if not isinstance(root, dict):
+        yield "", _SKIPPED
+        return
+    pending = list(root.items())
+    while pending:
+        path, value = pending.pop()
+        yield path, _JSON_TYPES[type(value)]
+        if isinstance(value, dict):
+            pending.extend((f"{path}.{name}", child) for name, child in value.items())
+        elif isinstance(value, list):
+            pending.extend((f"{path}[]", child) for child in value)
+
+
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, holders, first_seen = Counter(), Counter(), {}
+        for line in batch.sort_by([("exported_at", "descending")]).to_pylist():
+            found = Counter(_typed_paths(line["payload"]))
+            values.update(found)
+            holders.update(found.keys())
+            first_seen.update(dict.fromkeys(found, line["exported_at"]))
+        tallies = [
+            {
+                # An escape can spell half a surrogate pair, which UTF-8 cannot hold.
+                "field_path": field[0].encode(errors="replace").decode(),
+                "json_type": field[1],
+                "value_count": count,
+                "line_count": holders[field],
+                "first_exported_at": first_seen[field],
+            }
+            for field, count in values.items()
+        ]
+        if tallies:
+            yield pa.RecordBatch.from_pylist(tallies)
+
+
+def field_census(lines: DataFrame) -> DataFrame:
+    """How often each field path occurs with each JSON type, in how many lines, and since when.
+
+    Paths read like ``posts[].tags[]``. Lines that are not one JSON object are skipped, and their
+    number is logged. Spark's variants limit the depth and do not keep how a number was written, so
+    each Arrow batch is tallied in Python. Only the tallies and redelivered lines are shuffled.
+    """
+    share_package()
+    is_skipped = F.col("json_type") == _SKIPPED
+    census, measured = materialize_measured(
+        once_per_key(lines, "line_id")
+        .select("exported_at", "payload")
+        .mapInArrow(_tally, _CENSUS)
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("value_count").alias("value_count"),
             F.sum("line_count").alias("line_count"),
             F.min("first_exported_at").alias("first_exported_at"),
-        )
+        ),
+        skipped=F.sum(F.when(is_skipped, F.col("line_count"))),
     )
+    if measured["skipped"]:
+        log.warning("Skipped %d lines that are not one JSON object", measured["skipped"])
+    return census.where(~is_skipped)
 
 
 def infer_export_schema(spark: SparkSession, folder: str) -> DataFrame:

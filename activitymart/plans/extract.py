@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from activitymart.functions.counts import list_length
+from activitymart.operators.copies import once_per_key
 from activitymart.schema import EXPORT_FILES, RECORD, TEXT, struct
 from activitymart.sources.exports import ACCEPTED, parse_documents, parse_lines
 from activitymart.sources.keyed_table import KeyedTable
@@ -71,7 +72,7 @@ def land_lines(lines: DataFrame, path: str) -> DataFrame:
 
     If the feed numbers its lines with a ``line_id``, a redelivered line lands once.
     """
-    delivered = lines.dropDuplicates(["line_id"]) if "line_id" in lines.columns else lines
+    delivered = once_per_key(lines, "line_id") if "line_id" in lines.columns else lines
     return _land(parse_lines(delivered), path)
 
 
