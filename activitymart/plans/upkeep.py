@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from activitymart.functions.times import month_label
 from activitymart.operators.concurrency import run_together
+from activitymart.operators.copies import each_copy
 from activitymart.operators.incremental import Retry, load_new_rows
 from activitymart.operators.joins import union_all
 from activitymart.plans.dimensions import calendar_rows, used_instants
@@ -52,9 +53,8 @@ def separate_invalid_facts(facts: DataFrame, clean_path: str, quarantine_path: s
     """Write the clean fact and the quarantine, and return each offending row once.
 
     The clean table has every distinct row without a negative count once. All other rows, extra
-    copies included, are quarantined with their ``reason`` and ``negative_columns``. Equal rows are
-    stored there once with their number, ``quarantined_rows``, so that a flood of copies is not
-    written out again by a single task.
+    copies included, are quarantined with their ``reason`` and ``negative_columns``, so the two
+    tables add up to the input.
     """
     checks = [f"if({name} < 0, '{name}', null)" for name in sorted(ENGAGEMENT.rules.non_negative)]
     judged = materialize(
@@ -64,12 +64,13 @@ def separate_invalid_facts(facts: DataFrame, clean_path: str, quarantine_path: s
     )
     negative = F.size("negative_columns") > 0
     offenders = judged.where(negative | (judged.copies > 1))
-    quarantined = offenders.select(
+    counted = offenders.select(
         *facts.columns,
         F.when(negative, "negative_count").otherwise("repeated_row").alias("reason"),
         "negative_columns",
-        F.when(negative, judged.copies).otherwise(judged.copies - 1).alias("quarantined_rows"),
+        F.when(negative, judged.copies).otherwise(judged.copies - 1).alias("copy"),
     )
+    quarantined = each_copy(counted, "copy").drop("copy")
     run_together(
         facts.sparkSession,
         lambda: write_table(judged.where(~negative).select(facts.columns), clean_path),

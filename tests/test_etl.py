@@ -6,17 +6,18 @@ from dataclasses import replace
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from activitymart.operators.incremental import Retry
 from activitymart.operators.quality import QualityError
-from activitymart.plans.drift import infer_export_schema
+from activitymart.plans.drift import field_census, infer_export_schema
 from activitymart.plans.etl import Run, run_etl
-from activitymart.plans.extract import land_documents, stage_uploads
+from activitymart.plans.extract import land_documents, land_lines, stage_uploads
 from activitymart.plans.upkeep import compact_comments, separate_invalid_facts
 from activitymart.schema import COMMENT, RECORD, STAR
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
 from activitymart.sources.tables import read_table
-from tests.records import post, record
+from tests.records import TORN_JSON, post, record
 from tests.support import assert_rows, frame, query, rows_of
 
 
@@ -108,12 +109,13 @@ def test_compacting_a_month_again_doubles_and_loses_nothing(spark, awkward_folde
 
 
 def test_clean_and_quarantined_facts_add_up(spark, awkward_folder, tmp_path):
-    facts = read_table(spark, awkward_folder, "wh_engagement")
+    stored = read_table(spark, awkward_folder, "wh_engagement")
+    facts = stored.union(stored).union(stored)
     paths = [str(tmp_path / name) for name in ("clean", "quarantine")]
     separate_invalid_facts(facts, *paths)
     clean, quarantine = (spark.read.parquet(path) for path in paths)
-    set_aside = rows_of(quarantine.select(*facts.columns, "quarantined_rows"))
-    assert_rows(facts, rows_of(clean) + [row for *row, count in set_aside for _ in range(count)])
+    assert clean.count() + quarantine.count() == facts.count()
+    assert_rows(facts, rows_of(clean) + rows_of(quarantine.select(facts.columns)))
     assert_rows(clean, {row for row in rows_of(facts) if min(row[4:]) >= 0})
 
 
@@ -137,3 +139,34 @@ def test_the_field_census_visits_every_value_of_every_object(spark, folder):
 
     expected = [(*key, len(seen), len(set(seen)), min(seen)[0]) for key, seen in sightings.items()]
     assert_rows(infer_export_schema(spark, folder), expected)
+
+
+def delivered(spark, payloads):
+    lines = [
+        dict(line_id=number, exported_at=datetime(2024, 7, 1), payload=payload)
+        for number, payload in enumerate(payloads)
+    ]
+    return frame(spark, "export_lines", lines)
+
+
+def test_the_field_census_takes_any_depth_and_number_and_reports_what_it_skips(spark, caplog):
+    depth = 12_000
+    deep = '{"a":' + "[" * depth + '"]"' + "]" * depth + "}"
+    long_numbers = f'{{"b": {"9" * 5000}, "c": 1e{"9" * 5000}}}'
+    broken = [deep[:-1], deep + "]", deep.replace('"]"', "NaN"), deep.replace('"]"', "1[]"), None]
+    census = field_census(delivered(spark, [deep, long_numbers, *broken]))
+    assert_rows(
+        census.select(F.length("field_path"), "json_type", "line_count"),
+        [(1, "integer", 1), (1, "decimal", 1), (1 + 2 * depth, "string", 1)]
+        + [(1 + 2 * level, "array", 1) for level in range(depth)],
+    )
+    assert "Skipped 5 lines" in caplog.text
+
+
+def test_the_tail_of_a_torn_record_is_quarantined(spark, tmp_path):
+    landed = land_lines(delivered(spark, TORN_JSON), str(tmp_path / "lines"))
+    assert_rows(landed.where("status = 'malformed'").select("corrupt_text"), zip(TORN_JSON))
+    documents = uploads(spark, *((at, "torn", 1, text) for at, text in enumerate(TORN_JSON)))
+    assert land_documents(documents, str(tmp_path / "documents")).isEmpty()
+    rejected = spark.read.parquet(str(tmp_path / "documents/status=rejected"))
+    assert_rows(rejected.select("corrupt_text"), zip(TORN_JSON))
