@@ -28,12 +28,9 @@ def word_weights(texts: DataFrame, tags: DataFrame) -> DataFrame:
     tagged_texts = texts.join(tags.select("post_id").distinct(), "post_id")
     word_posts = tagged_texts.select(words).groupBy("word").agg(F.count("*").alias("posts"))
     share = F.col("count") / (F.col("posts") + _SMOOTHING)
+    together = lookup_join(tags, texts, ["post_id"]).select("tag", words).groupBy("word", "tag")
     return (
-        lookup_join(tags, texts, ["post_id"])
-        .select("tag", words)
-        .groupBy("word", "tag")
-        .count()
-        .join(word_posts, "word")
+        lookup_join(materialize(together.count()), materialize(word_posts), ["word"])
         .where(share >= _MIN_SHARE)
         .select("word", "tag", F.ceil(share * share * 1_000_000).alias("weight"))
     )

@@ -15,7 +15,7 @@ from activitymart.graph.duckdb_sql import INTERACTIONS
 from activitymart.models import automation, forecasts, recommend, segments, tagging, topics
 from activitymart.schema import COUNT_COLUMNS, REACTION_COLUMNS
 from activitymart.sources.tables import read_tables
-from tests.support import assert_matches_sql, assert_rows, frame, query, rows_of
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, query, rows_of
 
 CUTOFF = datetime(2024, 5, 1)
 POSTS = f"""
@@ -184,6 +184,24 @@ def test_planted_topics_are_recovered(spark):
     assert all(set(words[dict(found)[theme]]) <= set(vocabulary[theme]) for theme in themes)
 
 
+def test_a_small_theme_gets_its_topic_beside_a_very_large_vocabulary(spark):
+    words = "transform(sequence(1, 100), n -> concat('w', id div 4, 'x', n))"
+    others = spark.range(5400).selectExpr("string(id)", f"array_join({words}, ' ')")
+    theme = spark.range(3).selectExpr("concat('theme', id)", "'green tea leaves'")
+    posts = others.union(theme).toDF("post_id", "post_text")
+    assigned, _ = topics.assign_topics(posts, topics=3, starts=1)
+    topic_of = dict(rows_of(assigned))
+    assert 5400 // 4 * 100 > 2**17 and len(topic_of) == 5403 and None not in topic_of.values()
+    assert topic_of["theme0"] == topic_of["theme1"] == topic_of["theme2"]
+
+
+def test_a_word_in_every_post_is_not_shuffled_to_one_task(spark, as_if_large):
+    posts = spark.range(400).selectExpr("string(id) as post_id", "concat('t', id div 2) as tag")
+    weights = tagging.word_weights(posts.selectExpr("post_id", "'the ' || tag as post_text"), posts)
+    assert "BroadcastHashJoin" in physical_plan(weights)
+    assert_rows(weights, [(f"t{number}", f"t{number}", 81_633) for number in range(200)])
+
+
 def test_every_commenter_gets_a_finite_automation_score(spark, folder):
     scores = dict(rows_of(automation.flag_automated_commenters(spark, folder)["user_id", "score"]))
     commenters = "SELECT DISTINCT user_id FROM wh_comment WHERE user_id IS NOT NULL"
