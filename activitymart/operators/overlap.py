@@ -1,91 +1,184 @@
 """For each item, the items that share the most groups with it, found exactly.
 
-Pairing the members of every group is quadratic in the largest group, and one group may hold a third
-of all rows. So the largest groups, the hubs, are never paired. Each item carries its hubs as a bit
-mask instead, which accounts for them in two ways:
+Pairing the members of every group is quadratic in the largest groups, and one group may hold a
+third of all rows. So only small groups are paired. Each item carries its large groups, its hubs, as
+a list instead, which accounts for them in two ways:
 
-- A pair found through an ordinary group adds the hubs that its two masks have in common.
-- Among partners met through hubs alone, those with equal masks differ only in the tie-break, so
-  just the first few of each mask can be in anyone's top places.
+- A pair found through a small group adds the hubs that its two lists have in common. The last of
+  an item's best such partners sets a bar for all others.
+- Partners met through hubs alone are sought only where they can reach that bar: by items with
+  enough hubs, in their rarest hubs, and once for all items with the same list. Each hub's search is
+  cut into tiles, and a tile returns only the best few partners of each item, never all its pairs.
 
-No group and no partner is left out. The work is the sum of the ordinary groups' squared sizes.
+No group and no partner is left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.operators.joins import lookup_join
+from activitymart.operators.joins import lookup_join, shuffle_partitions, union_all
 from activitymart.operators.ranking import top_per_key
-from activitymart.sources.scratch import materialize
+from activitymart.session import share_package
+from activitymart.sources.scratch import materialize, materialize_measured
 
-_MAX_HUBS = 62
-_ITEM = ("item", "size", "hubs")
-_PARTNER = ("partner", "partner_size", "partner_hubs")
 _PAIR = ("item", "size", "partner", "partner_size")
 
 
-def _as_partner(items: DataFrame) -> DataFrame:
-    return items.withColumnsRenamed(dict(zip(_ITEM, _PARTNER)))
+@dataclass(frozen=True)
+class _Ranking:
+    count: int
+    min_shared: int
+    by_similarity: bool
 
+    @property
+    def score(self) -> str:
+        return "similarity" if self.by_similarity else "shared"
 
-def _shared_hubs() -> Column:
-    return F.expr("bit_count(hubs & partner_hubs)").cast("long")
+    def best(self, pairs: DataFrame, key: str = "item", spare: int = 0) -> DataFrame:
+        scored = pairs.where(F.col("shared") >= self.min_shared).withColumn(
+            "similarity", F.expr("shared / (size + partner_size - shared)")
+        )
+        return top_per_key(scored, [key], [F.desc(self.score), "partner"], self.count + spare)
 
 
-def _pick_hubs(group_sizes: DataFrame, hub_size: int) -> tuple[list, int]:
-    """The hubs, and the size of the largest other group.
+def _as_partner(items: DataFrame) -> DataFrame:
+    names = {"item": "partner", "size": "partner_size", "hubs": "partner_hubs"}
+    return items.withColumnsRenamed(names)
 
-    The n-th hub can bring the number of masks to 2^n, so it pays only if it has more members.
-    """
-    hubs = []
-    for group, members in group_sizes.orderBy(F.desc("members")).take(_MAX_HUBS + 1):
-        if members <= max(hub_size, 2 ** (len(hubs) + 1)):
-            return hubs, members
-        hubs.append(group)
-    return hubs, 0
 
+def _meetings(first: DataFrame, second: DataFrame) -> DataFrame:
+    return first.join(_as_partner(second), "group").where("item < partner").select(*_PAIR)
 
-def _pairs_through_groups(members: DataFrame, blocks: Column) -> DataFrame:
-    """Pairs with an ordinary group in common, in both directions, with their full overlap.
 
-    A wide group is cut into ``blocks`` by ``blocks`` tiles, which go to different tasks.
-    """
-    tiled = members.withColumn("block", F.pmod(F.xxhash64("item"), blocks)).select(
-        *_ITEM, "group", "block", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block")
-    )
-    partners = _as_partner(tiled).toDF(*_PARTNER, "group", "other_block", "block")
-    pairs = (
-        tiled.join(partners, ["group", "block", "other_block"])
-        .where("item < partner")
-        .groupBy(*_ITEM, *_PARTNER)
-        .agg((F.count("*") + _shared_hubs()).alias("shared"))
-    )
+def _count_both_ways(meetings: DataFrame) -> DataFrame:
+    pairs = meetings.groupBy(*_PAIR).agg(F.count("*").alias("shared"))
     mirrored = (F.col(source).alias(name) for source, name in zip(_PAIR[2:] + _PAIR[:2], _PAIR))
     return pairs.select(F.inline(F.array(F.struct(*_PAIR), F.struct(*mirrored))), "shared")
 
 
-def _pairs_through_hubs(items: DataFrame, hubs: int, tie_break: list[str], count: int) -> DataFrame:
+def _hub_matrix(side: pa.Table, hubs: np.ndarray) -> np.ndarray:
+    lists = side["hubs"].combine_chunks()
+    held, rows = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    wanted = np.isin(held, hubs)
+    matrix = np.zeros((len(side), len(hubs)), np.float32)
+    matrix[rows[wanted], np.searchsorted(hubs, held[wanted])] = 1
+    return matrix
+
+
+def _best_in_tile(ranking: _Ranking, seekers: pa.Table, offers: pa.Table) -> pa.Table:
+    """Each seeker's best offers by their common hubs, and one more, which may be its own."""
+    offers = offers.sort_by("partner")
+    hubs = np.intersect1d(*(side["hubs"].combine_chunks().flatten() for side in (seekers, offers)))
+    shared = np.zeros((len(seekers), len(offers)))
+    for some in np.array_split(hubs, len(hubs) // 2048 + 1):
+        shared += _hub_matrix(seekers, some) @ _hub_matrix(offers, some).T
+    sizes = seekers["size"].to_numpy()[:, None] + offers["partner_size"].to_numpy()
+    scores = shared / (sizes - shared) if ranking.by_similarity else shared.copy()
+    scores[shared < ranking.min_shared] = 0
+
+    found, rows = [], np.arange(len(seekers))
+    for _ in range(ranking.count + 1):
+        best = scores.argmax(axis=1)
+        found.append(np.stack([rows, best])[:, scores[rows, best] > 0])
+        scores[rows, best] = 0
+    rows, best = np.concatenate(found, axis=1)
+    columns = {name: seekers[name].take(rows) for name in ("seeker", "size")}
+    columns |= {name: offers[name].take(best) for name in ("partner", "partner_size")}
+    return pa.table(columns | {"shared": shared[rows, best].astype(np.int64)})
+
+
+def _search_hubs(seekers: DataFrame, offers: DataFrame, ranking: _Ranking, tile: int) -> DataFrame:
+    """Let the seekers of each ``hub`` meet its offers, in tiles of about ``tile`` by ``tile``."""
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("hub").agg(F.ceil(F.count("*") / tile).alias(name))
+
+    def tiled(rows: DataFrame, identity: str, own: str, other: str):
+        placed = rows.join(grid, "hub").select(
+            *rows.drop("hub").columns,
+            F.col("hub").alias("tile_hub"),
+            F.pmod(F.xxhash64(identity), own).alias(own),
+            F.expr(f"explode(sequence(0L, {other} - 1))").alias(other),
+        )
+        key = ("tile_hub", "down", "across")
+        return placed.repartition(shuffle_partitions(rows), *key).groupBy(*key)
+
+    share_package()
+    grid = materialize(blocks(seekers, "down").join(blocks(offers, "across"), "hub"))
+    partner_type = offers.schema["partner"].dataType.simpleString()
+    return (
+        tiled(seekers, "seeker", "down", "across")
+        .cogroup(tiled(offers, "partner", "across", "down"))
+        .applyInArrow(
+            lambda seeking, offered: _best_in_tile(ranking, seeking, offered),
+            f"seeker binary, size long, partner {partner_type}, partner_size long, shared long",
+        )
+    )
+
+
+def _pairs_through_hubs(
+    listed: DataFrame, known: DataFrame, ranking: _Ranking, tile: int
+) -> DataFrame:
     """Each item with the partners that could place on shared hubs alone, and that overlap."""
-    enough = count + 1  # one of them may be the item itself
-
-    def by_hub(rows: DataFrame, mask: str) -> DataFrame:
-        bits = F.explode(F.sequence(F.lit(0), F.lit(hubs - 1)))
-        return rows.withColumn("hub", bits).where(F.bit_get(mask, "hub") == 1)
-
-    leaders = top_per_key(_as_partner(items), ["partner_hubs"], tie_break, enough)
-    offers = (
-        by_hub(items.select("hubs").distinct(), "hubs")
-        .join(by_hub(leaders, "partner_hubs"), "hub")
-        .where("shiftright(hubs & partner_hubs, hub) = 1")  # meet only at the highest common hub
-        .withColumn("shared", _shared_hubs())
+    bars = known.where(F.col("place") == ranking.count).select("item", ranking.score)
+    # A similarity of s takes an overlap of s times the item's own size at least.
+    bar = F.expr("ceil(similarity * size - 1e-6)" if ranking.by_similarity else "shared")
+    hopeful = materialize(
+        listed.join(bars, "item", "left")
+        .withColumn("needed", F.greatest(bar, F.lit(ranking.min_shared)))
+        .where("size(hubs) >= needed")
+        .withColumn("seeker", F.unhex(F.md5(F.to_json(F.struct("size", "hubs")))))
+    )
+    # Whoever shares that many hubs with an item is in one of its rarest ones.
+    rarest = F.expr("explode(slice(hubs, 1, int(size(hubs) - needed + 1)))").alias("hub")
+    seekers = hopeful.groupBy("seeker", "size", "hubs").agg(F.min("needed").alias("needed"))
+    seekers = seekers.select("seeker", "size", "hubs", rarest)
+
+    # Of the items with one list, only the first few can be in anyone's top places.
+    tie_break = ["size", "item"] if ranking.by_similarity else ["item"]
+    eligible = listed.where(F.size("hubs") >= ranking.min_shared)
+    offers = top_per_key(eligible, ["hubs"], tie_break, ranking.count + 1).selectExpr(
+        "item as partner", "size as partner_size", "hubs", "explode(hubs) as hub"
     )
-    shortlists = (
-        top_per_key(offers, ["hubs", "shared"], tie_break, enough)
-        .groupBy("hubs")
-        .agg(F.collect_list(F.struct("partner", "partner_size", "shared")).alias("shortlist"))
+    found = _search_hubs(seekers, offers, ranking, tile).distinct()
+    shortlists = materialize(ranking.best(found, "seeker", spare=1))
+    offered = hopeful.select("item", "seeker").join(shortlists, "seeker")
+    return offered.where("item <> partner").select(*_PAIR, "shared")
+
+
+def _with_hubs(members: DataFrame, hubs: DataFrame, ranking: _Ranking, hub_size: int) -> DataFrame:
+    marked = materialize(members.join(hubs, "group", "left"))
+    ordinary, on_hubs = marked.where("hub is null"), marked.where("hub is not null")
+    hub_counts = on_hubs.groupBy("item").agg((F.count("*") > hub_size).alias("too_many"))
+    on_hubs = materialize(on_hubs.join(materialize(hub_counts), "item"))
+    listed = materialize(
+        on_hubs.where("not too_many")
+        .groupBy("item", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("members", "hub")))["hub"].alias("hubs"))
     )
-    offered = lookup_join(items, shortlists, ["hubs"])
-    return offered.select("item", "size", F.inline("shortlist")).where("item <> partner")
+
+    # An item in too many hubs for a list is paired with their members directly.
+    unlisted, others = (on_hubs.where(test) for test in ("too_many", "not too_many"))
+    sides = (ordinary, ordinary), (unlisted, on_hubs), (others, unlisted)
+    meetings = union_all(_meetings(*pair) for pair in sides)
+    lists = listed.select("item", "hubs")
+    common_hubs = F.zeroifnull(F.array_size(F.array_intersect("hubs", "partner_hubs")))
+    known = materialize(
+        ranking.best(
+            _count_both_ways(meetings)
+            .join(lists, "item", "left")
+            .join(_as_partner(lists), "partner", "left")
+            .select(*_PAIR, (F.col("shared") + common_hubs).alias("shared"))
+        )
+    )
+    # A pair that also shares a small group is undercounted here, and so cannot displace anyone.
+    through_hubs = _pairs_through_hubs(listed, known, ranking, tile=4 * hub_size)
+    both = known.select(through_hubs.columns).union(through_hubs)
+    return ranking.best(both.groupBy(*_PAIR).agg(F.max("shared").alias("shared")))
 
 
 def closest_partners(
@@ -100,35 +193,18 @@ def closest_partners(
     ``members`` has one row per ``item`` and ``group``, neither null. Partners are ranked by
     ``shared`` groups or, with ``by_similarity``, by the Jaccard ``similarity`` of the two items'
     groups; ties go to the smaller partner. ``size`` and ``partner_size`` count each one's groups.
-    Groups of up to ``hub_size`` members are always paired directly; it affects speed only.
+    Groups of more than ``hub_size`` members are hubs; it affects speed only.
     """
-    members = materialize(members)
-    group_sizes = members.groupBy("group").agg(F.count("*").alias("members"))
-    hubs, widest = _pick_hubs(group_sizes, hub_size)
-
-    bits = [F.lit(part) for place, hub in enumerate(hubs) for part in (hub, 1 << place)]
-    hub_bit = F.try_element_at(F.create_map(*bits), "group") if hubs else F.lit(None)
-    items = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), F.zeroifnull(F.bit_or(hub_bit.cast("long"))).alias("hubs"))
-        .where(F.col("size") >= min_shared)
-    )
-
-    ordinary, blocks = lookup_join(members.where(hub_bit.isNull()), items, ["item"]), F.lit(1)
-    if widest > hub_size:
-        ordinary = lookup_join(ordinary, group_sizes, ["group"], skewed_like=members)
-        blocks = F.ceil(F.col("members") / hub_size)
-    pairs = _pairs_through_groups(ordinary, blocks)
-
-    if len(hubs) >= min_shared:
-        on_hubs = items.where(F.bit_count("hubs") >= min_shared)
-        tie_break = ["partner_size", "partner"] if by_similarity else ["partner"]
-        pairs = pairs.unionByName(_pairs_through_hubs(on_hubs, len(hubs), tie_break, count))
-        pairs = pairs.where(F.col("shared") >= min_shared)
-        pairs = pairs.groupBy(*_PAIR).agg(F.max("shared").alias("shared"))
-
-    scored = pairs.where(F.col("shared") >= min_shared).withColumn(
-        "similarity", F.expr("shared / (size + partner_size - shared)")
+    ranking, members = _Ranking(count, min_shared, by_similarity), materialize(members)
+    # Hub numbers are arbitrary, but stay fixed once they are stored.
+    hubs, measured = materialize_measured(
+        members.groupBy("group")
+        .agg(F.count("*").alias("members"))
+        .where(F.col("members") > hub_size)
+        .withColumn("hub", F.monotonically_increasing_id())
     )
-    score = F.desc("similarity" if by_similarity else "shared")
-    return top_per_key(scored, ["item"], [score, "partner"], count)
+    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
+    members = lookup_join(members, sizes.where(F.col("size") >= min_shared), ["item"])
+    if measured["rows"]:
+        return _with_hubs(members, hubs, ranking, hub_size)
+    return ranking.best(_count_both_ways(_meetings(members, members)))
