@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from time import sleep
 
 from pyspark.sql import DataFrame
 
 from activitymart.operators.bloom import screen
 from activitymart.operators.joins import lookup_join
+from activitymart.sources.key_index import KeyIndex
+from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.scratch import materialized
 from activitymart.sources.targets import StoredTable
 
@@ -85,17 +88,20 @@ def load_new_rows(
     key: Sequence[str],
     batch: str | None = None,
     retry: Retry = Retry(),
+    index: KeyIndex | None = None,
 ) -> int:
     """Append the rows with unknown keys and return their number. Stored rows never change.
 
     A missing table is created, even from no rows. A null key is never known, so loading the same
-    rows twice appends those twice; a named ``batch``, though, is only ever loaded once.
+    rows twice appends those twice; a named ``batch``, though, is only ever loaded once. Without an
+    ``index`` of the table's keys, its whole key column is scanned.
     """
 
     def write(batch: str) -> int:
         if not table.exists():
             return table.append(rows, batch)
-        with _unknown_rows(rows, table.read_keys(list(key))) as fresh:
+        stored_keys = index.stored_keys(rows) if index else table.read_keys(list(key))
+        with _unknown_rows(rows, stored_keys) as fresh:
             return table.append(fresh, batch)
 
     return _write_once(table, write, batch, retry)
@@ -115,12 +121,21 @@ def merge_rows(
     batch: str | None = None,
     retry: Retry = Retry(),
 ) -> int:
-    """Let the rows replace all stored rows of their keys, and return the table's new size."""
+    """Let the rows replace all stored rows of their keys, and return the number of rows written.
+
+    In a folder, only the files that hold such a key are written anew. Other tables are replaced.
+    """
+    keys = rows.select(*key)
 
     def write(batch: str) -> int:
         if not table.exists():
             return table.overwrite(rows, batch)
-        with _unknown_rows(table.read(), rows.select(*key)) as untouched:
-            return table.overwrite(untouched.unionByName(rows), batch)
+        touched = table.files_holding(keys) if isinstance(table, ParquetTable) else None
+        if touched is None:
+            stored, store = table.read(), table.overwrite
+        else:
+            stored, store = table.read_files(touched), partial(table.replace_files, touched)
+        with _unknown_rows(stored, keys) as untouched:
+            return store(untouched.unionByName(rows), batch)
 
     return _write_once(table, write, batch, retry)

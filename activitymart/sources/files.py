@@ -5,7 +5,6 @@ store.
 """
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,10 +26,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+def names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names in a folder that match a glob pattern; none if the folder is missing."""
     file_system, location = _resolve(spark, f"{folder}/{pattern}")
-    return (status.getPath().getName() for status in file_system.globStatus(location) or ())
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined inside the JVM, because a call for each of thousands of names takes seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [path.rpartition("/")[2] for path in joined.split("\0")]
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -9,6 +9,8 @@ only once a marker file beside it says that it is complete::
         _load-00000001-overwrite-july-<id>.1200-rows
         load-00000002-append-august-<id>/part-*.parquet     (no marker: never read)
 
+A merge is a load that takes the place of some earlier files, which its ``_replaces`` folder lists.
+
 A table has one writer at a time. Readers are never blocked, and a DataFrame keeps showing the
 table as it was when it was read.
 """
@@ -19,15 +21,20 @@ from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from activitymart.operators.bloom import screen
 from activitymart.sources import files
 from activitymart.sources.scratch import write_measured
 
 _MARKER = re.compile(
-    r"_(?P<folder>load-(?P<number>\d+)-(?P<mode>append|overwrite)-(?P<batch>.*)-[0-9a-f]+)"
+    r"_(?P<folder>load-(?P<number>\d+)-(?P<mode>append|merge|overwrite)-(?P<batch>.*)-[0-9a-f]+)"
     r"\.(?P<rows>\d+)-rows"
 )
+_FILE_IN_PARTITION = "regexp_extract(_metadata.file_path, '(/[^/=]*+=[^/]*+)+/[^/]*+$', 0)"
+# The most files that merges may replace before the whole table is written anew.
+MAX_REPLACED_FILES = 10_000
 
 
 @dataclass(frozen=True, order=True)
@@ -35,7 +42,7 @@ class Load:
     """One complete write. ``batch`` is the name that its writer gave it."""
 
     number: int
-    overwrites: bool
+    mode: str
     batch: str
     folder: str
     rows: int
@@ -45,15 +52,19 @@ class Load:
         part = _MARKER.fullmatch(name)
         return cls(
             number=int(part["number"]),
-            overwrites=part["mode"] == "overwrite",
+            mode=part["mode"],
             batch=unquote(part["batch"]),
             folder=part["folder"],
             rows=int(part["rows"]),
         )
 
+    @property
+    def overwrites(self) -> bool:
+        return self.mode == "overwrite"
+
 
 class ParquetTable:
-    """A table at ``path``. Plain Parquet files that are there already are its first content."""
+    """A table at ``path``. Plain Parquet found there, partitioned or not, is its first content."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
@@ -63,9 +74,11 @@ class ParquetTable:
     def __str__(self) -> str:
         return self.path
 
-    def loads(self) -> list[Load]:
-        """Every complete load, oldest first."""
-        return sorted(map(Load.from_marker, files.names(self.spark, self.path, "_load-*-rows")))
+    def loads(self, batch: str | None = None) -> list[Load]:
+        """Every complete load, or those of one batch name, oldest first."""
+        pattern = "_load-*-rows" if batch is None else f"_load-*-{quote(batch, safe='')}-*-rows"
+        found = map(Load.from_marker, files.names(self.spark, self.path, pattern))
+        return sorted(load for load in found if batch in (None, load.batch))
 
     def current_loads(self) -> list[Load]:
         """The loads that make up the table: the last overwrite and all since."""
@@ -88,11 +101,50 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows. Reading a table that does not exist is an error."""
+        return self._located().drop("_file")
+
+    def _scan(self, *paths: str, file: str = "_metadata.file_name", **options: str) -> DataFrame:
+        """The declared columns, and a name for each row's ``_file`` that survives a move."""
+        rows = self.spark.read.schema(self.schema).options(**options).parquet(*paths)
+        return rows.select(*self.schema.fieldNames(), F.expr(file).alias("_file"))
+
+    def _scan_loads(self, loads: list[Load]) -> DataFrame:
+        return self._scan(*(f"{self.path}/{load.folder}" for load in loads if load.rows))
+
+    def _scan_plain_files(self) -> DataFrame:
+        # Partition folders are named apart, or Spark would take the loads for broken partitions.
+        if files.names(self.spark, self.path, "*=*"):
+            return self._scan(f"{self.path}/*=*", file=_FILE_IN_PARTITION, basePath=self.path)
+        return self._scan(self.path)
+
+    def _replaced_files(self, loads: list[Load]) -> list[str]:
+        merges = [load for load in loads if load.mode == "merge"]
+        lists = [f"{self.path}/{load.folder}/_replaces/part-*" for load in merges]
+        return [file for (file,) in self.spark.read.text(lists).collect()] if lists else []
+
+    def _located(self) -> DataFrame:
         loads = self.current_loads()
         if loads and loads[0].overwrites:
-            return self.read_loads(loads)
-        plain_files = self.spark.read.schema(self.schema).parquet(self.path)
-        return plain_files.unionByName(self.read_loads(loads)) if loads else plain_files
+            rows = self._scan_loads(loads)
+        elif loads:
+            rows = self._scan_plain_files().unionByName(self._scan_loads(loads))
+        else:
+            rows = self._scan_plain_files()
+        replaced = self._replaced_files(loads)
+        return rows.where(~F.col("_file").isin(replaced)) if replaced else rows
+
+    def files_holding(self, keys: DataFrame) -> list[str] | None:
+        """The files with any of these keys, or None if a merge may not replace that many more."""
+        room = MAX_REPLACED_FILES - len(self._replaced_files(self.current_loads()))
+        located = self._located().select(*keys.columns, "_file")
+        screened = screen(located, keys)
+        matching = (located if screened is None else screened).join(keys, keys.columns, "left_semi")
+        found = [file for (file,) in matching.select("_file").distinct().take(room + 1)]
+        return found if len(found) <= room else None
+
+    def read_files(self, chosen: list[str]) -> DataFrame:
+        """The rows of some ``files_holding``. No other file is opened."""
+        return self._located().where(F.col("_file").isin(chosen)).drop("_file")
 
     def read_keys(self, key: list[str]) -> DataFrame:
         """The key columns of all rows."""
@@ -100,31 +152,39 @@ class ParquetTable:
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were stored under this batch name."""
-        return self.read_loads([load for load in self.loads() if load.batch == batch])
+        return self.read_loads(self.loads(batch))
 
     def read_loads(self, loads: list[Load]) -> DataFrame:
-        """The rows of the given loads."""
-        folders = [f"{self.path}/{load.folder}" for load in loads if load.rows]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        """The rows of the given loads, as they were written."""
+        return self._scan_loads(loads).drop("_file")
 
     def batch_size(self, batch: str) -> int | None:
         """How many rows the batch stored, or None if it has not been completed."""
-        return next((load.rows for load in self.loads() if load.batch == batch), None)
+        return next((load.rows for load in self.loads(batch)), None)
 
     def append(self, rows: DataFrame, batch: str) -> int:
         """Add the rows, creating the table if need be, and return their number."""
-        return self._write(rows, "append" if self.exists() else "overwrite", batch)
+        return self._write(rows, "append", batch)
 
     def overwrite(self, rows: DataFrame, batch: str) -> int:
         """Replace all rows and return the new number. ``rows`` may derive from the table itself."""
         return self._write(rows, "overwrite", batch)
 
-    def _write(self, rows: DataFrame, mode: str, batch: str) -> int:
+    def replace_files(self, replaced: Sequence[str], rows: DataFrame, batch: str) -> int:
+        """Let the rows take the place of some ``files_holding``, and return their number."""
+        return self._write(rows, "merge" if replaced else "append", batch, replaced)
+
+    def _write(self, rows: DataFrame, mode: str, batch: str, replaced: Sequence[str] = ()) -> int:
         number = max((load.number for load in self.loads()), default=0) + 1
+        if number == 1 and not self.exists():
+            mode = "overwrite"
         prefix = f"load-{number:08d}-{mode}-{quote(batch, safe='')}"
         folder = files.OwnFolder(self.spark, self.path, prefix)
         try:
             count = write_measured(rows.select(self.schema.fieldNames()), folder.path)["rows"]
+            if replaced:
+                listed = self.spark.range(1, numPartitions=1).select(F.lit("\n".join(replaced)))
+                listed.write.text(f"{folder.path}/_replaces")
         except Exception:
             folder.remove()
             raise

@@ -3,6 +3,7 @@
 The database is the Derby library that ships with Spark, running inside the test's own process.
 """
 
+import shutil
 import uuid
 from datetime import date, datetime
 
@@ -14,13 +15,15 @@ from activitymart.operators import incremental
 from activitymart.operators.incremental import Retry, append_rows, load_new_rows, merge_rows
 from activitymart.plans.dimensions import post_dim
 from activitymart.plans.load import LoadSpec, backfill_by_month, load, load_strictly, star_specs
-from activitymart.schema import CALENDAR, INT, POST, TEXT, struct
+from activitymart.plans.upkeep import compact_comments
+from activitymart.schema import CALENDAR, COMMENT, INT, POST, TEXT, struct
+from activitymart.sources import parquet_table
 from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.jdbc_table import JdbcWarehouse
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
 from tests.records import post, record, records
-from tests.support import assert_rows, frame, physical_plan, write_rows
+from tests.support import assert_rows, frame, physical_plan, rows_of, write_rows
 
 ITEMS = struct(id=TEXT, n=INT)
 ONCE = Retry(attempts=1)
@@ -277,3 +280,40 @@ def test_a_keyed_table_keeps_the_newest_row_through_compaction(spark, tmp_path):
         assert_rows(table.read(), [row for row in current.items() if row[1]])
     assert_rows(table.read_batch("2"), [("d", 1)])
     assert_rows(table.read(matching=items(spark, ("a", 0), ("a", 0)).select("id")), [("a", 2)])
+
+
+def test_a_partitioned_table_takes_loads_and_merges(spark, tmp_path):
+    def comments(*ids: str, text: str = "first"):
+        times = {"a": datetime(2024, 3, 1), "b": datetime(2024, 4, 1)}
+        rows = [dict(comment_id=i, comment_text=text, comment_timestamp=times.get(i)) for i in ids]
+        return frame(spark, "wh_comment", rows)
+
+    compact_comments(comments("a", "a", "b", "c").coalesce(1), str(tmp_path))
+    table, key = ParquetTable(spark, str(tmp_path), COMMENT.schema), [COMMENT.key]
+    assert load_new_rows(comments("a", "d"), table, key) == 1
+    assert load_new_rows(comments("c", "d", "e"), table, key) == 1
+    assert merge_rows(comments("b", text="edited"), table, key) == 1
+    assert table.read().columns == COMMENT.columns
+    assert_rows(table.read(), rows_of(comments(*"acde").union(comments("b", text="edited"))))
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, as_if_large):
+    stored = spark.range(400, numPartitions=8).selectExpr("string(id) as id", "0 as n")
+    table = ParquetTable(spark, str(tmp_path / "odd näme"), ITEMS)
+    append_rows(stored, table)
+    assert merge_rows(items(spark, ("7", 1)), table, ["id"]) == 50
+    assert merge_rows(items(spark, ("7", 2), ("399", 2), ("new", 2)), table, ["id"]) == 52
+    assert merge_rows(items(spark, ("newer", 3)), table, ["id"]) == 1
+    expected = dict(rows_of(stored)) | {"7": 2, "399": 2, "new": 2, "newer": 3}
+    assert_rows(table.read(), expected.items())
+
+    copy = shutil.copytree(tmp_path / "odd näme", tmp_path / "backup" / "other name")
+    assert_rows(ParquetTable(spark, str(copy), ITEMS).read(), expected.items())
+
+
+def test_a_merge_that_touches_too_many_files_rewrites_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet_table, "MAX_REPLACED_FILES", 1)
+    table = ParquetTable(spark, str(tmp_path), ITEMS)
+    append_rows(spark.range(3, numPartitions=3).selectExpr("string(id) as id", "0 as n"), table)
+    assert [merge_rows(items(spark, (key, 1)), table, ["id"]) for key in "01"] == [1, 3]
+    assert_rows(table.read(), [("0", 1), ("1", 1), ("2", 0)])
