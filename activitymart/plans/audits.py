@@ -10,9 +10,9 @@ from activitymart.operators.joins import lookup_join, union_all
 from activitymart.operators.quality import count_copies
 from activitymart.plans.fact import MISSING_KEY, UNENGAGED
 from activitymart.plans.flatten import unnest_posts
-from activitymart.plans.transform import build_table
+from activitymart.plans.transform import build_from_folder
 from activitymart.schema import COMMENT, ENGAGEMENT, POST, REACTION_KINDS, STAR, USER
-from activitymart.sources.tables import read_table, read_tables
+from activitymart.sources.tables import read_table, read_tables, read_without_comment_text
 
 
 def reaction_kinds(records: DataFrame) -> DataFrame:
@@ -142,21 +142,20 @@ def reaction_kind_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_exclusion_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The exported posts that the engagement fact leaves out, with the reason."""
-    return excluded_posts(read_table(spark, folder, "user_records"))
+    return excluded_posts(read_without_comment_text(spark, folder))
 
 
 def conversion_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     """The raw ages and times in the feed that type conversion turns into null."""
-    return conversion_failures(read_table(spark, folder, "user_records"))
+    return conversion_failures(read_without_comment_text(spark, folder))
 
 
 def load_skipped_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The stored keys whose changes in ``user_records`` an insert-only load would silently skip."""
-    records = read_table(spark, folder, "user_records")
     findings = []
     for table in STAR:
         stored = read_table(spark, folder, table.warehouse_name)
-        skipped = skipped_changes(build_table(records, table), stored, table.key)
+        skipped = skipped_changes(build_from_folder(spark, folder, table), stored, table.key)
         findings.append(skipped.select(F.lit(table.name).alias("table_name"), "*"))
     return union_all(findings)
 

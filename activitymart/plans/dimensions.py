@@ -42,23 +42,28 @@ def post_dim(records: DataFrame, *origin: str) -> DataFrame:
     return unnest_posts(records, *origin, *POST.columns).dropna("all", subset=POST.columns)
 
 
-def comment_rows(entries: DataFrame) -> DataFrame:
-    """Turn each ``entry`` under a ``post_id`` into the comment dimension's columns."""
-    typed = entries.select(
-        "*",
-        F.col("entry.comment").alias("comment_text"),
-        "entry.user_id",
-        to_instant("entry.timestamp").alias("comment_timestamp"),
-    )
+def _identified(entries: DataFrame) -> DataFrame:
+    instant = to_instant("entry.timestamp").alias("comment_timestamp")
+    typed = entries.select("*", "entry.user_id", instant)
     key = comment_id(typed.user_id, typed.post_id, typed.comment_timestamp)
     return typed.withColumn("comment_id", key).drop("entry")
 
 
+def comment_rows(entries: DataFrame) -> DataFrame:
+    """Turn each ``entry`` under a ``post_id`` into the comment dimension's columns."""
+    return _identified(entries.withColumn("comment_text", F.col("entry.comment")))
+
+
 def comment_dim(records: DataFrame) -> DataFrame:
     """Every exported comment with its surrogate key, repeats included. Needs no shuffle."""
     return comment_rows(unnest_comments(records))
 
 
+def comment_identities(records: DataFrame) -> DataFrame:
+    """``comment_dim`` without the text, which the records need not have been read with."""
+    return _identified(unnest_comments(records))
+
+
 def used_instants(facts: DataFrame, comments: DataFrame) -> DataFrame:
     """The distinct post, signup and comment times as ``datetime``, null included."""
     of_facts = facts.selectExpr("explode(array(post_timestamp, user_created_date)) as datetime")

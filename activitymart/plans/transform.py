@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from activitymart.operators.concurrency import map_together, run_together
 from activitymart.operators.joins import union_all
 from activitymart.operators.quality import count_copies, enforce, quality_report, validate
-from activitymart.plans.dimensions import calendar_dim, comment_dim, post_dim, user_dim
+from activitymart.plans.dimensions import (
+    calendar_dim,
+    comment_dim,
+    comment_identities,
+    post_dim,
+    user_dim,
+)
 from activitymart.plans.fact import engagement_fact, fact_posts, reaction_fact
 from activitymart.schema import CALENDAR, COMMENT, ENGAGEMENT, POST, STAR, USER, StarTable
 from activitymart.sources.scratch import materialize, scratch_folder
-from activitymart.sources.tables import read_table, write_table
+from activitymart.sources.tables import read_table, read_without_comment_text, write_table
 
 
 def build_table(records: DataFrame, table: StarTable, keep_unengaged: bool = False) -> DataFrame:
@@ -22,10 +28,17 @@ def build_table(records: DataFrame, table: StarTable, keep_unengaged: bool = Fal
         return engagement_fact(records, keep_unengaged)
     if table is CALENDAR:
         posts = fact_posts(records, keep_unengaged=keep_unengaged)
-        return calendar_dim(posts, comment_dim(records))
+        return calendar_dim(posts, comment_identities(records))
     return {USER: user_dim, POST: post_dim, COMMENT: comment_dim}[table](records)
 
 
+def build_from_folder(spark: SparkSession, folder: str, table: StarTable) -> DataFrame:
+    """``build_table`` on a data folder's ``user_records``, reading only what the table needs."""
+    if table is CALENDAR:
+        return build_table(read_without_comment_text(spark, folder), table)
+    return build_table(read_table(spark, folder, "user_records"), table)
+
+
 def publish(
     rows: DataFrame,
     table: StarTable,
@@ -122,8 +135,7 @@ def describe_tables(tables: Mapping[StarTable, DataFrame]) -> DataFrame:
 
 
 def _build_alone(spark: SparkSession, folder: str, table: StarTable) -> DataFrame:
-    rows = build_table(read_table(spark, folder, "user_records"), table)
-    return publish(rows, table, scratch_folder(spark, "tables"))
+    return publish(build_from_folder(spark, folder, table), table, scratch_folder(spark, "tables"))
 
 
 def build_user_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,6 +183,5 @@ def validate_star_schema(
     spark: SparkSession, folder: str, fail_on_violation: bool = False
 ) -> DataFrame:
     """Check the tables that ``user_records`` would give against all rules, without writing them."""
-    records = read_table(spark, folder, "user_records")
-    tables = {table: build_table(records, table) for table in STAR}
+    tables = {table: build_from_folder(spark, folder, table) for table in STAR}
     return check_tables(spark, tables, fail_on_violation)

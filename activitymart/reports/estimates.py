@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from activitymart.functions.counts import fact_reactions
 from activitymart.functions.times import month_label, month_start
 from activitymart.operators.bloom import build_filter, probe_filter
-from activitymart.plans.dimensions import comment_dim
+from activitymart.plans.dimensions import comment_identities
 from activitymart.plans.flatten import unnest_posts
 from activitymart.reports.views import COMMENT_IDENTITY, tag_uses, with_authors
 from activitymart.sources.scratch import scratch_folder
-from activitymart.sources.tables import read_table, read_tables, write_table
+from activitymart.sources.tables import (
+    read_table,
+    read_tables,
+    read_without_comment_text,
+    write_table,
+)
 
 # 2^13 HyperLogLog registers: at most 8 KB per summary, with a standard error near 1.2%.
 _REGISTER_BITS = 13
@@ -121,7 +126,8 @@ def approx_known_comment_filter(spark: SparkSession, folder: str) -> DataFrame:
 
     An id that is not ``maybe_known`` is certainly new and can be appended without a lookup.
     """
-    records, stored = read_tables(spark, folder, "user_records", "wh_comment")
+    stored = read_table(spark, folder, "wh_comment")
+    exported = comment_identities(read_without_comment_text(spark, folder))
     known = write_table(build_filter(stored.select("comment_id")), scratch_folder(spark, "filter"))
-    offered = comment_dim(records).groupBy("comment_id").agg(F.count("*").alias("batch_rows"))
+    offered = exported.groupBy("comment_id").agg(F.count("*").alias("batch_rows"))
     return probe_filter(offered, ["comment_id"], known, "maybe_known")

@@ -1,17 +1,17 @@
 """History recovered from repeated exports, which the insert-only warehouse does not keep."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from activitymart.functions.times import HOUR, time_slot
 from activitymart.operators.joins import union_all
 from activitymart.operators.ordered import scan_in_order
 from activitymart.operators.ranking import latest_per_key
-from activitymart.plans.dimensions import comment_dim
+from activitymart.plans.dimensions import comment_identities
 from activitymart.plans.flatten import POST_ORDER, RECORD_ORDER, exported_counts, profiles
 from activitymart.reports.views import COMMENT_IDENTITY, distinct_comments
 from activitymart.schema import PROFILE_COLUMNS
-from activitymart.sources.tables import read_table
+from activitymart.sources.tables import read_table, read_without_comment_text
 
 _COUNTS = ("reactions", "shares", "comments")
 
@@ -23,25 +23,24 @@ def _profile_snapshots(records: DataFrame, *columns: str) -> DataFrame:
     return exports.groupBy("user_id", "exported_at").agg(latest)
 
 
+def _by_export_time(key: str) -> WindowSpec:
+    """For rows reduced to one per key and export run, so even a hot key has one an hour at most."""
+    return Window.partitionBy(key).orderBy("exported_at")
+
+
 def profile_versions(records: DataFrame) -> DataFrame:
     """One row per stretch of time in which a user's exported profile stayed the same."""
-    timeline = (["user_id"], ["exported_at"], time_slot("exported_at", HOUR))
+    timeline = _by_export_time("user_id")
     snapshots = _profile_snapshots(records, *PROFILE_COLUMNS)
-    compared = scan_in_order(snapshots, *timeline, previous={"before": "profile"})
-    changes = compared.where("not (profile <=> before)").drop("before").withColumn("one", F.lit(1))
-    versions = scan_in_order(
-        changes,
-        *timeline,
-        totals={"older_versions": "one"},
-        following={"valid_to": "exported_at"},
-    )
-    return versions.selectExpr(
+    compared = snapshots.withColumn("before", F.lag("profile").over(timeline))
+    valid_to = F.lead("exported_at").over(timeline)
+    return compared.where("not (profile <=> before)").select(
         "user_id",
-        "int(older_versions + 1) as version",
+        F.row_number().over(timeline).alias("version"),
         "profile.*",
-        "exported_at as valid_from",
-        "valid_to",
-        "valid_to is null as is_current",
+        F.col("exported_at").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )
 
 
@@ -49,14 +48,8 @@ def count_changes(records: DataFrame) -> DataFrame:
     """Each post's counts at each export time, and their change since the export before."""
     latest = latest_per_key(exported_counts(records), ["post_id", "exported_at"], POST_ORDER)
     reading = ("exported_at", *_COUNTS)
-    series = scan_in_order(
-        latest.select("post_id", *reading, F.struct(*reading).alias("reading")),
-        key=["post_id"],
-        order=["exported_at"],
-        slice_by=time_slot("exported_at", HOUR),
-        previous={"before": "reading"},
-    )
-    return series.selectExpr(
+    before = F.lag(F.struct(*reading)).over(_by_export_time("post_id"))
+    return latest.withColumn("before", before).selectExpr(
         "post_id",
         *reading,
         "before.exported_at as previous_exported_at",
@@ -72,7 +65,7 @@ def comments_with_profiles(records: DataFrame) -> DataFrame:
     comes first, because its post id is null.
     """
     snapshots = _profile_snapshots(records, "exported_at", "username", "gender", "age")
-    comments = distinct_comments(comment_dim(records), *COMMENT_IDENTITY)
+    comments = distinct_comments(comment_identities(records), *COMMENT_IDENTITY)
     timeline = union_all(
         [
             snapshots.withColumnRenamed("exported_at", "moment"),
@@ -104,9 +97,9 @@ def user_dim_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def post_engagement_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated exports of each post as a time series of its counts and their growth."""
-    return count_changes(read_table(spark, folder, "user_records"))
+    return count_changes(read_without_comment_text(spark, folder))
 
 
 def commenter_profile_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Each exported comment with the profile that its writer had at the time."""
-    return comments_with_profiles(read_table(spark, folder, "user_records"))
+    return comments_with_profiles(read_without_comment_text(spark, folder))

@@ -56,6 +56,10 @@ RECORD = struct(
 )
 
 USER_RECORDS = struct(struct(record_id=LONG, exported_at=INSTANT), RECORD)
+# For jobs that use no comment text. Spark cannot prune a list within a list by itself.
+_TEXTLESS_COMMENTS = T.ArrayType(struct(user_id=TEXT, timestamp=TEXT))
+_TEXTLESS_POSTS = T.ArrayType(struct(EXPORTED_POST[:-1], comments=_TEXTLESS_COMMENTS))
+RECORDS_WITHOUT_COMMENT_TEXT = struct(USER_RECORDS[:-1], posts=_TEXTLESS_POSTS)
 EXPORT_FILES = struct(file_id=LONG, object_name=TEXT, uploaded_at=INSTANT, content=TEXT)
 EXPORT_LINES = struct(line_id=LONG, exported_at=INSTANT, payload=TEXT)
 LEGACY_POSTS = struct(

@@ -3,9 +3,10 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from activitymart.operators.concurrency import map_together
-from activitymart.schema import STAR, TABLES, StarTable
+from activitymart.schema import RECORDS_WITHOUT_COMMENT_TEXT, STAR, TABLES, StarTable
 from activitymart.sources.parquet_table import ParquetWarehouse
 from activitymart.sources.scratch import scratch_folder
 from activitymart.sources.targets import StoredTable, Warehouse
@@ -14,20 +15,34 @@ from activitymart.sources.targets import StoredTable, Warehouse
 COPY_BATCH = "copy"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with its declared schema, whether plain Parquet or filled by the load."""
-    return ParquetWarehouse(spark, folder).table(name, TABLES[name]).read()
+def stored_table(
+    spark: SparkSession, folder: str | Warehouse, name: str, schema: T.StructType | None = None
+) -> StoredTable:
+    """One table of a data folder, or of any warehouse that is given in its place."""
+    warehouse = ParquetWarehouse(spark, folder) if isinstance(folder, str) else folder
+    return warehouse.table(name, schema or TABLES[name])
+
+
+def read_table(
+    spark: SparkSession, folder: str | Warehouse, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """One table, whether plain Parquet or filled by the load, as declared or as a part of that."""
+    return stored_table(spark, folder, name, schema).read()
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: str | Warehouse, *names: str) -> list[DataFrame]:
     """Several tables of one folder, in the order named."""
     return [read_table(spark, folder, name) for name in names]
 
 
-def create_views(spark: SparkSession, folder: str) -> list[str]:
+def read_without_comment_text(spark: SparkSession, folder: str | Warehouse) -> DataFrame:
+    """``user_records`` with only the writer and the time of each comment."""
+    return read_table(spark, folder, "user_records", RECORDS_WITHOUT_COMMENT_TEXT)
+
+
+def create_views(spark: SparkSession, folder: str | Warehouse) -> list[str]:
     """Make the folder's tables available to ``spark.sql`` under their names, and list them."""
-    warehouse = ParquetWarehouse(spark, folder)
-    present = [name for name, schema in TABLES.items() if warehouse.table(name, schema).exists()]
+    present = [name for name in TABLES if stored_table(spark, folder, name).exists()]
     for name in present:
         read_table(spark, folder, name).createOrReplaceTempView(name)
     return present

@@ -3,6 +3,8 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from activitymart.catalog import JOBS
 from activitymart.operators.quality import quality_report
@@ -28,6 +30,17 @@ LAZY_JOBS = (
     "commenter_profile_as_of",
     "interaction_edges",
 )
+WITHOUT_COMMENT_TEXT = (
+    "build_calendar_dim",
+    "load_calendar_dim",
+    "upsert_engagement_counts",
+    "fact_exclusion_audit",
+    "conversion_failure_report",
+    "post_engagement_growth",
+    "commenter_profile_as_of",
+    "approx_known_comment_filter",
+    "stream_author_totals",
+)
 
 
 @pytest.fixture
@@ -71,3 +84,19 @@ def test_all_rules_of_a_table_are_checked_in_one_scan(spark, sample_folder):
 def test_no_job_pairs_all_rows_or_runs_python_per_row(spark, sample_folder, as_if_large, name):
     plan = physical_plan(JOBS[name](spark, sample_folder))
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+
+
+@pytest.mark.parametrize("name", WITHOUT_COMMENT_TEXT)
+def test_comment_texts_stay_on_disk_unless_they_are_used(spark, empty_folder, monkeypatch, name):
+    scans = []
+    for reader in DataFrameReader, DataStreamReader:
+
+        def noting_the_schema(self, *paths, read=reader.parquet):
+            scans.append(read(self, *paths))
+            return scans[-1]
+
+        monkeypatch.setattr(reader, "parquet", noting_the_schema)
+
+    assert "comment" not in fields_read(physical_plan(JOBS[name](spark, empty_folder)))
+    of_the_feed = [scan.schema.simpleString() for scan in scans if "posts" in scan.columns]
+    assert of_the_feed and not any("comment:" in schema for schema in of_the_feed)
