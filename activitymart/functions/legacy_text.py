@@ -27,6 +27,11 @@ def unless_missing(text: Column | str) -> Column:
     return F.nullif(text, F.lit(_MISSING_COLUMN))
 
 
+def with_missing_values(values: Column) -> Column:
+    """The list with null where the feed has written its word for a missing element."""
+    return F.transform(values, lambda value: F.when(value != _MISSING_VALUE, value))
+
+
 def parse_tags(text: Column | str) -> Column:
     """``[a, b]`` as a list, never null. Brackets may be missing or doubled; empty pieces stay."""
     bare = F.translate(unless_missing(text), "[]", "")

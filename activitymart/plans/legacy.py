@@ -11,6 +11,7 @@ from activitymart.functions.legacy_text import (
     parse_reactions,
     parse_tags,
     unless_missing,
+    with_missing_values,
 )
 from activitymart.plans.dimensions import comment_rows
 from activitymart.plans.fact import merge_exports
@@ -27,7 +28,7 @@ def posts_from_text(posts: DataFrame) -> DataFrame:
         "post_id",
         unless_missing("post_text").alias("post_text"),
         unless_missing("post_location").alias("post_location"),
-        F.when(has_tags, parse_tags("post_tags")).alias("post_tags"),
+        F.when(has_tags, with_missing_values(parse_tags("post_tags"))).alias("post_tags"),
     ).dropna("all")
 
 
