@@ -309,7 +309,7 @@ FROM (SELECT *, replace(replace(post_tags, '[', ''), ']', '') AS bare FROM legac
 LEGACY_POST_DIM = f"""
 FROM (SELECT post_id, nullif(post_text, 'NULL') AS post_text,
              nullif(post_location, 'NULL') AS post_location,
-             CASE WHEN post_tags <> 'NULL' THEN tags END AS post_tags
+             if(post_tags <> 'NULL', [nullif(tag, 'null') FOR tag IN tags], NULL) AS post_tags
       FROM legacy_posts JOIN (SELECT row_id, tags FROM ({LEGACY_TAGS})) USING (row_id))
 WHERE coalesce(post_id, post_text, post_location) IS NOT NULL OR post_tags IS NOT NULL
 """
@@ -387,10 +387,10 @@ def _from_records(records: str, statement: str) -> str:
     """
 
 
-def from_lines(statement: str) -> str:
+def from_lines(statement: str, chosen: str = "true") -> str:
     """A statement about ``user_records``, applied to the accepted ``export_lines`` instead."""
     accepted = f"SELECT unnest(record) FROM ({PARSED_LINES}) WHERE status = 'accepted'"
-    return _from_records(accepted, statement)
+    return _from_records(f"{accepted} AND {chosen}", statement)
 
 
 _RUN_SUMMARY = f"""
@@ -401,10 +401,10 @@ FROM ({LOAD_SUMMARY})
 ETL_SUMMARY = _from_records(_accepted_records(_LATEST_UPLOADS), _RUN_SUMMARY)
 LINES_ETL_SUMMARY = from_lines(_RUN_SUMMARY)
 
-NEW_LOAD_KEYS = _union(
+NEW_ROWS_BY_KEY = _union(
     f"""
-    SELECT DISTINCT '{table.name}' AS table_name, {table.key}::VARCHAR AS key_value
-    FROM ({_appended(table)}) WHERE {table.key} IS NOT NULL
+    SELECT '{table.name}' AS table_name, {table.key}::VARCHAR AS key_value, count(*) AS new_rows
+    FROM ({_appended(table)}) GROUP BY key_value
     """
     for table in STAR
 )

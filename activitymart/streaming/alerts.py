@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from activitymart.functions.times import HOUR, from_zoned, time_slot, to_zoned
+from activitymart.operators.joins import union_all
+from activitymart.reports.views import COMMENT_IDENTITY
 from activitymart.sources.scratch import scratch_folder
 from activitymart.sources.tables import read_table
-from activitymart.streaming.feeds import REPLAY_BATCHES, replay_settings, watch_folder
-from activitymart.streaming.runner import RunningStream, StreamSettings, append_to_table
+from activitymart.streaming.feeds import REPLAY_BATCHES, deliveries, replay_settings
+from activitymart.streaming.runner import DROPPED, RunningStream, StreamSettings, append_to_table
 
 
 @dataclass(frozen=True)
@@ -21,7 +24,7 @@ class SpikeRule:
     alert, and quiet hours, which are nearly all, need not be remembered.
 
     An hour is judged once the stream is ``lateness`` past its end. Comments later than that are
-    dropped.
+    dropped, and their number is logged.
     """
 
     quiet_comments: int = 2
@@ -30,22 +33,38 @@ class SpikeRule:
     lateness: timedelta = HOUR
 
 
-def spike_alerts(comments: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFrame:
+def _timed(comments: DataFrame, ticks: DataFrame | None) -> DataFrame:
+    """The comments with a post and a plausible ``event_time``, counting the others, and ticks."""
+    # One comment dated in the future would push the watermark past every real one.
+    plausible = F.expr(
+        "post_id is not null and event_time > timestamp_seconds(0) "
+        "and event_time <= now() + interval 1 hour"
+    ).eqNullSafe(True)
+    timed = (
+        comments.select("post_id", "user_id", to_zoned("comment_timestamp").alias("event_time"))
+        .observe(DROPPED, F.count_if(~plausible).alias("implausible"))
+        .where(plausible)
+    )
+    if ticks is None:
+        return timed
+    return union_all([timed, ticks.select(to_zoned("tick").alias("event_time"))])
+
+
+def spike_alerts(
+    comments: DataFrame, rule: SpikeRule = SpikeRule(), ticks: DataFrame | None = None
+) -> DataFrame:
     """One row for each hour that spikes when the hour before did not, so a spike alerts once.
 
     The watermark bounds all three states: the comments seen, the open hours, and the sliding
-    windows that line up each hour's count with those before it.
+    windows that line up each hour's count with those before it. Only later events move it on, so a
+    feed that falls silent or ends needs a stream of ``ticks``, each an instant named ``tick``.
     """
-    # One comment dated in the future would push the watermark past every real one.
-    plausible = "event_time > timestamp_seconds(0) and event_time <= now() + interval 1 hour"
     hourly = (
-        comments.dropna(subset="post_id")
-        .select("post_id", "user_id", to_zoned("comment_timestamp").alias("event_time"))
-        .where(plausible)
+        _timed(comments, ticks)
         .withWatermark("event_time", f"{rule.lateness.total_seconds()} seconds")
         .distinct()
         .groupBy("post_id", F.window("event_time", "1 hour"))
-        .count()
+        .agg(F.count("post_id").alias("count"))
         .where(F.col("count") > rule.quiet_comments)
         .select("post_id", "count", F.window_time("window").alias("hour_end"))
     )
@@ -75,26 +94,34 @@ def spike_alerts(comments: DataFrame, rule: SpikeRule = SpikeRule()) -> DataFram
 
 
 def alert_on_spikes(
-    comments: DataFrame, settings: StreamSettings, rule: SpikeRule = SpikeRule()
+    comments: DataFrame,
+    settings: StreamSettings,
+    rule: SpikeRule = SpikeRule(),
+    ticks: DataFrame | None = None,
 ) -> RunningStream:
     """Append ``spike_alerts`` to the table ``alerts``."""
-    return append_to_table(spike_alerts(comments, rule), settings, "alerts")
+    return append_to_table(spike_alerts(comments, rule, ticks), settings, "alerts")
 
 
 def stream_comment_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts that the stored comments would have raised had they arrived as they were written.
 
     They are delivered in time order, in parts of similar size, and the stream is run after each.
+    A tick beyond any plausible time comes with the last part, so the last hours are judged too.
     """
-    comments = read_table(spark, folder, "wh_comment")
-    comments = comments.withColumn("hour", F.zeroifnull(time_slot("comment_timestamp", HOUR)))
+    comments = read_table(spark, folder, "wh_comment").select(*COMMENT_IDENTITY)
+    hour = F.zeroifnull(time_slot("comment_timestamp", HOUR))
     shares = [part / REPLAY_BATCHES for part in range(1, REPLAY_BATCHES)]
-    cuts = [float("-inf"), *comments.approxQuantile("hour", shares, 0.01), float("inf")]
-
-    inbox, settings = scratch_folder(spark, "inbox"), replay_settings(spark, folder, "wh_comment")
-    for since, until in zip(cuts, cuts[1:]):
-        part = comments.where((comments.hour >= since) & (comments.hour < until))
-        part.drop("hour").write.mode("append").parquet(inbox)
-        arriving = watch_folder(spark, inbox, "wh_comment", files_per_batch=None)
-        alerts = alert_on_spikes(arriving, settings).result()
+    inner_cuts = comments.select(hour.alias("hour")).approxQuantile("hour", shares, 0.01)
+    cuts = [float("-inf"), *inner_cuts, float("inf")]
+    parts = [comments.where((hour >= since) & (hour < until)) for since, until in pairwise(cuts)]
+
+    rule, clock = SpikeRule(), scratch_folder(spark, "ticks")
+    settings = replay_settings(spark, folder, "wh_comment")
+    the_end = from_zoned(F.now() + rule.lateness + 3 * HOUR).alias("tick")
+    for number, arriving in enumerate(deliveries(parts, "wh_comment"), start=1):
+        due = spark.range(int(number == len(parts)), numPartitions=1).select(the_end)
+        due.write.mode("append").parquet(clock)
+        ticks = spark.readStream.schema("tick timestamp_ntz").parquet(clock)
+        alerts = alert_on_spikes(arriving, settings, rule, ticks).result()
     return alerts

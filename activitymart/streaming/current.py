@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from activitymart.operators.joins import union_all
 from activitymart.operators.ranking import latest_per_key
 from activitymart.plans.flatten import POST_ORDER, RECORD_ORDER, exported_counts, profiles
-from activitymart.schema import LONG, TEXT, USER, struct
+from activitymart.schema import LONG, RECORDS_WITHOUT_COMMENT_TEXT, TEXT, USER, struct
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.scratch import materialized
 from activitymart.streaming.feeds import replay
@@ -84,4 +84,5 @@ def stream_current_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_author_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's totals after ``user_records`` has streamed in; the latest export counts."""
-    return replay(spark, folder, track_author_totals, "user_records")
+    schema = RECORDS_WITHOUT_COMMENT_TEXT
+    return replay(spark, folder, track_author_totals, "user_records", schema=schema)

@@ -5,7 +5,7 @@ from activitymart.plans.duckdb_sql import (
     APPENDED_COMMENTS,
     EXPORTED_COMMENTS,
     EXPORTED_POSTS,
-    NEW_LOAD_KEYS,
+    NEW_ROWS_BY_KEY,
     PARSED_LINES,
     PROFILE,
     from_lines,
@@ -25,7 +25,18 @@ FROM (SELECT line_id, record.user_id, generate_subscripts(record.posts, 1)::INT
 # Without the text, which for an edited comment depends on what arrived first.
 NEW_COMMENT_KEYS = f"SELECT DISTINCT * EXCLUDE (comment_text) FROM ({APPENDED_COMMENTS})"
 
-NEW_KEYS_FROM_LINES = from_lines(NEW_LOAD_KEYS)
+_THIRD_OF_LINE_IDS = """(line_id - (SELECT min(line_id) FROM export_lines))
+    // (SELECT (max(line_id) - min(line_id)) // 3 + 1 FROM export_lines)"""
+_NEW_ROWS_BY_BATCH = " UNION ALL ".join(
+    f"""SELECT *, {batch} AS batch
+    FROM ({from_lines(NEW_ROWS_BY_KEY, f"{_THIRD_OF_LINE_IDS} = {batch}")})"""
+    for batch in range(3)
+)
+FIRST_BATCH_ROWS_BY_KEY = f"""
+SELECT table_name, key_value,
+       if(key_value IS NULL, sum(new_rows), arg_min(new_rows, batch))::BIGINT AS stored_rows
+FROM ({_NEW_ROWS_BY_BATCH}) GROUP BY table_name, key_value
+"""
 
 _NEGATIVE_COUNT = "post.shares < 0 OR list_min(map_values(post.reactions)) < 0"
 _RULES = {
@@ -114,7 +125,6 @@ spiking AS (
               AS usual_comments
     FROM hourly QUALIFY comments >= 4 * usual_comments)
 FROM spiking
-WHERE hour_start + INTERVAL 2 HOUR <= (SELECT max(comment_timestamp) FROM plausible)
 QUALIFY lag(hour_start) OVER (PARTITION BY post_id ORDER BY hour_start)
     IS DISTINCT FROM hour_start - INTERVAL 1 HOUR
 """

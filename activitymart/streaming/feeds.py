@@ -1,16 +1,17 @@
 """Stream sources: a folder that files arrive in, or a stored table played back from the start."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from activitymart.operators.concurrency import map_together
 from activitymart.operators.joins import estimated_bytes
 from activitymart.schema import TABLES
-from activitymart.sources.parquet_table import ParquetWarehouse
+from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.scratch import scratch_folder
-from activitymart.sources.tables import read_tables, write_table
+from activitymart.sources.tables import read_tables, stored_table, write_table
 from activitymart.streaming.runner import RunningStream, StreamSettings
 
 REPLAY_BATCHES = 3
@@ -22,23 +23,31 @@ _MAX_BYTES_PER_STORE = 2**30
 
 
 def watch_folder(
-    spark: SparkSession, path: str, name: str, files_per_batch: int | None = _MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    name: str,
+    files_per_batch: int | None = _MAX_FILES_PER_BATCH,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
-    """The Parquet files that arrive in ``path``, as a stream with the schema of table ``name``."""
+    """The Parquet files that arrive in ``path`` as a stream of table ``name``, or a part of it."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(path)
+    return spark.readStream.schema(schema or TABLES[name]).options(**limit).parquet(path)
 
 
-def replay_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """All rows of a stored table as a stream of several batches.
+def replay_table(
+    spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None
+) -> DataFrame:
+    """All rows of a stored table as a stream, for jobs that end alike however it is batched.
 
     A plain folder with enough files is streamed where it lies. Otherwise the rows are dealt out
     over new files like cards, so every batch spans the whole time range.
     """
-    table = ParquetWarehouse(spark, folder).table(name, TABLES[name])
-    rows, inbox = table.read(), table.path
+    table = stored_table(spark, folder, name, schema)
+    rows = table.read()
     files = len(rows.inputFiles())
-    if files < REPLAY_BATCHES or table.loads():
+    if files >= REPLAY_BATCHES and isinstance(table, ParquetTable) and not table.loads():
+        inbox = table.path
+    else:
         files = REPLAY_BATCHES * (estimated_bytes(rows) // (REPLAY_BATCHES * _BYTES_PER_TASK) + 1)
         inbox = scratch_folder(spark, "inbox")
         write_table(rows, inbox, files)
@@ -55,8 +64,24 @@ def replay_settings(spark: SparkSession, folder: str, *names: str) -> StreamSett
 
 
 def replay(
-    spark: SparkSession, folder: str, job: Callable[..., RunningStream], *names: str
+    spark: SparkSession,
+    folder: str,
+    job: Callable[..., RunningStream],
+    *names: str,
+    schema: T.StructType | None = None,
 ) -> DataFrame:
     """Play stored tables through ``job(*streams, settings)`` and return the table it ends with."""
-    streams = map_together(spark, lambda name: replay_table(spark, folder, name), names)
+    streams = map_together(spark, lambda name: replay_table(spark, folder, name, schema), names)
     return job(*streams, replay_settings(spark, folder, *names)).result()
+
+
+def deliveries(parts: Iterable[DataFrame], name: str) -> Iterator[DataFrame]:
+    """Put each part of table ``name`` into one inbox in turn, and yield the stream over it.
+
+    Run a job on each, with the same settings, where it matters which rows share a batch.
+    """
+    inbox = None
+    for part in parts:
+        inbox = inbox or scratch_folder(part.sparkSession, "inbox")
+        part.write.mode("append").parquet(inbox)
+        yield watch_folder(part.sparkSession, inbox, name, files_per_batch=None)

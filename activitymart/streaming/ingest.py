@@ -1,8 +1,9 @@
 """Continuous ingestion: parsing JSON Lines, loading the warehouse and watching quality."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from activitymart.plans.flatten import unnest_posts
 from activitymart.plans.transform import build_table
 from activitymart.schema import COMMENT, STAR, StarTable
 from activitymart.sources.exports import ACCEPTED, parse_lines
+from activitymart.sources.key_index import KeyIndex
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
 from activitymart.sources.scratch import materialized
-from activitymart.sources.tables import COPY_BATCH, copy_tables, trial_warehouse
-from activitymart.sources.targets import Warehouse
-from activitymart.streaming.feeds import replay
+from activitymart.sources.tables import COPY_BATCH, copy_tables, read_table, trial_warehouse
+from activitymart.sources.targets import StoredTable, Warehouse
+from activitymart.streaming.feeds import REPLAY_BATCHES, deliveries, replay, replay_settings
 from activitymart.streaming.runner import RunningStream, StreamSettings, cached, start
 
 log = logging.getLogger(__name__)
@@ -60,6 +62,19 @@ def ingest_posts(lines: DataFrame, settings: StreamSettings) -> RunningStream:
     return start(parsed, settings, posts, store)
 
 
+def _loader(
+    target: StoredTable, table: StarTable, settings: StreamSettings
+) -> Callable[[DataFrame, str], int]:
+    """The insert-only load of one batch after another, which share an index of the stored keys."""
+    is_folder = isinstance(target, ParquetTable)
+    index = KeyIndex(target, table.key, settings.index_bucket_keys) if is_folder else None
+    return lambda rows, batch: load_new_rows(rows, target, [table.key], batch, index=index)
+
+
+def _target(warehouse: Warehouse, table: StarTable, names: Mapping[str, str] | None) -> StoredTable:
+    return warehouse.table(table.stored_name(names), table.schema, [table.key])
+
+
 def load_comments(
     records: DataFrame,
     settings: StreamSettings,
@@ -71,11 +86,12 @@ def load_comments(
     The table itself is the record of what is known, so the stream keeps no state of its own and
     respects whatever batch loads have added while it was stopped.
     """
-    table = warehouse.table(COMMENT.stored_name(targets), COMMENT.schema)
+    table = _target(warehouse, COMMENT, targets)
+    load = _loader(table, COMMENT, settings)
 
     def store(comments: DataFrame, batch: str) -> None:
         with materialized(comments.dropDuplicates([COMMENT.key]), records.sparkSession) as offered:
-            load_new_rows(offered, table, [COMMENT.key], batch)
+            load(offered, batch)
 
     return start(comment_dim(records), settings, table, store)
 
@@ -88,15 +104,18 @@ def load_star(
 ) -> RunningStream:
     """Run the five-table insert-only load on each batch of lines; keep the rest in ``quarantine``.
 
-    A redelivered line is ignored, so it cannot add its rows without a load key a second time.
+    A key keeps all rows that the first batch to offer it builds, and none of any later batch, just
+    as with scheduled loads of the same lines. So the batches decide which versions of a key are
+    stored, though never which keys. A redelivered line is ignored, so it cannot add its rows
+    without a load key a second time.
     """
     spark, parsed = lines.sparkSession, parse_lines(lines.dropDuplicates(["line_id"]))
     quarantine = ParquetTable(spark, settings.path("quarantine"), _corrupt_lines(parsed).schema)
+    loads = {table: _loader(_target(warehouse, table, targets), table, settings) for table in STAR}
 
     def load_table(records: DataFrame, batch: str, table: StarTable) -> None:
-        target = warehouse.table(table.stored_name(targets), table.schema)
         with materialized(build_table(records, table)) as offered:
-            load_new_rows(offered, target, [table.key], batch)
+            loads[table](offered, batch)
 
     def store(rows: DataFrame, batch: str) -> None:
         with materialized(rows, spark) as landed:
@@ -182,18 +201,29 @@ def stream_load_comments(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed_rows(warehouse, COMMENT)
 
 
+def _in_line_order(lines: DataFrame) -> list[DataFrame]:
+    """All lines in equal ranges of their ids, so that no batch depends on how files hold them."""
+    first, last = lines.select(*(F.zeroifnull(end("line_id")) for end in (F.min, F.max))).first()
+    width = (last - first) // REPLAY_BATCHES + 1
+    cuts = [*range(first, last + 1, width), last + 1]
+    return [lines.where(lines.line_id.between(start, end - 1)) for start, end in pairwise(cuts)]
+
+
 def stream_load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The load keys that streaming ``export_lines`` adds to copies of the five warehouse tables."""
-    warehouse = trial_warehouse(spark)
+    """The keys that streaming ``export_lines`` adds to a copy of the warehouse, and their rows."""
+    warehouse, settings = trial_warehouse(spark), replay_settings(spark, folder, "export_lines")
     copy_tables(spark, folder, warehouse)
-    replay(spark, folder, partial(load_star, warehouse=warehouse), "export_lines")
+    parts = _in_line_order(read_table(spark, folder, "export_lines"))
+    for arriving in deliveries(parts, "export_lines"):
+        load_star(arriving, settings, warehouse).wait()
     added = (
         _streamed_rows(warehouse, table).selectExpr(
             f"'{table.name}' as table_name", f"string({table.key}) as key_value"
         )
         for table in STAR
     )
-    return union_all(added).dropna().distinct()
+    by_key = union_all(added).groupBy("table_name", "key_value")
+    return by_key.agg(F.count("*").alias("stored_rows"))
 
 
 def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:

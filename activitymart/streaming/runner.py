@@ -4,6 +4,7 @@ Spark replays the last batch after a stop. Each batch is therefore stored under
 query's id and the batch number, and a table takes each name only once.
 """
 
+import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -11,11 +12,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.targets import StoredTable
 
+log = logging.getLogger(__name__)
+
+# The name under which a stream may observe counts of the rows that it sets aside, by reason.
+DROPPED = "dropped"
+_SECONDS_BETWEEN_REPORTS = 10
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # State on disk rather than on the heap. Changelog checkpointing is left off on purpose: in Spark
 # 4.1, a task that is interrupted while it commits a changelog makes its retries fail as well.
@@ -29,17 +36,28 @@ class StreamSettings:
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
     works off what has arrived and ends. ``state_partitions`` is fixed by the first start and
-    defaults to the session's shuffle partitions.
+    defaults to the session's shuffle partitions. A stream that loads a folder indexes the stored
+    keys in buckets of ``index_bucket_keys``.
     """
 
     folder: str
     interval: str | None = None
     state_partitions: int | None = None
+    index_bucket_keys: int = 1_000_000
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
 
+def _report_drops(progress: StreamingQueryProgress) -> None:
+    dropped = {"late": sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)}
+    if DROPPED in progress.observedMetrics:
+        dropped |= progress.observedMetrics[DROPPED].asDict()
+    for reason, rows in dropped.items():
+        if rows:
+            log.warning("Batch %d dropped %d %s rows", progress.batchId, rows, reason)
+
+
 @dataclass(frozen=True)
 class RunningStream:
     """A started query and the table that it keeps up to date."""
@@ -47,9 +65,19 @@ class RunningStream:
     query: StreamingQuery
     table: KeyedTable | StoredTable
 
+    def wait(self) -> None:
+        """Wait until the stream ends, logging the rows that it drops. A failed stream raises."""
+        has_ended, reported = False, -1
+        while not has_ended:
+            has_ended = self.query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+            for progress in self.query.recentProgress:
+                if progress.numInputRows and progress.batchId > reported:
+                    reported = progress.batchId
+                    _report_drops(progress)
+
     def result(self) -> DataFrame:
-        """Wait until the stream ends and read its table. A failed stream raises."""
-        self.query.awaitTermination()
+        """Wait until the stream ends and read its table."""
+        self.wait()
         return self.table.read()
 
 

@@ -1,25 +1,32 @@
 """Streams that stop at the worst moment, and alerts with late and implausible comments."""
 
+import json
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from activitymart.catalog import STREAMS
+from activitymart.operators.incremental import load_new_rows
 from activitymart.plans.duckdb_sql import LINE_STATUSES, POST_DIM, from_lines
+from activitymart.sources.catalog_table import CatalogWarehouse
+from activitymart.sources.key_index import KeyIndex
 from activitymart.sources.keyed_table import KeyedTable
-from activitymart.sources.parquet_table import ParquetWarehouse
-from activitymart.sources.tables import copy_tables, read_table
+from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
+from activitymart.sources.tables import copy_tables, read_table, read_tables
 from activitymart.streaming import duckdb_sql as sql
 from activitymart.streaming.activity import track_threads
-from activitymart.streaming.alerts import alert_on_spikes
+from activitymart.streaming.alerts import alert_on_spikes, stream_comment_spike_alerts
 from activitymart.streaming.current import track_author_totals
 from activitymart.streaming.feeds import replay_table, watch_folder
+from activitymart.streaming.ingest import load_comments, load_star
 from activitymart.streaming.runner import StreamSettings, append_to_table
-from tests.records import post, record
-from tests.support import assert_matches_sql, assert_rows, write_rows
+from tests.records import TORN_JSON, post, record
+from tests.support import assert_matches_sql, assert_rows, rows_of, write_folder, write_rows
 
 NOON = datetime(2024, 7, 1, 12)
 FINAL_TABLES = {
@@ -126,7 +133,7 @@ def test_a_late_comment_joins_two_threads(deliver):
     assert_rows(joined, [("p", NOON, NOON + timedelta(hours=1), 4)])
 
 
-def test_a_spike_alerts_once_and_late_or_implausible_comments_do_not(deliver):
+def test_a_spike_alerts_once_and_late_or_implausible_comments_do_not(deliver, caplog):
     two_hour_spike = burst("viral", 0, 9) + burst("viral", 1, 40)
     copies, from_the_future = burst("copied", 0) * 20, burst("clock", 2_000_000, 20)
     deliver(alert_on_spikes, "wh_comment", two_hour_spike + copies + from_the_future)
@@ -134,6 +141,54 @@ def test_a_spike_alerts_once_and_late_or_implausible_comments_do_not(deliver):
     too_late, on_time = burst("late", 5, 50), burst("next", 24, 8) + burst("calm", 30)
     alerts = deliver(alert_on_spikes, "wh_comment", too_late + on_time)
     assert_rows(alerts, [("viral", NOON, 9, 2.0), ("next", NOON + timedelta(days=1), 8, 2.0)])
+    assert "dropped 20 implausible rows" in caplog.text and "dropped 50 late rows" in caplog.text
+
+
+def test_a_replay_alerts_on_a_burst_in_its_last_hour(spark, tmp_path):
+    folder = write_folder(tmp_path, wh_comment=burst("early", 0, 50) + burst("last", 48, 50))
+    alerts = stream_comment_spike_alerts(spark, folder)
+    assert_rows(alerts, [("early", NOON, 50, 2.0), ("last", NOON + timedelta(days=2), 50, 2.0)])
+
+
+@pytest.mark.parametrize(
+    "batches, texts, likes",
+    [([[0, 1, 2, 3, 4]], ["first", "edited"], 7), ([[0, 2], [1, 3, 4]], ["first"], 3)],
+)
+def test_a_key_keeps_the_rows_of_its_first_batch(spark, deliver, tmp_path, batches, texts, likes):
+    versions = post(post_text="first"), post(post_text="edited", reactions={"like": 4})
+    payloads = [*(json.dumps(record(version)) for version in versions), *TORN_JSON]
+    job = partial(load_star, warehouse=ParquetWarehouse(spark, str(tmp_path)))
+    for batch in batches:
+        lines = [dict(line_id=at, exported_at=NOON, payload=payloads[at]) for at in batch]
+        quarantine = deliver(job, "export_lines", lines)
+    assert_rows(quarantine.select("corrupt_text"), zip(TORN_JSON))
+    posts, facts = read_tables(spark, str(tmp_path), "wh_post", "wh_engagement")
+    assert_rows(posts.select("post_text"), zip(texts))
+    assert_rows(facts.select("like_reaction_count"), [(likes,)])
+
+
+def test_a_catalog_table_that_a_stream_creates_is_bucketed(spark, deliver):
+    spark.sql("CREATE DATABASE streamed")
+    job = partial(load_comments, warehouse=CatalogWarehouse(spark, "streamed", buckets=2))
+    assert deliver(job, "user_records", [record(post())]).count() == 1
+    (definition,) = spark.sql("SHOW CREATE TABLE streamed.wh_comment_loads").first()
+    assert "CLUSTERED BY (comment_id)" in definition
+
+
+def test_small_batches_skip_most_stored_keys_and_stay_exact(spark, tmp_path):
+    def keys(*numbers: int):
+        return spark.range(1, numPartitions=1).select(F.explode(F.lit([*numbers])).alias("key"))
+
+    table = ParquetTable(spark, str(tmp_path), keys(0).schema)
+    table.append(spark.range(5000).selectExpr("int(id) as key"), "history")
+    index = KeyIndex(table, "key", bucket_keys=100)
+    batches = [keys(1, 5000), keys(2, 5000, 5001), keys(5001, 4999, 5002)]
+    assert [load_new_rows(batch, table, ["key"], index=index) for batch in batches] == [1, 1, 1]
+    consulted = index.stored_keys(keys(3, 5002))
+    assert {(3,), (5002,)} <= set(rows_of(consulted)) and consulted.count() < 300
+
+    table.overwrite(keys(1), "another writer")
+    assert load_new_rows(keys(1, 3), table, ["key"], index=index) == 1
 
 
 def test_a_table_of_many_files_is_replayed_whole_in_batches(spark, tmp_path, stream_settings):

@@ -9,7 +9,7 @@ from tests.support import assert_matches_sql, query, rows_of
 
 JOBS = {
     ingest.stream_ingest_posts: sql.INGESTED_POSTS,
-    ingest.stream_load_star_schema: sql.NEW_KEYS_FROM_LINES,
+    ingest.stream_load_star_schema: sql.FIRST_BATCH_ROWS_BY_KEY,
     ingest.stream_quality_monitor: sql.DAILY_RULE_COUNTS,
     current.stream_current_profiles: sql.CURRENT_PROFILES,
     current.stream_author_totals: sql.AUTHOR_TOTALS,
