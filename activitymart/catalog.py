@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from activitymart.graph import communities, components, influence, interactions, reach
 from activitymart.models import automation, forecasts, recommend, segments, tagging, topics
 from activitymart.plans import audits, drift, extract, flatten, legacy, transform, trials, upkeep
 from activitymart.reports import comments, engagement, estimates, history, tags, users
+from activitymart.schema import RECORDS_WITHOUT_COMMENT_TEXT
 from activitymart.streaming import activity, alerts, current, ingest
 from activitymart.streaming.runner import RunningStream
 
@@ -42,11 +44,15 @@ JOBS = {name: job for module in _JOB_MODULES for name, job in _jobs_in(module).i
 
 @dataclass(frozen=True)
 class Stream:
-    """``start`` takes one stream per table in ``reads``, settings, and maybe a warehouse."""
+    """``start`` takes one stream per table in ``reads``, settings, and maybe a warehouse.
+
+    ``schema`` narrows what is read of the table, where Spark cannot do that by itself.
+    """
 
     start: Callable[..., RunningStream]
     reads: tuple[str, ...]
     loads_warehouse: bool = False
+    schema: StructType | None = None
 
 
 STREAMS = {
@@ -57,7 +63,7 @@ STREAMS = {
         Stream(ingest.load_comments, ("user_records",), loads_warehouse=True),
         Stream(ingest.monitor_quality, ("user_records",)),
         Stream(current.track_profiles, ("user_records",)),
-        Stream(current.track_author_totals, ("user_records",)),
+        Stream(current.track_author_totals, ("user_records",), schema=RECORDS_WITHOUT_COMMENT_TEXT),
         Stream(activity.count_tags_in_windows, ("user_records",)),
         Stream(activity.count_hourly_comments, ("wh_comment",)),
         Stream(activity.track_threads, ("wh_comment",)),

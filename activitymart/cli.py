@@ -16,6 +16,7 @@ from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.jdbc_table import JdbcWarehouse
 
 _TABLE_NAMES = [table.name for table in STAR]
+_WAREHOUSES = "a folder that holds the tables as NAME.parquet, catalog:DATABASE or a JDBC URL"
 _FORMATS = {
     "json": "files that each hold a JSON array",
     "jsonl": "JSON Lines files",
@@ -64,9 +65,16 @@ def _choosing(parser: ArgumentParser) -> None:
 
 
 def _warehouse(parser: ArgumentParser, required: bool = True) -> None:
-    parser.add_argument(
-        "--warehouse", required=required, help="a folder, catalog:DATABASE or a JDBC URL"
-    )
+    parser.add_argument("--warehouse", required=required, help=_WAREHOUSES)
+    _warehouse_details(parser)
+
+
+def _read_warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("warehouse", help=_WAREHOUSES)
+    _warehouse_details(parser)
+
+
+def _warehouse_details(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--buckets", type=int, default=CatalogWarehouse.buckets, help="of each new catalog table"
     )
@@ -84,6 +92,10 @@ def _keyed(parser: ArgumentParser) -> None:
     _per_table(parser, "--key", "TABLE=COLUMNS", "another load key, such as calendar=datetime")
 
 
+def _named(parser: ArgumentParser) -> None:
+    parser.add_argument("--name", help="a table takes each named load only once")
+
+
 def _retrying(parser: ArgumentParser) -> None:
     parser.add_argument("--attempts", type=int, default=Retry.attempts, help="tries per write")
     parser.add_argument("--pause", type=float, default=Retry.pause_seconds, help="seconds between")
@@ -125,19 +137,23 @@ def build_parser() -> ArgumentParser:
     validate = command(commands.validate, _choosing, _checking, _result)
     validate.add_argument("transformed", help="the output of a transform")
 
-    load = command(commands.load, _choosing, _warehouse, _keyed, _retrying)
+    load = command(commands.load, _choosing, _warehouse, _keyed, _retrying, _named)
     load.add_argument("transformed", help="the output of a transform")
     load.add_argument("--mode", choices=LOAD_MODES, default="new")
-    load.add_argument("--name", help="a table takes each named load only once")
 
     backfill = command(commands.backfill, _choosing, _warehouse, _keyed, _retrying)
     _source(backfill, "user_records")
     backfill.add_argument("--name", required=True, help="new for each backfill")
 
     _source(command(commands.upsert, _warehouse, _retrying), "user_records")
+    _source(command(commands.load_strictly, _warehouse, _retrying, _named), "user_records")
     command(commands.repair_calendar, _warehouse, _retrying)
+    command(commands.repair_facts, _warehouse, _retrying, _named)
+    command(commands.repair_comments, _warehouse, _retrying)
     command(commands.compact, _choosing, _warehouse, _retrying)
     command(commands.superseded, _choosing, _warehouse)
+    publish = command(commands.publish, _choosing, _warehouse)
+    publish.add_argument("--output", required=True, help="gets each table as NAME.parquet")
 
     stream = command(commands.stream, _result)
     stream.add_argument("stream", choices=catalog.STREAMS, metavar="STREAM", help="see: list")
@@ -148,10 +164,9 @@ def build_parser() -> ArgumentParser:
 
     job = command(commands.job, _result)
     job.add_argument("job", choices=catalog.JOBS, metavar="JOB", help="see: list")
-    job.add_argument("folder", help="holds the tables as NAME.parquet")
+    _read_warehouse(job)
 
-    sql = command(commands.sql, _result)
-    sql.add_argument("folder", help="holds the tables as NAME.parquet")
+    sql = command(commands.sql, _result, _read_warehouse)
     sql.add_argument("query")
 
     subcommands.add_parser("list", help="List the jobs and streams.")

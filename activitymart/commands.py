@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from activitymart import catalog
 from activitymart.operators.concurrency import map_together
-from activitymart.operators.incremental import Retry, merge_rows, replace_rows
+from activitymart.operators.incremental import Retry, append_rows, merge_rows, replace_rows
 from activitymart.plans import load as loading
 from activitymart.plans import transform as building
-from activitymart.plans.dimensions import latest_user_dim
+from activitymart.plans.dimensions import latest_user_dim, post_dim
 from activitymart.plans.etl import Run, run_etl, run_lines_etl
 from activitymart.plans.extract import (
     land_documents,
@@ -21,16 +21,27 @@ from activitymart.plans.extract import (
     staging_area,
 )
 from activitymart.plans.fact import latest_fact
+from activitymart.plans.flatten import POST_ORDER
 from activitymart.plans.legacy import transform_text_feed
-from activitymart.plans.upkeep import fill_calendar
-from activitymart.schema import CALENDAR, COMMENT, ENGAGEMENT, STAR, TABLES, USER, StarTable
+from activitymart.plans.upkeep import compact_comments, fill_calendar, separate_invalid_facts
+from activitymart.schema import (
+    CALENDAR,
+    COMMENT,
+    ENGAGEMENT,
+    POST,
+    RECORDS_WITHOUT_COMMENT_TEXT,
+    STAR,
+    TABLES,
+    USER,
+    StarTable,
+)
 from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.exports import read_lines, read_uploads
 from activitymart.sources.jdbc_table import JdbcWarehouse
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
-from activitymart.sources.scratch import materialize
+from activitymart.sources.scratch import materialize, scratch_folder
 from activitymart.sources.tables import create_views
-from activitymart.sources.targets import StoredTable, Warehouse
+from activitymart.sources.targets import RenamedTables, StoredTable, Warehouse
 from activitymart.streaming.feeds import watch_folder
 from activitymart.streaming.runner import StreamSettings
 
@@ -74,6 +85,11 @@ def _target(spark: SparkSession, options: Namespace, table: StarTable) -> Stored
     return _warehouse(spark, options).table(name, table.schema, [table.key])
 
 
+def _under_usual_names(spark: SparkSession, options: Namespace) -> Warehouse:
+    names = {table.warehouse_name: table.stored_name(dict(options.target)) for table in STAR}
+    return RenamedTables(_warehouse(spark, options), names)
+
+
 def _tables(options: Namespace) -> list[StarTable]:
     return [table for table in STAR if not options.table or table.name in options.table]
 
@@ -166,7 +182,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
 
 def upsert(spark: SparkSession, options: Namespace) -> None:
     """Replace stored profiles and post counts by the latest ones in typed records."""
-    records = _source(spark, options)
+    records = spark.read.schema(RECORDS_WITHOUT_COMMENT_TEXT).parquet(options.source)
     for table, latest in ((USER, latest_user_dim), (ENGAGEMENT, latest_fact)):
         target = _target(spark, options, table)
         merge_rows(materialize(latest(records)), target, [table.key], retry=_retry(options))
@@ -178,6 +194,35 @@ def repair_calendar(spark: SparkSession, options: Namespace) -> None:
     fill_calendar(facts, comments, _target(spark, options, CALENDAR), retry=_retry(options))
 
 
+def load_strictly(spark: SparkSession, options: Namespace) -> None:
+    """Load one row for each new post of typed records; posts without an id go to rejected_posts."""
+    posts = post_dim(_source(spark, options), *POST_ORDER)
+    target = _target(spark, options, POST)
+    rejected = _warehouse(spark, options).table("rejected_posts", posts.schema)
+    loading.load_strictly(
+        posts, target, rejected, POST.key, POST_ORDER, options.name, _retry(options)
+    )
+
+
+def repair_facts(spark: SparkSession, options: Namespace) -> None:
+    """Move the fact's extra copies and its rows with negative counts to rejected_facts."""
+    facts, work = _target(spark, options, ENGAGEMENT), scratch_folder(spark, "checked")
+    paths = f"{work}/clean", f"{work}/quarantine"
+    separate_invalid_facts(facts.read(), *paths)
+    clean, invalid = map(spark.read.parquet, paths)
+    rejected = _warehouse(spark, options).table("rejected_facts", invalid.schema)
+    # In this order, a stop between the two writes loses no row.
+    append_rows(invalid, rejected, options.name, _retry(options))
+    replace_rows(clean, facts, options.name, _retry(options))
+
+
+def repair_comments(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the comment table without its exact repeats."""
+    comments = _target(spark, options, COMMENT)
+    compacted = compact_comments(comments.read(), scratch_folder(spark, "compacted"))
+    replace_rows(compacted, comments, retry=_retry(options))
+
+
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite tables that many small loads have filled into a few large files; no row changes."""
     for table in _tables(options):
@@ -185,6 +230,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
         replace_rows(target.read(), target, retry=_retry(options))
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Copy the current rows into a new folder as plain Parquet, which any reader sees whole."""
+    for table in _tables(options):
+        rows = _target(spark, options, table).read()
+        rows.write.parquet(f"{options.output}/{table.warehouse_name}.parquet")
+
+
 def superseded(spark: SparkSession, options: Namespace) -> None:
     """Print the folders of overwritten data, which may be purged once no reader needs them."""
     for table in _tables(options):
@@ -197,21 +249,22 @@ def superseded(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Run a stream over the Parquet files that arrive in a folder; a repeat resumes it."""
     chosen = catalog.STREAMS[options.stream]
-    inputs = [watch_folder(spark, *feed) for feed in zip(options.inbox, chosen.reads)]
+    feeds = zip(options.inbox, chosen.reads)
+    inputs = [watch_folder(spark, *feed, schema=chosen.schema) for feed in feeds]
     settings = StreamSettings(options.folder, options.interval)
     into = [_warehouse(spark, options), dict(options.target)] if chosen.loads_warehouse else []
     running = chosen.start(*inputs, settings, *into)
-    running.query.awaitTermination()
+    running.wait()
     if running.table.exists():
         _deliver(running.table.read(), options)
 
 
 def job(spark: SparkSession, options: Namespace) -> None:
-    """Run a report, audit, model or trial load on a data folder, which is only read."""
-    _deliver(catalog.JOBS[options.job](spark, options.folder), options)
+    """Run a report, audit, model or trial load; the data folder or warehouse is only read."""
+    _deliver(catalog.JOBS[options.job](spark, _under_usual_names(spark, options)), options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a Spark SQL query on the tables of a data folder."""
-    create_views(spark, options.folder)
+    """Run a Spark SQL query on the tables of a data folder or warehouse."""
+    create_views(spark, _under_usual_names(spark, options))
     _deliver(spark.sql(options.query), options)

@@ -1,6 +1,7 @@
 """What a load needs from its target. Folders, catalogs and databases all offer it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -28,3 +29,14 @@ class Warehouse(Protocol):
 
     def table(self, name: str, schema: T.StructType, key: Sequence[str] = ()) -> StoredTable:
         """The table of that name. A warehouse may lay out a new table for loads by ``key``."""
+
+
+@dataclass(frozen=True)
+class RenamedTables:
+    """A warehouse in which some tables are stored under other names than they are asked for."""
+
+    warehouse: Warehouse
+    stored_names: Mapping[str, str]
+
+    def table(self, name: str, schema: T.StructType, key: Sequence[str] = ()) -> StoredTable:
+        return self.warehouse.table(self.stored_names.get(name, name), schema, key)

@@ -59,17 +59,46 @@ def test_a_run_takes_json_lines_to_a_warehouse_that_reports_can_read(spark, call
     assert_rows(quarantine.select("corrupt_text"), [("not JSON",)])
 
 
-def test_a_run_loads_a_database_under_other_table_names(spark, call, tmp_path):
+def test_a_database_is_loaded_and_read_under_other_table_names(spark, call, tmp_path, capsys):
     login = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "user": "kit", "password": "a=b"}
     (tmp_path / "login").write_text("\n".join(f"{name} = {login[name]}" for name in login))
     (tmp_path / "users.json").write_text(json.dumps([record(post())]))
     database = JdbcWarehouse(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", login, "m")
     assert not database.table("people", USER.schema).exists()
-    call(
-        "run ~/users.json --name monday --work ~/runs --staging ~/staging "
-        f"--warehouse {database.url} --jdbc-properties ~/login --jdbc-schema m --target user=people"
-    )
+    warehouse = f"{database.url} --jdbc-properties ~/login --jdbc-schema m --target user=people"
+    call(f"run ~/users.json --name monday --work ~/runs --staging ~/staged --warehouse {warehouse}")
     assert_rows(database.table("people", USER.schema).read_keys(["user_id"]), [("u1",)])
+    call(f"sql {warehouse}", "SELECT upper(name) FROM wh_user")
+    call(f"job tag_engagement {warehouse}")
+    printed = capsys.readouterr().out
+    assert "KIT EXAMPLE" in printed and "rain" in printed
+
+
+def test_a_catalog_is_repaired_reported_on_and_published(spark, call, tmp_path):
+    spark.sql("CREATE DATABASE repaired")
+    into = "--warehouse catalog:repaired --buckets 2"
+    posts = post(), post(post_text="edited"), post(post_id="p2", shares=-1), post(post_id=None)
+    write_feed(tmp_path / "feed", record(*posts))
+    call(f"load-strictly ~/feed {into}")
+    assert_rows(spark.table("repaired.wh_post").select("post_id"), [("p1",), ("p2",)])
+    assert_rows(spark.table("repaired.rejected_posts").select("post_number"), [(4,)])
+
+    call("transform ~/feed --format user_records --output ~/tables")
+    for _ in range(2):
+        call(f"load ~/tables --mode append --table comment --table engagement {into}")
+    call(f"repair-facts {into}")
+    call(f"repair-comments {into}")
+    assert_rows(
+        spark.table("repaired.rejected_facts").select("post_id", "reason"),
+        [("p1", "repeated_row"), ("p2", "negative_count"), ("p2", "negative_count")],
+    )
+
+    call(f"publish --table comment --output ~/plain {into}")
+    published = spark.read.parquet(str(tmp_path / "plain/wh_comment.parquet"))
+    assert_rows(published.select("post_id"), [("p1",), ("p2",), (None,)])
+    call("job tag_engagement catalog:repaired --output ~/report")
+    report = spark.read.parquet(str(tmp_path / "report"))
+    assert_rows(report.select("tag", "posts", "measured_posts"), [("tea", 2, 1), ("rain", 2, 1)])
 
 
 def test_backfill_upsert_and_upkeep(call, stored, tmp_path, capsys):
@@ -93,11 +122,11 @@ def test_backfill_upsert_and_upkeep(call, stored, tmp_path, capsys):
 
 
 def test_the_text_feed_fills_the_tables_that_it_has(call, stored, tmp_path):
-    row = {"post_id": "p1", "user_id": "u1", "post_tags": "[a, b]", "post_location": "NULL"}
+    row = {"post_id": "p1", "user_id": "u1", "post_tags": "[a, null, b]", "post_location": "NULL"}
     write_rows(tmp_path / "old.parquet", "legacy_posts", [row, {"user_id": "without posts"}])
     call("transform ~/old.parquet --format legacy_posts --output ~/tables")
     call("load ~/tables --warehouse ~/wh --table post")
-    assert_rows(stored("wh_post", "*"), [("p1", None, None, ["a", "b"])])
+    assert_rows(stored("wh_post", "*"), [("p1", None, None, ["a", None, "b"])])
 
 
 def test_a_stream_works_off_its_inbox(call, stored, tmp_path):
