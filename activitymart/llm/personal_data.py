@@ -38,11 +38,15 @@ class Policy:
     stands with it in at least ``min_texts`` different texts. With a strictness of 1 those are the
     terms that never occur without the entity. ``protected`` names lower-case words that count as
     entities besides the identifiers.
+
+    Terms are sanitised in the documents that name the entity. With ``everywhere`` they also are in
+    all others, which suits entities that a text can give away without naming them, like an illness.
     """
 
     strictness: float = 1.1
     min_texts: int = 2
     protected: frozenset[str] = frozenset()
+    everywhere: bool = False
 
 
 def _stem(term: str) -> str:
@@ -70,6 +74,10 @@ def _holders(policy: Policy, rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(holders, _HOLDER_SCHEMA)
 
 
+def _term_lists(texts: pa.Array) -> pa.Array:
+    return pa.array(map(_terms, texts.to_pylist()), _STRINGS)
+
+
 def _term_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
     counts = Counter()
     for text in rows["text"].to_pylist():
@@ -79,14 +87,15 @@ def _term_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For the ``digest`` of each text at risk, its ``terms`` that disclose one of its entities.
+    """For the ``digest`` of each text at risk, its ``terms`` that disclose an entity.
 
     Entities that stand in exactly the same texts have the same statistics and are handled as one
     ``circle``, so a mirrored list of addresses costs no more than a single address.
     """
     texts = docs.select(text_of().alias("text"))
+    keyed = texts.withColumn("digest", digest(F.col("text")))
     found = map_rows(
-        texts.withColumn("digest", digest(F.col("text"))),
+        keyed,
         partial(_holders, policy),
         "digest binary, entities array<string>, terms array<string>",
     )
@@ -115,13 +124,17 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     information = F.log(docs.count() / F.col("entity_docs"))
     disclosed = information + F.log(F.col("joint_docs") / F.col("term_docs"))
-    risky = (
+    risky = materialize(
         materialize(together.where(is_supported))
         .join(materialize(frequencies), "term")
         .where((information > 0) & (disclosed >= information / policy.strictness))
         .select("circle", "term")
     )
-    at_risk = pairs.join(materialize(risky), ["circle", "term"], "left_semi")
+    if policy.everywhere:
+        terms = F.explode(map_column(F.col("text"), _term_lists, "array<string>")).alias("term")
+        at_risk = keyed.select("digest", terms).join(risky, "term", "left_semi")
+    else:
+        at_risk = pairs.join(risky, ["circle", "term"], "left_semi")
     return at_risk.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 
@@ -165,9 +178,9 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     star, or becomes ``[REMOVED]`` if even that discloses too much. Spans are listed by kind, the
     identifiers first, and then by start.
 
-    A document without an entity stays exactly as it is, also a null or empty one. Every row gives
-    one row, and equal texts get equal results; copies of a text are no evidence against a term.
-    Other columns pass through, unless one is named ``spans``.
+    By default a document without an entity stays exactly as it is, also a null or empty one. Every
+    row gives one row, and equal texts get equal results; copies of a text are no evidence against a
+    term. Other columns pass through, unless one is named ``spans``.
     """
     planned = join_few(keyed_by_text(docs), materialize(disclosing_terms(docs, policy)), ["digest"])
     inputs = F.struct(text_of("row.text").alias("text"), "terms")

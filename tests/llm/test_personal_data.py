@@ -74,6 +74,16 @@ def test_terms_are_generalised_or_removed_only_where_they_disclose(spark):
     assert_rows(sanitised.select("doc_id", "text"), enumerate(cases[text] for text in texts))
 
 
+def test_a_telling_term_can_be_sanitised_where_the_entity_is_not_named(spark):
+    texts = [*(f"gout colchicine {at}" for at in range(9)), *(f"cold {at}" for at in range(40))]
+    docs = documents(spark, enumerate(["Colchicine 1", *texts]))
+    sanitised = sanitise(docs, Policy(protected=frozenset({"gout"}), everywhere=True))
+    assert_rows(
+        sanitised.where("doc_id in (0, 1, 10)").select("text"),
+        [("Col* 1",), ("[PROTECTED] col* 0",), ("cold 0",)],
+    )
+
+
 def brute_force_spans(texts: list[str], policy: Policy) -> list[list[tuple]]:
     def stem(term: str) -> str:
         return term[:3] + "*" * (len(term) > 3)
