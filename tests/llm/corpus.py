@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from activitymart.llm.tables import SCHEMAS
+from tests.support import assert_matches_sql
 
 ODD_TEXTS = [
     None,
@@ -70,3 +71,8 @@ def prose(seed: int, count: int = 60) -> str:
 def stored(folder: str, name: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
     return list(zip(*rows.to_pydict().values()))
+
+
+def assert_matches_corpus_sql(result: DataFrame, folder: str, sql: str) -> None:
+    tables = ", ".join(f"{name} AS (FROM '{folder}/{name}.parquet')" for name in SCHEMAS)
+    assert_matches_sql(result, folder, f"WITH {tables} FROM ({sql})")

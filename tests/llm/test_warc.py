@@ -11,9 +11,17 @@ import zlib
 
 import pytest
 
+from activitymart.llm.duckdb_sql import PAGE_RECORDS
 from activitymart.llm.warc_reader import archived_pages, list_pages, read_archives, unchunk
 from activitymart.llm.warc_writer import write_archives
-from tests.llm.corpus import ODD_TEXTS, prose, stored, table, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_matches_corpus_sql,
+    prose,
+    stored,
+    table,
+    with_clashing_columns,
+)
 from tests.support import assert_rows
 
 
@@ -144,4 +152,6 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_the_sample_comes_back_exactly(spark, sample_folder):
     rows = stored(sample_folder, "pages", "page_id", "url", "html")
-    assert_rows(archived_pages(spark, sample_folder), expected_pages(rows))
+    listed = archived_pages(spark, sample_folder)
+    assert_rows(listed, expected_pages(rows))
+    assert_matches_corpus_sql(listed, sample_folder, PAGE_RECORDS)
