@@ -16,7 +16,7 @@ table as it was when it was read.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from activitymart.operators.bloom import screen
+from activitymart.operators.joins import union_all
 from activitymart.sources import files
 from activitymart.sources.scratch import write_measured
 
@@ -32,6 +33,8 @@ _MARKER = re.compile(
     r"_(?P<folder>load-(?P<number>\d+)-(?P<mode>append|merge|overwrite)-(?P<batch>.*)-[0-9a-f]+)"
     r"\.(?P<rows>\d+)-rows"
 )
+# Names for a row's file that stay true when the table is moved.
+_FILE = "_metadata.file_name"
 _FILE_IN_PARTITION = "regexp_extract(_metadata.file_path, '(/[^/=]*+=[^/]*+)+/[^/]*+$', 0)"
 # The most files that merges may replace before the whole table is written anew.
 MAX_REPLACED_FILES = 10_000
@@ -101,50 +104,50 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """All rows. Reading a table that does not exist is an error."""
-        return self._located().drop("_file")
-
-    def _scan(self, *paths: str, file: str = "_metadata.file_name", **options: str) -> DataFrame:
-        """The declared columns, and a name for each row's ``_file`` that survives a move."""
-        rows = self.spark.read.schema(self.schema).options(**options).parquet(*paths)
-        return rows.select(*self.schema.fieldNames(), F.expr(file).alias("_file"))
-
-    def _scan_loads(self, loads: list[Load]) -> DataFrame:
-        return self._scan(*(f"{self.path}/{load.folder}" for load in loads if load.rows))
-
-    def _scan_plain_files(self) -> DataFrame:
-        # Partition folders are named apart, or Spark would take the loads for broken partitions.
-        if files.names(self.spark, self.path, "*=*"):
-            return self._scan(f"{self.path}/*=*", file=_FILE_IN_PARTITION, basePath=self.path)
-        return self._scan(self.path)
+        loads = self.current_loads()
+        if any(load.mode == "merge" for load in loads):
+            return self._located(loads).drop("_file")
+        return union_all(rows.select(self.schema.fieldNames()) for rows, _ in self._scans(loads))
+
+    def _scans(self, loads: list[Load]) -> Iterator[tuple[DataFrame, str]]:
+        """The rows of the plain files and of the loads, each with the name of a row's file."""
+        if not (loads and loads[0].overwrites):
+            reader = self.spark.read.schema(self.schema)
+            # Partition folders are named apart, or Spark would take the loads for broken ones.
+            if files.names(self.spark, self.path, "*=*"):
+                partitions = reader.option("basePath", self.path).parquet(f"{self.path}/*=*")
+                yield partitions, _FILE_IN_PARTITION
+            else:
+                yield reader.parquet(self.path), _FILE
+        if loads:
+            yield self.read_loads(loads), _FILE
 
     def _replaced_files(self, loads: list[Load]) -> list[str]:
         merges = [load for load in loads if load.mode == "merge"]
         lists = [f"{self.path}/{load.folder}/_replaces/part-*" for load in merges]
         return [file for (file,) in self.spark.read.text(lists).collect()] if lists else []
 
-    def _located(self) -> DataFrame:
-        loads = self.current_loads()
-        if loads and loads[0].overwrites:
-            rows = self._scan_loads(loads)
-        elif loads:
-            rows = self._scan_plain_files().unionByName(self._scan_loads(loads))
-        else:
-            rows = self._scan_plain_files()
-        replaced = self._replaced_files(loads)
-        return rows.where(~F.col("_file").isin(replaced)) if replaced else rows
+    def _located(self, loads: list[Load]) -> DataFrame:
+        """All rows with their ``_file``. A filter on that column keeps the others unopened."""
+        rows = union_all(
+            scanned.select(*self.schema.fieldNames(), F.expr(file).alias("_file"))
+            for scanned, file in self._scans(loads)
+        )
+        return rows.where(~F.col("_file").isin(self._replaced_files(loads)))
 
     def files_holding(self, keys: DataFrame) -> list[str] | None:
         """The files with any of these keys, or None if a merge may not replace that many more."""
-        room = MAX_REPLACED_FILES - len(self._replaced_files(self.current_loads()))
-        located = self._located().select(*keys.columns, "_file")
+        loads = self.current_loads()
+        room = MAX_REPLACED_FILES - len(self._replaced_files(loads))
+        located = self._located(loads).select(*keys.columns, "_file")
         screened = screen(located, keys)
         matching = (located if screened is None else screened).join(keys, keys.columns, "left_semi")
         found = [file for (file,) in matching.select("_file").distinct().take(room + 1)]
         return found if len(found) <= room else None
 
     def read_files(self, chosen: list[str]) -> DataFrame:
-        """The rows of some ``files_holding``. No other file is opened."""
-        return self._located().where(F.col("_file").isin(chosen)).drop("_file")
+        """The rows of some ``files_holding``."""
+        return self._located(self.current_loads()).where(F.col("_file").isin(chosen)).drop("_file")
 
     def read_keys(self, key: list[str]) -> DataFrame:
         """The key columns of all rows."""
@@ -156,7 +159,8 @@ class ParquetTable:
 
     def read_loads(self, loads: list[Load]) -> DataFrame:
         """The rows of the given loads, as they were written."""
-        return self._scan_loads(loads).drop("_file")
+        folders = [f"{self.path}/{load.folder}" for load in loads if load.rows]
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def batch_size(self, batch: str) -> int | None:
         """How many rows the batch stored, or None if it has not been completed."""

@@ -116,8 +116,7 @@ def stream_comment_spike_alerts(spark: SparkSession, folder: str) -> DataFrame:
     cuts = [float("-inf"), *inner_cuts, float("inf")]
     parts = [comments.where((hour >= since) & (hour < until)) for since, until in pairwise(cuts)]
 
-    rule, clock = SpikeRule(), scratch_folder(spark, "ticks")
-    settings = replay_settings(spark, folder, "wh_comment")
+    rule, settings, clock = SpikeRule(), replay_settings(comments), scratch_folder(spark, "ticks")
     the_end = from_zoned(F.now() + rule.lateness + 3 * HOUR).alias("tick")
     for number, arriving in enumerate(deliveries(parts, "wh_comment"), start=1):
         due = spark.range(int(number == len(parts)), numPartitions=1).select(the_end)

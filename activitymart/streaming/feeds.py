@@ -11,7 +11,7 @@ from activitymart.operators.joins import estimated_bytes
 from activitymart.schema import TABLES
 from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.scratch import scratch_folder
-from activitymart.sources.tables import read_tables, stored_table, write_table
+from activitymart.sources.tables import read_table, stored_table, write_table
 from activitymart.streaming.runner import RunningStream, StreamSettings
 
 REPLAY_BATCHES = 3
@@ -55,9 +55,9 @@ def replay_table(
     return watch_folder(spark, inbox, name, files_per_batch)
 
 
-def replay_settings(spark: SparkSession, folder: str, *names: str) -> StreamSettings:
+def replay_settings(*tables: DataFrame) -> StreamSettings:
     """A fresh stream folder, with as many state partitions as these tables call for."""
-    size = sum(map(estimated_bytes, read_tables(spark, folder, *names)))
+    spark, size = tables[0].sparkSession, sum(map(estimated_bytes, tables))
     worth_a_core = min(spark.sparkContext.defaultParallelism, size // _MIN_BYTES_PER_STORE + 2)
     partitions = max(worth_a_core, size // _MAX_BYTES_PER_STORE)
     return StreamSettings(scratch_folder(spark, "stream"), state_partitions=partitions)
@@ -72,7 +72,8 @@ def replay(
 ) -> DataFrame:
     """Play stored tables through ``job(*streams, settings)`` and return the table it ends with."""
     streams = map_together(spark, lambda name: replay_table(spark, folder, name, schema), names)
-    return job(*streams, replay_settings(spark, folder, *names)).result()
+    settings = replay_settings(*(read_table(spark, folder, name, schema) for name in names))
+    return job(*streams, settings).result()
 
 
 def deliveries(parts: Iterable[DataFrame], name: str) -> Iterator[DataFrame]:

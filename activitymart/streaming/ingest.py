@@ -211,10 +211,10 @@ def _in_line_order(lines: DataFrame) -> list[DataFrame]:
 
 def stream_load_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The keys that streaming ``export_lines`` adds to a copy of the warehouse, and their rows."""
-    warehouse, settings = trial_warehouse(spark), replay_settings(spark, folder, "export_lines")
+    lines = read_table(spark, folder, "export_lines")
+    warehouse, settings = trial_warehouse(spark), replay_settings(lines)
     copy_tables(spark, folder, warehouse)
-    parts = _in_line_order(read_table(spark, folder, "export_lines"))
-    for arriving in deliveries(parts, "export_lines"):
+    for arriving in deliveries(_in_line_order(lines), "export_lines"):
         load_star(arriving, settings, warehouse).wait()
     added = (
         _streamed_rows(warehouse, table).selectExpr(
