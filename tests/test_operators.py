@@ -1,5 +1,6 @@
 """The operators for skewed tables against brute force, with one key on a third of the rows."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, product
 from pathlib import Path
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 
 from activitymart.operators import bloom
 from activitymart.operators.concurrency import run_together
+from activitymart.operators.copies import each_copy, once_per_key
 from activitymart.operators.incremental import append_rows, load_new_rows
 from activitymart.operators.itemsets import frequent_sets
 from activitymart.operators.joins import hot_keys, lookup_join
 from activitymart.operators.ordered import scan_in_order
 from activitymart.operators.overlap import closest_partners
 from activitymart.sources.parquet_table import ParquetTable
-from activitymart.sources.scratch import materialize, materialized, scratch_folder
-from tests.support import assert_rows, rows_of
+from activitymart.sources.scratch import LoopTable, materialize, materialized, scratch_folder
+from tests.support import assert_rows, executed_plan, rows_of
 
 
 def keys(spark, start: int, end: int):
@@ -54,11 +56,13 @@ def test_a_sliced_scan_equals_a_window_over_the_whole_key(spark, as_if_large):
 
 
 @pytest.mark.parametrize("by_similarity", [False, True])
-@pytest.mark.parametrize("hub_size", [3, 1000])
-def test_closest_partners_equal_those_from_all_pairs(spark, by_similarity, hub_size):
+@pytest.mark.parametrize("hub_size, busy_groups", [(3, 0), (12, 35), (1000, 0)])
+def test_closest_partners_equal_those_from_all_pairs(spark, by_similarity, hub_size, busy_groups):
     random = Random(hub_size)
     sizes = [90, 80, 70, 60, 50, 40, 30, *(random.randint(1, 6) for _ in range(80))]
+    sizes += [15] * busy_groups
     members = [(item, n) for n, size in enumerate(sizes) for item in random.sample(range(90), size)]
+    members += product(range(100, 100 + busy_groups), [0, 5, 6])
     groups = defaultdict(set)
     for item, group in members:
         groups[item].add(group)
@@ -97,6 +101,29 @@ def test_a_screen_passes_every_wanted_key_and_few_others(spark, as_if_large):
     assert len(passed) < 1000 + 0.02 * 19_000
 
 
+@pytest.mark.parametrize("filter_words", [2**23, 4])
+def test_a_sparse_join_equals_a_left_join(spark, as_if_large, monkeypatch, filter_words):
+    monkeypatch.setattr(bloom, "_MAX_BROADCAST_WORDS", filter_words)
+    rows = spark.range(3000).selectExpr("case id % 3 when 0 then 7 when 1 then id end as key", "id")
+    stored = materialize(spark.range(0, 3000, 7).selectExpr("id as key", "-id as found"))
+    assert_rows(bloom.join_few(rows, stored, ["key"]), rows_of(rows.join(stored, "key", "left")))
+
+
+def test_only_repeated_keys_shuffle_their_rows(spark, as_if_large):
+    rows = spark.range(5000).selectExpr("if(id % 100 = 0, 1, id) as key")
+    once = once_per_key(materialize(rows.withColumn("payload", F.md5(F.hex("key")))), "key")
+    assert sorted(key for key, _ in once.collect()) == [key for key in range(5000) if key % 100]
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([0-9.E+]+)", executed_plan(once))
+    assert shuffled and max(map(float, shuffled)) < 100
+
+
+def test_a_flood_of_copies_is_made_by_many_tasks(spark):
+    counted = spark.createDataFrame([("a", 1000), ("b", 1), ("c", 0)], "key string, copy long")
+    copies = each_copy(counted, "copy", chunk=30)
+    assert_rows(copies, [*(("a", number) for number in range(1000)), ("b", 0)])
+    assert max(size for _, size in copies.groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_a_filter_beyond_the_size_bound_is_not_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(bloom, "_MAX_BROADCAST_WORDS", 4)
     rows = keys(spark, 0, 20_000)
@@ -122,6 +149,15 @@ def test_scratch_tables_lie_in_the_sessions_shared_folder(spark):
     assert not stored.exists() and shared.exists()
 
 
+def test_a_loop_keeps_only_its_latest_table(spark):
+    table, rows, written = LoopTable(), spark.range(1, numPartitions=1), []
+    for _ in range(3):
+        rows, _ = table.replace(rows.selectExpr("id + 1 as id"))
+        written += (Path(name.removeprefix("file://")) for name in rows.inputFiles())
+    assert [path.exists() for path in written] == [False, False, True]
+    assert_rows(rows, [(3,)])
+
+
 def test_a_failure_among_concurrent_actions_raises_after_all_have_ended(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
