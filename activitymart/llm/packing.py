@@ -109,6 +109,22 @@ def pack(
     )
 
 
+def fill_bins(pieces: DataFrame, encoded: DataFrame) -> DataFrame:
+    """Each bin's token ``ids``, with the ``doc_ids`` in it and the offsets at which they start.
+
+    ``encoded`` has the ``ids`` of each ``doc_id`` that was packed, which must be unique and not
+    null here.
+    """
+    cut = F.expr("slice(ids, int(token_start) + 1, int(n_tokens))").alias("ids")
+    placed = pieces.dropna(subset="bin_id").join(encoded.select("doc_id", "ids"), "doc_id")
+    parts = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", cut)))
+    return placed.groupBy("bin_id").agg(
+        F.flatten(parts["ids"]).alias("ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["bin_offset"].alias("starts"),
+    )
+
+
 def pack_texts(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
     """``pack`` documents by their token counts, with equal texts as the duplicate clusters."""
     labelled = docs.select("doc_id", "text", "source", F.md5(text_of()).alias("cluster"))
