@@ -1,5 +1,9 @@
 """Connected components: users joined by comments, and accounts joined by emails or usernames."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +11,33 @@ from activitymart.functions.conversions import to_label
 from activitymart.graph.contraction import both_ways, contract, final_groups
 from activitymart.graph.interactions import audiences
 from activitymart.operators.joins import lookup_join
+from activitymart.session import share_package
 from activitymart.sources.scratch import LoopTable, materialize
 from activitymart.sources.tables import read_table, read_tables
 
+# The session setting for how few links are left when one task finishes the contraction.
+LINKS_PER_TASK = "spark.activitymart.linksPerTask"
+_DEFAULT_LINKS_PER_TASK = 100_000
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` numbered nodes, the smallest that the links in memory lead it to."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _merge_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.concat_arrays(pa.concat_batches(batches).columns).dictionary_encode()
+        roots = smallest_reachable(*ends.indices.to_numpy().reshape(2, -1), len(ends.dictionary))
+        yield pa.record_batch({"node": ends.dictionary, "group": ends.dictionary.take(roots)})
+
 
 def _join_best_neighbour(links: DataFrame, level: int) -> DataFrame:
     """A merge in which each node joins the best of itself and its neighbours.
@@ -28,17 +56,21 @@ def _join_best_neighbour(links: DataFrame, level: int) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` on a link, its component's smallest node as ``group``, and its ``members``.
 
-    The graph is contracted until no link is left. That takes a number of steps logarithmic in its
-    size, also for long chains, and each step works on a smaller graph than the one before.
+    The graph is contracted step by step. That takes a number of steps logarithmic in its size, also
+    for long chains, and each step works on a smaller graph than the one before. The last steps
+    would be all overhead, so a bounded remainder of links is merged in a single one.
     """
+    settings = links.sparkSession.conf
+    per_task = int(settings.get(LINKS_PER_TASK, str(_DEFAULT_LINKS_PER_TASK)))
     remaining, merges = LoopTable(), []
-    links, _ = remaining.replace(both_ways(links).distinct())
-    while True:
+    links, measured = remaining.replace(both_ways(links).distinct())
+    while measured["rows"] > per_task:
         merges.append(materialize(_join_best_neighbour(links, len(merges))))
         between_groups = contract(links, merges[-1]).where("node <> other").distinct()
         links, measured = remaining.replace(between_groups)
-        if measured["rows"] == 0:
-            return final_groups(merges)
+    share_package()
+    last = links.coalesce(1).mapInArrow(_merge_components, links.toDF("node", "group").schema)
+    return final_groups([*merges, last])
 
 
 def account_groups(users: DataFrame) -> DataFrame:

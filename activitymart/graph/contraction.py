@@ -13,8 +13,9 @@ from activitymart.sources.scratch import materialize
 
 
 def both_ways(links: DataFrame) -> DataFrame:
-    """Every link and its reverse."""
-    return links.unionByName(links.withColumns({"node": links.other, "other": links.node}))
+    """Every link and its reverse, from a single pass over the links."""
+    ends = F.expr("inline(array(struct(node, other), struct(other as node, node as other)))")
+    return links.select(ends, *links.drop("node", "other").columns)
 
 
 def contract(links: DataFrame, merge: DataFrame) -> DataFrame:

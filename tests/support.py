@@ -11,11 +11,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from activitymart.graph.components import LINKS_PER_TASK
 from activitymart.operators.joins import HOT_KEY_SAMPLE
 from activitymart.schema import TABLES
 
 # Settings under which small test tables take the paths meant for large, skewed ones.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_SAMPLE: "1.0"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    HOT_KEY_SAMPLE: "1.0",
+    LINKS_PER_TASK: "10",
+}
 
 
 @contextmanager
@@ -110,3 +115,8 @@ def physical_plan(rows: DataFrame) -> str:
     """The plan as ``explain`` prints it, with scan details in full."""
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan of collected rows, with the size of each shuffle."""
+    return rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

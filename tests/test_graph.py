@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from activitymart.graph import duckdb_sql as sql
 from activitymart.graph.communities import find_communities, user_communities
 from activitymart.graph.components import (
+    LINKS_PER_TASK,
     connected_components,
     interaction_components,
     linked_accounts,
@@ -12,7 +13,7 @@ from activitymart.graph.components import (
 from activitymart.graph.influence import user_influence_rank
 from activitymart.graph.interactions import audience_overlap, interaction_edges
 from activitymart.graph.reach import reach_from_top_author, shortest_paths
-from tests.support import assert_matches_sql, assert_rows, query, rows_of
+from tests.support import assert_matches_sql, assert_rows, query, rows_of, settings
 
 
 def weighted_edges(folder: str) -> dict[tuple[str, str], int]:
@@ -76,8 +77,10 @@ def test_components_follow_long_chains_beside_a_hub(spark):
     chain = [(f"c{number:04d}", f"c{number + 1:04d}") for number in range(400)]
     star = [("hub", f"s{number}") for number in range(300)]
     links = chain + star + [("x", "y"), ("y", "x"), ("alone", "alone")]
-    found = connected_components(spark.createDataFrame(links, "node string, other string"))
-    assert_rows(found, labelled(components_of(links)))
+    rows = spark.createDataFrame(links, "node string, other string")
+    for per_task in "0", "200", "100000":
+        with settings(spark, {LINKS_PER_TASK: per_task}):
+            assert_rows(connected_components(rows), labelled(components_of(links)))
 
 
 def test_accounts_link_through_equal_emails_or_equal_usernames(spark, folder):
