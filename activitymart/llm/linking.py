@@ -12,13 +12,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from activitymart.graph.components import connected_components
+from activitymart.graph.components import connected_components, smallest_reachable
 from activitymart.operators.joins import shuffle_partitions
+from activitymart.operators.ranking import top_per_key
 from activitymart.session import share_package
 from activitymart.sources.scratch import materialize, materialize_measured
 
-# Takes two tables of payloads, and tells for each row of the first which of the second are alike.
-Alike = Callable[[pa.Table, pa.Table], np.ndarray]
+_SEATS = 3
+
+
+@dataclass(frozen=True)
+class Comparison:
+    """How nodes are compared.
+
+    ``payloads`` has a row for each ``node``. ``alike`` takes two tables of such rows and tells for
+    each of the first which of the second are alike.
+
+    The other two only save work. ``centrality`` has a ``node`` and a ``weight``, which should be
+    highest for nodes that are alike to many. ``prospects`` takes a table of nodes and returns those
+    that may be alike to another of them, with ``can_lead`` true for at least one of any such pair.
+    """
+
+    payloads: DataFrame
+    alike: Callable[[pa.Table, pa.Table], np.ndarray]
+    centrality: DataFrame
+    prospects: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -29,35 +47,27 @@ class Tiling:
     second_nodes: int = 512
     payload_bytes: int = 2**21
 
-    def blocks(self, nodes: int, among: Column) -> Column:
-        """An aggregate: the number of blocks that the rows ``among`` a group need."""
-        by_count = F.count_if(among) / nodes
-        by_size = F.sum(F.when(among, F.col("bytes"))) / self.payload_bytes
-        return F.least(F.ceil(F.greatest(by_count, by_size)), F.count_if(among))
+    def blocks(self, most_nodes: int, nodes: Column, size: Column) -> Column:
+        """The number of blocks for so many ``nodes``, whose payloads have this ``size`` in all."""
+        return F.least(F.ceil(F.greatest(nodes / most_nodes, size / self.payload_bytes)), nodes)
 
 
 def spanning_links(nodes: np.ndarray, others: np.ndarray) -> pa.Table:
     """Links from each node to the smallest one that it reaches by the given links."""
-    names, (left, right) = np.unique(np.stack([nodes, others]), return_inverse=True)
-    roots = np.arange(len(names))
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    linked = names[roots] != names
-    return pa.table({"node": names[linked], "other": names[roots][linked]})
+    names, ends = np.unique(np.concatenate([nodes, others]), return_inverse=True)
+    roots = names[smallest_reachable(*ends.reshape(2, -1), len(names))]
+    return pa.table({"node": names[roots != names], "other": roots[roots != names]})
 
 
-def _link_tile(alike: Alike, tile: pa.Table) -> pa.Table:
-    left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
-    rows, columns = np.nonzero(alike(left, right))
-    return spanning_links(left["label"].to_numpy()[rows], right["label"].to_numpy()[columns])
+def _link_tiles(placed: DataFrame, comparison: Comparison) -> DataFrame:
+    """The links between labels, found where each node's ``block`` meets the block ``partner``."""
+    alike = comparison.alike
 
+    def link(tile: pa.Table) -> pa.Table:
+        left, right = tile.filter(tile["is_left"]), tile.filter(tile["is_right"])
+        rows, columns = np.nonzero(alike(left, right))
+        return spanning_links(left["label"].to_numpy()[rows], right["label"].to_numpy()[columns])
 
-def _link_tiles(placed: DataFrame, payloads: DataFrame, alike: Alike) -> DataFrame:
-    """The links between labels, found where each node's ``block`` meets the block ``partner``."""
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
     tiled = placed.select(
         "node",
@@ -67,71 +77,124 @@ def _link_tiles(placed: DataFrame, payloads: DataFrame, alike: Alike) -> DataFra
         (F.col("block") == high).alias("is_right"),
     )
     return (
-        tiled.join(payloads, "node")
+        tiled.join(comparison.payloads, "node")
         .repartition(shuffle_partitions(placed), "tile")
         .groupBy("tile")
-        .applyInArrow(lambda tile: _link_tile(alike, tile), "node long, other long")
+        .applyInArrow(link, "node long, other long")
     )
 
 
-def _within_blocks(members: DataFrame) -> DataFrame:
-    """Place a small group in one block, and deal a large one into blocks twice over.
+def _in_block(members: DataFrame, block: Column) -> DataFrame:
+    placed = {"label": F.col("node"), "block": block, "partner": block}
+    return members.withColumns(placed).select("group", "node", *placed)
 
-    The blocks of the two deals overlap at random, which ties a crowd of alike nodes together.
-    """
-    deals = F.when(F.col("blocks") > 1, F.lit([0, 1])).otherwise(F.lit([0]))
-    block = F.expr("deal * blocks + pmod(xxhash64(`group`, deal, node), blocks)")
-    dealt = members.withColumn("deal", F.explode(deals))
-    return dealt.withColumns({"label": F.col("node"), "block": block, "partner": block})
 
+def _first_blocks(tiling: Tiling) -> Column:
+    return tiling.blocks(tiling.first_nodes, F.count("*"), F.sum("bytes")).alias("blocks")
 
-def _across_blocks(members: DataFrame, components: DataFrame, tiling: Tiling) -> DataFrame:
-    """Let the strays of each group, those outside its largest component, meet all its members."""
-    labels = materialize(components.select("node", F.col("group").alias("label")))
-    labelled = materialize(
-        members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    )
-    sizes = labelled.groupBy("group", "label").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
-    marked = labelled.join(materialize(largest), "group")
-    is_stray = F.col("label") != F.col("main")
-    layout = marked.groupBy("group", "main").agg(
-        tiling.blocks(tiling.second_nodes, is_stray).alias("stray_blocks"),
-        tiling.blocks(tiling.second_nodes, ~is_stray).alias("main_blocks"),
-    )
-    block = F.when(is_stray, F.expr("pmod(xxhash64(node), stray_blocks)")).otherwise(
-        F.expr("stray_blocks + pmod(xxhash64(node), main_blocks)")
+
+def _in_random_blocks(members: DataFrame, centrality: DataFrame, tiling: Tiling) -> DataFrame:
+    """Give each member of large groups a few seats in random blocks of those groups.
+
+    The blocks overlap, which ties a crowd of alike nodes together however many groups it fills;
+    each group is dealt twice in case that is only one. Its most central member joins every block,
+    which does the same for copies that are alike to their original but not to each other.
+    """
+    seats = members.withColumn("deal", F.explode(F.lit([0, 1])))
+    seats = seats.select(F.xxhash64("group", "deal").alias("group"), "node", "bytes")
+    taken = top_per_key(seats, ["node"], [F.xxhash64("node", "group")], _SEATS)
+    taken = materialize(taken.join(centrality, "node", "left"))
+    centre = F.max(F.struct("weight", "node"))["node"].alias("centre")
+    layout = materialize(taken.groupBy("group").agg(_first_blocks(tiling), centre))
+
+    dealt = _in_block(taken.join(layout, "group"), F.pmod(F.xxhash64("group", "node"), "blocks"))
+    centres = layout.selectExpr("`group`", "centre as node", "explode(sequence(0L, blocks - 1)) at")
+    return dealt.union(_in_block(centres, F.col("at")))
+
+
+def _stray_layout(labelled: DataFrame, tiling: Tiling) -> DataFrame:
+    """For groups with strays: the ``main`` label, and the blocks of each kind of member."""
+    kinds = {"main": F.lit(True), "leading": F.col("can_lead"), "following": ~F.col("can_lead")}
+    measures = {"nodes": F.lit(1), "bytes": F.col("bytes")}
+    totals = {
+        f"{kind}_{name}": F.sum(F.when(is_of_kind, measure).otherwise(0))
+        for kind, is_of_kind in kinds.items()
+        for name, measure in measures.items()
+    }
+    parts = labelled.groupBy("group", "label").agg(*(totals[name].alias(name) for name in totals))
+    main = F.max(F.struct(*totals, "label"))
+
+    def blocks(kind: str) -> Column:
+        names = (f"{kind}_{name}" for name in measures)
+        sizes = (main[name] if kind == "main" else F.sum(name) - main[name] for name in names)
+        return tiling.blocks(tiling.second_nodes, *sizes).alias(f"{kind}_blocks")
+
+    layout = parts.groupBy("group").agg(main["label"].alias("main"), *map(blocks, kinds))
+    return layout.where("leading_blocks + following_blocks > 0")
+
+
+def _strays_against_all(labelled: DataFrame, comparison: Comparison, tiling: Tiling) -> DataFrame:
+    """Let the strays of each group, those outside its largest component, meet all its members.
+
+    While the strays fill one block, that costs each member one more tile. Beyond that, members
+    without prospects are left out first, and strays that cannot lead do not meet each other.
+    """
+    labelled = materialize(labelled).withColumn("can_lead", F.lit(True))
+    layout, measured = materialize_measured(
+        _stray_layout(labelled, tiling), crowded=F.count_if(F.col("leading_blocks") > 1)
     )
-    partners = F.col("stray_blocks") + F.when(is_stray, F.col("main_blocks")).otherwise(0)
+    if measured["crowded"]:
+        unsettled = labelled.join(layout, "group", "left_semi").drop("can_lead")
+        prospects = comparison.prospects(materialize(unsettled.select("node").distinct()))
+        labelled = materialize(unsettled.join(prospects, "node"))
+        layout = materialize(_stray_layout(labelled, tiling))
+
+    # Blocks are numbered following, leading, main, so that each kind's partners are one range.
+    start, first_leading = F.lit(0).cast("long"), F.col("following_blocks")
+    first_main = first_leading + F.col("leading_blocks")
+    end = first_main + F.col("main_blocks")
+
+    def by_kind(following: Column, leading: Column, main: Column) -> Column:
+        is_main = F.col("label") == F.col("main")
+        return F.when(is_main, main).when(F.col("can_lead"), leading).otherwise(following)
+
+    own_start = by_kind(start, first_leading, first_main)
+    own_blocks = by_kind(first_leading, first_main, end) - own_start
+    partners = F.sequence(by_kind(first_leading, start, start), by_kind(end, end, first_main) - 1)
     return (
-        labelled.join(materialize(layout.where("stray_blocks > 0")), "group")
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+        labelled.join(layout, "group")
+        .withColumn("block", own_start + F.pmod(F.xxhash64("node"), own_blocks))
+        .withColumn("partner", F.explode(partners))
     )
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, alike: Alike, tiling: Tiling) -> DataFrame:
+def _components(links: DataFrame) -> DataFrame:
+    return materialize(connected_components(links).select("node", "group"))
+
+
+def link_groups(members: DataFrame, comparison: Comparison, tiling: Tiling) -> DataFrame:
     """The components that links between alike members of a ``group`` form, across all groups.
 
-    ``members`` has ``group``, ``node`` and the ``bytes`` of the node's row in ``payloads``. Each
-    linked ``node`` comes back with its component's smallest node as ``group``.
+    ``members`` is a stored table of ``group``, ``node`` and the ``bytes`` of the node's payload.
+    Each linked ``node`` comes back with its component's smallest node as ``group``.
 
-    The result is that of comparing all pairs of every group. A large group is first linked within
-    random blocks, at linear cost. Pairs that this has connected need no comparison, so only the
-    members left outside the largest component then meet all the others.
+    The result is that of comparing all pairs of every group. A small group is one tile. Large ones
+    are first linked within random blocks, at linear cost. Pairs that this has connected need no
+    comparison, so only the members left outside the largest component then meet the others.
     """
     share_package()
-    members = materialize(members)
-    blocks = tiling.blocks(tiling.first_nodes, F.lit(True)).alias("blocks")
-    layout, measured = materialize_measured(
-        members.groupBy("group").agg(blocks), large=F.count_if(F.col("blocks") > 1)
+    large, measured = materialize_measured(
+        members.groupBy("group").agg(_first_blocks(tiling)).where("blocks > 1")
     )
-    members = members.join(layout, "group")
-    links = materialize(_link_tiles(_within_blocks(members), payloads, alike))
-    components = connected_components(links).select("node", "group")
-    if measured["large"]:
-        remaining = _across_blocks(members.where("blocks > 1"), components, tiling)
-        links, measured = materialize_measured(_link_tiles(remaining, payloads, alike))
-        if measured["rows"]:
-            return connected_components(links.union(components)).select("node", "group")
-    return components
+    if not measured["rows"]:
+        return _components(_link_tiles(_in_block(members, F.lit(0)), comparison))
+
+    of_small, of_large = (members.join(large, "group", how) for how in ("left_anti", "left_semi"))
+    seated = _in_random_blocks(of_large, comparison.centrality, tiling)
+    components = _components(_link_tiles(_in_block(of_small, F.lit(0)).union(seated), comparison))
+
+    labelled = of_large.join(components.withColumnRenamed("group", "label"), "node", "left")
+    labelled = labelled.withColumn("label", F.coalesce("label", "node"))
+    placed = _strays_against_all(labelled, comparison, tiling)
+    links, measured = materialize_measured(_link_tiles(placed, comparison))
+    return _components(links.union(components)) if measured["rows"] else components

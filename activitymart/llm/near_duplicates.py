@@ -5,6 +5,7 @@ registers are estimated jointly, those that may be similar enough form families,
 within each family are decided on the full sets. Only the texts of families are ever shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from activitymart.llm import setsketch
 from activitymart.llm.batches import map_column
-from activitymart.llm.linking import Tiling, link_groups
+from activitymart.llm.linking import Comparison, Tiling, link_groups
 from activitymart.llm.tables import read_corpus
 from activitymart.llm.text import digest, keyed_by_text, text_of
 from activitymart.operators.bloom import join_few
@@ -84,8 +85,8 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
     )
     sketch_bytes = F.lit(setsketch.REGISTERS * setsketch.REGISTER_TYPE.itemsize)
-    members = banded.join(materialize(shared.select("bucket")), "bucket", "left_semi")
-    return members.select(F.col("bucket").alias("group"), "node", sketch_bytes.alias("bytes"))
+    members = banded.join(materialize(shared.select("bucket", "size")), "bucket")
+    return members.withColumnRenamed("bucket", "group").withColumn("bytes", sketch_bytes)
 
 
 def _may_be_similar(similarity: Similarity, left: pa.Table, right: pa.Table) -> np.ndarray:
@@ -136,15 +137,71 @@ def _is_similar(similarity: Similarity, left: pa.Table, right: pa.Table) -> np.n
     return common * threshold.denominator >= union * threshold.numerator
 
 
+def _prospects(similarity: Similarity, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the ``nodes``, given with their ``texts``, that may be similar to another of them.
+
+    Only shingles that a second node has can be shared. A link takes the share ``threshold`` of a
+    set, and still more of the smaller set, which leads the pair. Pages that fill one template with
+    their own content so drop out at linear cost. A hash collision only keeps a node in.
+    """
+
+    def hashes(part: pa.Array) -> pa.Array:
+        encoded = part.cast(pa.binary()).to_pylist()
+        found = [_shingle_hashes(text, similarity.shingle_words).view(np.int64) for text in encoded]
+        return pa.array(found, pa.list_(pa.int64()))
+
+    shingles = F.explode(map_column(F.col("text"), hashes, "array<long>")).alias("shingle")
+    unshared = (
+        texts.select("node", shingles)
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+    )
+    shared, threshold = 1 - F.zeroifnull("count") / F.col("n_shingles") + 1e-9, similarity.threshold
+    return (
+        nodes.join(unshared, "node", "left")
+        .where(shared >= threshold)
+        .select("node", (shared >= 2 * threshold / (1 + threshold)).alias("can_lead"))
+    )
+
+
+def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
+    """Each linked ``node`` with its component as ``group``."""
+
+    def with_texts(chosen: DataFrame) -> DataFrame:
+        texts = docs.select(text_of().alias("text"), digest(text_of()).alias("digest"))
+        wanted = materialize(chosen.join(nodes.select("node", "digest"), "node"))
+        return join_few(texts, wanted, ["digest"]).dropna(subset="node").dropDuplicates(["node"])
+
+    def prospects(fetch_texts: Callable[[DataFrame], DataFrame], chosen: DataFrame) -> DataFrame:
+        return _prospects(similarity, nodes.join(chosen, "node", "left_semi"), fetch_texts(chosen))
+
+    buckets = materialize(_bucket_members(nodes, similarity))
+    centrality = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
+    by_sketch = Comparison(
+        nodes.select("node", "n_shingles", "registers"),
+        partial(_may_be_similar, similarity),
+        centrality,
+        partial(prospects, with_texts),
+    )
+    families = materialize(with_texts(link_groups(buckets, by_sketch, tiling)))
+    by_text = Comparison(
+        families.select("node", "text"),
+        partial(_is_similar, similarity),
+        centrality,
+        partial(prospects, lambda chosen: families.join(chosen, "node", "left_semi")),
+    )
+    members = families.select("group", "node", F.octet_length("text").alias("bytes"))
+    return link_groups(members, by_text, tiling)
+
+
 def _classify(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFrame:
     """Each row's ``doc_id``, text ``digest`` and ``n_shingles``, and its component as ``group``."""
     sketch = map_column(text_of(), partial(_sketches, similarity.shingle_words), _SKETCH)
-    texts = docs.select(text_of().alias("text"), digest(text_of()).alias("digest"))
-    sketched = materialize(
-        docs.select("doc_id", digest(text_of()).alias("digest"), sketch.alias("sketch")).select(
-            "doc_id", "digest", "sketch.*"
-        )
-    )
+    described = docs.select("doc_id", digest(text_of()).alias("digest"), sketch.alias("sketch"))
+    sketched = materialize(described.select("doc_id", "digest", "sketch.*"))
     # Node numbers are arbitrary, but stay fixed once they are stored.
     nodes = materialize(
         sketched.where("n_shingles > 0")
@@ -152,22 +209,7 @@ def _classify(docs: DataFrame, similarity: Similarity, tiling: Tiling) -> DataFr
         .dropDuplicates(["set_digest"])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    families = link_groups(
-        _bucket_members(nodes, similarity),
-        nodes.select("node", "n_shingles", "registers"),
-        partial(_may_be_similar, similarity),
-        tiling,
-    )
-    wanted = materialize(families.join(nodes.select("node", "digest"), "node"))
-    relatives = materialize(
-        join_few(texts, wanted, ["digest"]).dropna(subset="node").dropDuplicates(["node"])
-    )
-    components = link_groups(
-        relatives.select("group", "node", F.octet_length("text").alias("bytes")),
-        relatives.select("node", "text"),
-        partial(_is_similar, similarity),
-        tiling,
-    )
+    components = _link(docs, nodes, similarity, tiling)
     groups = nodes.select("node", "set_digest").join(components, "node", "left")
     groups = materialize(groups.select("set_digest", F.coalesce("group", "node").alias("group")))
     classified = sketched.join(groups, "set_digest", "left")

@@ -9,15 +9,25 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from activitymart.llm import setsketch
-from activitymart.llm.linking import Tiling, link_groups, spanning_links
+from activitymart.llm import linking, setsketch
+from activitymart.llm.duckdb_sql import NEAR_DUPLICATE_COMPONENTS
+from activitymart.llm.linking import Comparison, Tiling, link_groups, spanning_links
 from activitymart.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
     find_near_duplicates,
     near_duplicate_documents,
 )
-from tests.llm.corpus import documents, odd_rows, prose, stored, table, with_clashing_columns, words
+from tests.llm.corpus import (
+    assert_matches_corpus_sql,
+    documents,
+    odd_rows,
+    prose,
+    stored,
+    table,
+    with_clashing_columns,
+    words,
+)
 from tests.support import assert_rows
 
 
@@ -101,8 +111,10 @@ def test_large_groups_lose_no_link_and_no_tile_grows(spark):
     values = [0] * 300 + [*range(1, 20), *range(50, 70), *range(100, 200, 5)]
     nodes = table(spark, "node long, value long", enumerate(values))
     members = nodes.selectExpr("0L as `group`", "node", "8 as bytes")
+    prospects = nodes.where("value < 150").selectExpr("node", "value % 2 = 0 as can_lead")
+    comparison = Comparison(nodes, alike, nodes.toDF("node", "weight"), lambda _: prospects)
     assert_rows(
-        link_groups(members, nodes, alike, Tiling(first_nodes=20, second_nodes=20)),
+        link_groups(members, comparison, Tiling(first_nodes=20, second_nodes=20)),
         [(node, 0 if value < 50 else 319) for node, value in enumerate(values) if value < 100],
     )
 
@@ -123,6 +135,26 @@ def test_components_match_all_pairs_on_odd_and_crowded_rows(spark, as_if_large):
     assert_rows(found, brute_force(rows, 3, Fraction(85, 100)))
 
 
+def test_copies_of_one_text_and_pages_of_one_template_take_linear_work(spark, monkeypatch):
+    seats = []
+
+    def counting_seats(placed, comparison, link_tiles=linking._link_tiles):
+        seats.append(placed.count())
+        return link_tiles(placed, comparison)
+
+    monkeypatch.setattr(linking, "_link_tiles", counting_seats)
+    # Any two of either kind have 82% in common, and each has 90% in common with its beginning.
+    copies = [(at, f"{prose(1, 182)} {prose(at, 20)}") for at in range(10, 410)]
+    pages = [(at, f"{prose(2, 182)} {prose(at, 20)}") for at in range(1000, 1400)]
+    docs = documents(spark, [*copies, (500, prose(1, 182)), *pages])
+    found = find_near_duplicates(docs, Similarity(3, 0.85), Tiling(32, 32))
+    assert_rows(
+        found.select("doc_id", "component_id"),
+        [(500, 10), *((at, 10) for at, _ in copies), *((at, at) for at, _ in pages)],
+    )
+    assert seats[-1] < 2 * len(pages)
+
+
 def test_exactly_one_row_of_each_component_stays(spark):
     text, near, other = prose(1, 200), " ".join(edited(words(1, 200), 1, 2)), prose(2)
     staying = [(3, text), (3, other), (None, prose(3)), (8, None), (8, None), (9, " ")]
@@ -139,5 +171,6 @@ def test_an_empty_table(spark):
 
 def test_the_sample_matches_all_pairs(spark, sample_folder):
     rows = stored(sample_folder, "documents", "doc_id", "text")
-    expected = brute_force(rows, 3, Fraction(85, 100))
-    assert_rows(near_duplicate_documents(spark, sample_folder), expected)
+    found = near_duplicate_documents(spark, sample_folder)
+    assert_rows(found, brute_force(rows, 3, Fraction(85, 100)))
+    assert_matches_corpus_sql(found, sample_folder, NEAR_DUPLICATE_COMPONENTS)
