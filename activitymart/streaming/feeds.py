@@ -52,7 +52,7 @@ def replay_table(
         inbox = scratch_folder(spark, "inbox")
         write_table(rows, inbox, files)
     files_per_batch = min(math.ceil(files / REPLAY_BATCHES), _MAX_FILES_PER_BATCH)
-    return watch_folder(spark, inbox, name, files_per_batch)
+    return watch_folder(spark, inbox, name, files_per_batch, schema)
 
 
 def replay_settings(*tables: DataFrame) -> StreamSettings:
