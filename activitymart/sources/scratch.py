@@ -1,8 +1,9 @@
 """Working space in the shared folder that ``spark.checkpoint.dir`` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import SparkContext
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from activitymart.sources.files import OwnFolder
 
 _application_folders: dict[tuple[SparkContext, str], str] = {}
+_folders_of_step: ContextVar[list[OwnFolder]] = ContextVar("folders_of_step")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,7 +34,9 @@ def own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
         folder = OwnFolder(spark, home[1], "activitymart")
         folder.remove_on_exit()
         _application_folders.setdefault(home, folder.path)
-    return OwnFolder(spark, _application_folders[home], purpose)
+    folder = OwnFolder(spark, _application_folders[home], purpose)
+    _folders_of_step.get([]).append(folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -85,6 +89,19 @@ class LoopTable:
         self._folder = folder
         return spark.read.schema(rows.schema).parquet(folder.path), measured
 
+    def replace_by(self, step: Callable[[], DataFrame]) -> DataFrame:
+        """``replace`` with a step's result, and remove the scratch tables that the step made."""
+        made: list[OwnFolder] = []
+        before = _folders_of_step.set(made)
+        try:
+            rows = step()
+        finally:
+            _folders_of_step.reset(before)
+        stored, _ = self.replace(rows)
+        for folder in made:
+            folder.remove()
+        return stored
+
 
 @contextmanager
 def materialized(rows: DataFrame, spark: SparkSession | None = None) -> Iterator[DataFrame]:

@@ -158,6 +158,18 @@ def test_a_loop_keeps_only_its_latest_table(spark):
     assert_rows(rows, [(3,)])
 
 
+def test_a_step_takes_its_working_tables_with_it(spark):
+    tables = [materialize(spark.range(1, numPartitions=1))]
+
+    def step():
+        tables.append(materialize(tables[0]))
+        return tables[1]
+
+    tables.append(LoopTable().replace_by(step))
+    stored = [Path(table.inputFiles()[0].removeprefix("file://")) for table in tables]
+    assert [path.exists() for path in stored] == [True, False, True]
+
+
 def test_a_failure_among_concurrent_actions_raises_after_all_have_ended(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
