@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns of the documents, with ``n_chars`` kept true to the text.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from activitymart.llm.quality import assess_quality
 from activitymart.llm.tables import read_corpus, tokenizer_file
 from activitymart.llm.text import WORD
 from activitymart.llm.token_counts import DEFAULT_TOKENIZER
-from activitymart.sources.scratch import materialize
+from activitymart.sources.scratch import LoopTable
 
 _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,8 +65,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    A stage's input and working tables are removed from scratch space once its result is stored.
+    """
+    docs, latest = read_corpus(spark, sf_dir), LoopTable()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = latest.replace_by(partial(stage, spark, docs, sf_dir))
     return docs
