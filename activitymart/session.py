@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams repeat more plans than the default of 100 compiled classes can hold.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

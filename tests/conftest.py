@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             # Not UTC, and with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
+            # Each of many tiny jobs would otherwise look its classes up through the session.
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
