@@ -87,6 +87,12 @@ def screen(rows: DataFrame, wanted: DataFrame) -> DataFrame | None:
     return bloom_filter and rows.join(*bloom_filter, "left_semi")
 
 
+def thinned(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """Every row whose key is stored, and few others, for callers who know that most are not."""
+    bloom_filter = None if fits_broadcast(rows) else _broadcast_filter(stored_keys)
+    return rows.join(*bloom_filter, "left_semi") if bloom_filter else rows
+
+
 def join_few(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Left join wide ``rows`` to a ``stored`` table in which few of them have a partner.
 
