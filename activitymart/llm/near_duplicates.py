@@ -21,7 +21,7 @@ from activitymart.llm.batches import map_column
 from activitymart.llm.linking import Comparison, Tiling, link_groups
 from activitymart.llm.tables import read_corpus
 from activitymart.llm.text import digest, keyed_by_text, text_of
-from activitymart.operators.bloom import join_few
+from activitymart.operators.bloom import join_few, thinned
 from activitymart.sources.scratch import materialize
 
 _SKETCH = "n_shingles long, set_digest binary, registers binary"
@@ -77,15 +77,16 @@ def _bucket_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         lambda band: F.xxhash64(band, F.substring("registers", band * band_bytes + 1, band_bytes)),
     )
     banded = nodes.select("node", F.explode(buckets).alias("bucket"))
-    shared = (
+    shared = materialize(
         banded.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("group"))
         .where("size > 1")
         .groupBy("group", "size")
         .agg(F.min("bucket").alias("bucket"))
+        .drop("group")
     )
     sketch_bytes = F.lit(setsketch.REGISTERS * setsketch.REGISTER_TYPE.itemsize)
-    members = banded.join(materialize(shared.select("bucket", "size")), "bucket")
+    members = thinned(banded, shared.select("bucket")).join(shared, "bucket")
     return members.withColumnRenamed("bucket", "group").withColumn("bytes", sketch_bytes)
 
 
@@ -181,7 +182,7 @@ def _link(docs: DataFrame, nodes: DataFrame, similarity: Similarity, tiling: Til
     buckets = materialize(_bucket_members(nodes, similarity))
     centrality = buckets.groupBy("node").agg(F.sum("size").alias("weight"))
     by_sketch = Comparison(
-        nodes.select("node", "n_shingles", "registers"),
+        thinned(nodes.select("node", "n_shingles", "registers"), buckets.select("node")),
         partial(_may_be_similar, similarity),
         centrality,
         partial(prospects, with_texts),
