@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,7 @@ from activitymart.llm.text import WORD, let, text_of
 
 _SYMBOL = r"[#*$%&|<>]"
 _BULLET_LINE = r"\A\s*[-*•‣◦·]\s"
-_ELLIPSIS_LINE = r"(?:\.\.\.|…)\s*\z"
+_ELLIPSIS_LINE = r"(?s)\A(?>.*\S)(?<=\.\.\.|…)"
 _WINDOW_WORDS = 8
 
 # The commonest function words of each language.
@@ -79,14 +79,23 @@ def _words_under_repeats(windows: Column) -> Column:
     return let(let(F.sort_array(entries), repeated_starts), covered)
 
 
-def _repeat_words(words: Column) -> Column:
-    def if_any_repeats(windows: Column) -> Column:
-        all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_distinct, 0).otherwise(_words_under_repeats(windows))
+def _windows(words: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """The eight-word windows, joined from pairs of words, pairs of those, and pairs again."""
+
+    def doubled(runs: Column, width: int) -> Column:
+        second_halves = F.slice(runs, width + 1, F.size(runs))
+        return F.transform(second_halves, lambda second, at: join(runs[at], second))
+
+    pairs = doubled(words, 1)
+    return let(let(pairs, lambda runs: doubled(runs, 2)), lambda runs: doubled(runs, 4))
 
-    starts = F.sequence(F.lit(1), F.size(words) - _WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)))
-    return F.when(F.size(words) > _WINDOW_WORDS, let(windows, if_any_repeats)).otherwise(0)
+
+def _repeat_words(words: Column) -> Column:
+    """Hashes show cheaply that most texts repeat nothing; in the others the words are compared."""
+    distinct = F.size(F.array_distinct(_windows(words, F.xxhash64)))
+    may_repeat = distinct < F.size(words) - _WINDOW_WORDS + 1
+    spelled = _windows(words, lambda first, second: F.concat(first, F.lit(" "), second))
+    return F.when(may_repeat, _words_under_repeats(spelled)).otherwise(0)
 
 
 def _counts(text: Column, language: Column, stop_words: Mapping[str, str]) -> Column:
