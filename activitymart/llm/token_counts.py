@@ -1,9 +1,6 @@
 """Token counts without token ids: each distinct pre-token of the corpus is encoded only once."""
 
-import json
-import re
-from functools import lru_cache, partial
-from pathlib import Path
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,12 +8,11 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
 
 from activitymart.llm.batches import list_offsets, map_column, map_rows
-from activitymart.llm.pretokens import pre_tokens
 from activitymart.llm.tables import read_corpus, tokenizer_file
 from activitymart.llm.text import text_of, unpack_row
+from activitymart.llm.vocabularies import Vocabulary, read_vocabulary
 from activitymart.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -24,54 +20,14 @@ _MAX_COMMON_BYTES = 64
 _TALLY = "common_pieces long, rare array<struct<pre_token: string, times: long>>"
 
 
-def _added_tokens(definition: str) -> list[str]:
-    """The strings that count as one token wherever they stand, longest first."""
-    settings = json.loads(definition)
-    split, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    if (
-        settings["normalizer"]
-        or split.get("type") != "ByteLevel"
-        or split["add_prefix_space"]
-        or not split.get("use_regex", True)
-        or any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in added)
-    ):
-        raise ValueError("Only plain byte-level tokenizers can be counted by pre-token.")
-    return sorted((token["content"] for token in added), key=len, reverse=True)
-
-
-def _split(added: list[str], texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Every pre-token of the texts, and the position of the text that it comes from."""
-    if not added:
-        found = pre_tokens(texts)
-        return found.value_parent_indices().to_numpy(), found.flatten()
-    stretches = pc.split_pattern_regex(texts, "|".join(map(re.escape, added)))
-    found = pre_tokens(stretches.flatten())
-    owners = stretches.value_parent_indices().take(found.value_parent_indices()).to_numpy()
-    # Any added token is one piece, so the first stands for all of them.
-    holders = np.repeat(np.arange(len(texts)), stretches.value_lengths().to_numpy() - 1)
-    tokens = pa.concat_arrays([found.flatten(), pa.repeat(added[0], len(holders))])
-    return np.concatenate([owners, holders]), tokens
-
-
-def _occurrences(added: list[str], rows: pa.RecordBatch) -> pa.RecordBatch:
-    _, tokens = _split(added, rows["text"])
+def _occurrences(vocabulary: Vocabulary, rows: pa.RecordBatch) -> pa.RecordBatch:
+    _, tokens = vocabulary.split(rows["text"])
     return pa.record_batch(pc.value_counts(tokens).flatten(), names=["pre_token", "times"])
 
 
-@lru_cache(maxsize=2)
-def _model(definition: str):
-    return Tokenizer.from_str(definition).model
-
-
-def _pieces(definition: str, added: list[str], tokens: pa.Array) -> pa.Array:
-    tokenize, to_alphabet = _model(definition).tokenize, normalizers.ByteLevel().normalize_str
-    counts = [1 if each in added else len(tokenize(to_alphabet(each))) for each in tokens.tolist()]
-    return pa.array(counts, pa.int64())
-
-
-def _common(vocabulary: DataFrame, most: int) -> pa.Table:
+def _common(counted: DataFrame, most: int) -> pa.Table:
     """At most ``most`` short pre-tokens with their pieces, the most frequent first choice."""
-    short = vocabulary.where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
+    short = counted.where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
     graded = short.withColumn("grade", F.floor(4 * F.log2("times")))
     sizes = sorted(graded.groupBy("grade").count().collect(), reverse=True)
     totals = np.cumsum([size for _, size in sizes])
@@ -79,9 +35,9 @@ def _common(vocabulary: DataFrame, most: int) -> pa.Table:
     return graded.where(F.col("grade").isin(grades)).select("pre_token", "pieces").toArrow()
 
 
-def _tally(added: list[str], common: Broadcast, texts: pa.Array) -> pa.Array:
+def _tally(vocabulary: Vocabulary, common: Broadcast, texts: pa.Array) -> pa.Array:
     """Each text's pre-token frequencies: joined and summed if common, otherwise listed."""
-    owners, tokens = _split(added, texts)
+    owners, tokens = vocabulary.split(texts)
     coded = tokens.dictionary_encode()
     pairs, times = np.unique(owners << 32 | coded.indices.to_numpy(), return_counts=True)
     owners, codes = pairs >> 32, pairs & 0xFFFFFFFF
@@ -102,8 +58,9 @@ def _tally(added: list[str], common: Broadcast, texts: pa.Array) -> pa.Array:
 def count_tokens(docs: DataFrame, tokenizer_path: str, most_common: int = 2**18) -> DataFrame:
     """Each document with ``n_bytes`` and ``n_tokens`` in place of its ``text``.
 
-    The counts are those of the ``tokenizers`` library for a byte-level ``.json`` file, without
-    begin or end tokens; a special string inside a text is one token.
+    The counts are those of ``tokenizers`` for a byte-level ``.json`` file, where a special string
+    inside a text is one token, or of ``sentencepiece`` for a ``.model`` file, where it is plain
+    text. There are no begin or end tokens.
 
     The pieces of every distinct pre-token are counted once and joined to the documents' pre-token
     frequencies. The ``most_common`` pre-tokens, which would be the hot keys of that join, are
@@ -113,29 +70,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, most_common: int = 2**18)
     Every row gives one row, also a repeated one or one with a null id. A null or empty text has no
     tokens. Other columns pass through, unless they are named like the two new ones.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    added = _added_tokens(definition)
+    vocabulary = read_vocabulary(tokenizer_path)
     texts = docs.select(text_of().alias("text"))
-    pieces = map_column(F.col("pre_token"), partial(_pieces, definition, added), "long")
-    vocabulary = materialize(
-        map_rows(texts, partial(_occurrences, added), "pre_token string, times long")
+    pieces = map_column(F.col("pre_token"), vocabulary.count_pieces, "long")
+    counted = materialize(
+        map_rows(texts, partial(_occurrences, vocabulary), "pre_token string, times long")
         .groupBy("pre_token")
         .agg(F.sum("times").alias("times"))
         .withColumn("pieces", pieces)
     )
 
-    common = docs.sparkSession.sparkContext.broadcast(_common(vocabulary, most_common))
+    common = docs.sparkSession.sparkContext.broadcast(_common(counted, most_common))
     row = F.struct("*").withField("n_bytes", F.octet_length(text_of()).cast("long"))
     # Row numbers are arbitrary, but stay fixed once they are stored.
     tallies = materialize(
         docs.select(
             row.dropFields("text").alias("row"),
-            map_column(text_of(), partial(_tally, added, common), _TALLY).alias("tally"),
+            map_column(text_of(), partial(_tally, vocabulary, common), _TALLY).alias("tally"),
         ).select("row", "tally.*", F.monotonically_increasing_id().alias("number"))
     )
     rare_sums = (
         tallies.select("number", F.inline("rare"))
-        .join(vocabulary.select("pre_token", "pieces"), "pre_token")
+        .join(counted.select("pre_token", "pieces"), "pre_token")
         .groupBy("number")
         .agg(F.sum(F.col("times") * F.col("pieces")).alias("rare_pieces"))
     )

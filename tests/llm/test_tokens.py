@@ -12,6 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from activitymart.llm.bpe import (
@@ -24,6 +25,7 @@ from activitymart.llm.bpe import (
 from activitymart.llm.pretokens import STANDARD_PATTERN, pre_tokens
 from activitymart.llm.tables import tokenizer_file
 from activitymart.llm.token_counts import DEFAULT_TOKENIZER, count_tokens, document_token_counts
+from activitymart.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import (
     CLASHING_NAMES,
     documents,
@@ -36,6 +38,8 @@ from tests.llm.corpus import (
 from tests.support import assert_rows, physical_plan
 
 TRICKY_TEXT = st.text("'stremvld a1!\n\t é中", max_size=12) | st.text(max_size=12)
+SPACED_TEXT = st.text("the ▁\n\t<s>🙂", max_size=40) | st.text(max_size=12)
+PIECE_MODEL = "piece_bpe_32k.model"
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -44,6 +48,16 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_file(DEFAULT_TOKENIZER))
 
 
+@pytest.fixture(scope="module")
+def processor():
+    return SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
+
+
+@pytest.fixture(scope="module")
+def piece_vocabulary():
+    return read_vocabulary(tokenizer_file(PIECE_MODEL))
+
+
 def library_encoding(ranks, pattern=STANDARD_PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -77,6 +91,20 @@ def test_counts_are_exact_however_few_pre_tokens_are_broadcast(spark, tokenizer,
     )
 
 
+@settings(max_examples=500, deadline=None)
+@given(text=SPACED_TEXT)
+def test_the_pieces_of_words_add_up_to_those_of_their_text(processor, piece_vocabulary, text):
+    _, words = piece_vocabulary.split(pa.array([text]))
+    assert sum(piece_vocabulary.count_pieces(words).to_pylist()) == len(processor.encode(text))
+
+
+def test_counts_by_a_sentencepiece_model(spark, processor):
+    rows = odd_rows([prose(1), prose(2, 5000), " " * 100, "<s>one</s> ▁two▁ "])
+    counted = count_tokens(documents(spark, rows), tokenizer_file(PIECE_MODEL), most_common=10)
+    expected = [(doc_id, len(processor.encode(text or ""))) for doc_id, text in rows]
+    assert_rows(counted.select("doc_id", "n_tokens"), expected)
+
+
 def test_counting_an_empty_table(spark):
     assert count_tokens(documents(spark, []), tokenizer_file(DEFAULT_TOKENIZER)).isEmpty()
 
