@@ -18,7 +18,7 @@ from activitymart.llm.batches import map_column, map_rows
 from activitymart.llm.identifiers import KINDS, Span, find_adjoining, find_identifiers
 from activitymart.llm.tables import read_corpus
 from activitymart.llm.text import digest, keyed_by_text, text_of, unpack_row
-from activitymart.operators.bloom import join_few
+from activitymart.operators.bloom import join_few, thinned
 from activitymart.sources.scratch import materialize
 
 _TERM = re.compile(r"[^\W_]+")
@@ -86,55 +86,100 @@ def _term_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["term", "term_docs"])
 
 
-def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """For the ``digest`` of each text at risk, its ``terms`` that disclose an entity.
+def _distinct_holders(keyed: DataFrame, policy: Policy) -> DataFrame:
+    """Each text with an entity once: its ``digest``, ``copies``, ``entities`` and ``terms``."""
+    schema = "digest binary, entities array<string>, terms array<string>"
+    lists = (F.first(name).alias(name) for name in ("entities", "terms"))
+    found = map_rows(keyed, partial(_holders, policy), schema)
+    holders = found.groupBy("digest").agg(F.count("*").alias("copies"), *lists)
+    return materialize(holders.withColumn("n_terms", F.size("terms")))
+
+
+def _circles(holders: DataFrame, policy: Policy) -> DataFrame:
+    """The ``digest`` of each text of each ``circle`` that has enough texts to be evidence.
 
-    Entities that stand in exactly the same texts have the same statistics and are handled as one
-    ``circle``, so a mirrored list of addresses costs no more than a single address.
+    Entities that stand in exactly the same texts have the same statistics and are one circle, so a
+    mirrored list of addresses costs no more than a single address. Where one text alone proves
+    nothing, the text with the most terms ``is_spared``, and ``spared_docs`` counts its copies.
     """
-    texts = docs.select(text_of().alias("text"))
-    keyed = texts.withColumn("digest", digest(F.col("text")))
-    found = map_rows(
-        keyed,
-        partial(_holders, policy),
-        "digest binary, entities array<string>, terms array<string>",
-    )
-    holders = materialize(
-        found.groupBy("digest").agg(
-            F.count("*").alias("copies"), *(F.first(each).alias(each) for each in found.columns[1:])
-        )
-    )
-    is_supported = F.col("texts") >= policy.min_texts
-    mentions = holders.select("digest", "copies", F.explode("entities").alias("entity"))
+    mentions = holders.select("digest", "copies", "n_terms", F.explode("entities").alias("entity"))
+    longest = F.max(F.struct("n_terms", "digest", "copies"))
     entities = mentions.groupBy("entity").agg(
         F.count("*").alias("texts"),
         F.sum("copies").alias("entity_docs"),
         F.bit_xor(F.xxhash64("digest")).alias("circle"),
+        F.when(F.lit(policy.min_texts > 1), longest).alias("spared"),
+    )
+    supported = materialize(entities.where(F.col("texts") >= policy.min_texts))
+    circles = mentions.join(supported, "entity").select(
+        "digest",
+        "circle",
+        "entity_docs",
+        F.zeroifnull("spared.copies").alias("spared_docs"),
+        F.col("digest").eqNullSafe(F.col("spared.digest")).alias("is_spared"),
     )
-    circles = mentions.join(materialize(entities.where(is_supported)), "entity")
-    circles = materialize(circles.select("digest", "circle", "entity_docs").distinct())
-    pairs = circles.join(holders, "digest").select(
-        "digest", "copies", "circle", "entity_docs", F.explode("terms").alias("term")
+    return materialize(circles.distinct())
+
+
+def _pairs(circles: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each circle with each ``term`` of each of its texts, but for the spared one."""
+    return (
+        circles.where("not is_spared")
+        .join(holders, "digest")
+        .select(*circles.columns, "copies", F.explode("terms").alias("term"))
     )
-    together = pairs.groupBy("circle", "entity_docs", "term").agg(
+
+
+def _discloses(policy: Policy, n_docs: int, texts: Column, joint_docs: Column) -> Column:
+    """Whether a term gives away a circle with which it shares so many texts and documents."""
+    information = F.log(n_docs / F.col("entity_docs"))
+    disclosed = information + F.log(joint_docs / F.col("term_docs"))
+    is_telling = (information > 0) & (disclosed >= information / policy.strictness)
+    return (texts >= policy.min_texts) & is_telling
+
+
+def _in_spared_texts(suspects: DataFrame, circles: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each suspect ``circle`` and ``term`` that the spared text holds, with that ``digest``."""
+    asked = suspects.join(circles.where("is_spared").select("circle", "digest"), "circle")
+    spared = holders.join(asked.select("digest").distinct(), "digest")
+    held = spared.select("digest", F.explode("terms").alias("term"))
+    # Spark's size estimate overlooks the explosion, and might have the terms broadcast.
+    return materialize(asked.join(held.hint("merge"), ["digest", "term"], "left_semi"))
+
+
+def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """For the ``digest`` of each text at risk, its ``terms`` that disclose an entity.
+
+    A term that stands with an entity in two texts does so in one that is not the entity's longest.
+    So only the other texts are paired with their terms, and the longest is asked for the few terms
+    that could disclose the entity. A directory of addresses then costs its length, not its square.
+    """
+    texts = docs.select(text_of().alias("text"))
+    keyed = texts.withColumn("digest", digest(F.col("text")))
+    holders = _distinct_holders(keyed, policy)
+    circles = _circles(holders, policy)
+    pairs = _pairs(circles, holders)
+    together = pairs.groupBy("circle", "entity_docs", "spared_docs", "term").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("joint_docs")
     )
     frequencies = map_rows(texts, _term_documents, "term string, term_docs long")
     frequencies = frequencies.groupBy("term").agg(F.sum("term_docs").alias("term_docs"))
+    frequent = materialize(frequencies.where(F.col("term_docs") >= policy.min_texts))
+
+    discloses = partial(_discloses, policy, docs.count())
+    without_spared = discloses(F.col("texts"), F.col("joint_docs"))
+    with_spared = discloses(F.col("texts") + 1, F.col("joint_docs") + F.col("spared_docs"))
+    suspects = materialize(materialize(together).join(frequent, "term").where(with_spared))
+    confirmed = _in_spared_texts(suspects, circles, holders)
+    key = ["circle", "term"]
+    risky = suspects.where(without_spared).select(key).union(confirmed.select(key))
 
-    information = F.log(docs.count() / F.col("entity_docs"))
-    disclosed = information + F.log(F.col("joint_docs") / F.col("term_docs"))
-    risky = materialize(
-        materialize(together.where(is_supported))
-        .join(materialize(frequencies), "term")
-        .where((information > 0) & (disclosed >= information / policy.strictness))
-        .select("circle", "term")
-    )
     if policy.everywhere:
         terms = F.explode(map_column(F.col("text"), _term_lists, "array<string>")).alias("term")
         at_risk = keyed.select("digest", terms).join(risky, "term", "left_semi")
     else:
-        at_risk = pairs.join(risky, ["circle", "term"], "left_semi")
+        paired = thinned(pairs, risky).join(risky, key, "left_semi")
+        at_risk = paired.select("digest", "term").union(confirmed.select("digest", "term"))
     return at_risk.groupBy("digest").agg(F.collect_set("term").alias("terms"))
 
 

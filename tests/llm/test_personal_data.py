@@ -9,9 +9,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from activitymart.llm import personal_data
 from activitymart.llm.identifiers import KINDS, find_identifiers
 from activitymart.llm.personal_data import Policy, personal_data_spans, sanitise
 from tests.llm.corpus import documents, odd_rows, prose, stored, with_clashing_columns
@@ -138,6 +140,36 @@ def test_spans_match_the_formula_on_odd_rows(spark, as_if_large):
     assert_rows(sanitised.where("size(spans) = 0").select("doc_id", "text"), untouched)
 
 
+def directory(people: range) -> str:
+    return " ".join(f"name{at} box{at}@example.invalid," for at in people)
+
+
+@pytest.mark.parametrize("min_texts", [1, 2, 3])
+def test_directories_and_their_copies_match_the_formula(spark, min_texts):
+    pages = [f"{prose(at % 7, 6)} {directory(range(at, at + 1))}" for at in range(40)]
+    lists = [directory(range(30))] * 2 + [directory(range(20, 40)), f"{pages[0]} {pages[35]}"]
+    texts = [*pages, *lists, "name3 name25 without an address", *map(prose, range(50, 90))]
+    policy = Policy(strictness=1.3, min_texts=min_texts)
+    expected = brute_force_spans(texts, policy)
+    assert "generalised" in {span[0] for span in expected[len(pages)]}
+    sanitised = sanitise(documents(spark, enumerate(texts)), policy)
+    assert_rows(sanitised.select("doc_id", "spans"), enumerate(expected))
+
+
+def test_a_directory_is_not_paired_with_its_own_terms(spark, monkeypatch):
+    people, paired, pair = range(2000), [], personal_data._pairs
+
+    def note_pairs(*tables):
+        paired.append(pair(*tables))
+        return paired[-1]
+
+    monkeypatch.setattr(personal_data, "_pairs", note_pairs)
+    texts = [directory(people), *(directory(range(at, at + 1)) for at in people)]
+    sanitised = sanitise(documents(spark, enumerate(texts)))
+    assert sanitised.where("doc_id = 0").first().text == " ".join(["nam* [EMAIL],"] * len(people))
+    assert paired[0].count() < 10 * len(people)
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
