@@ -94,13 +94,15 @@ def reassemble(records: DataFrame) -> DataFrame:
 
     Segments may lie in any files and any order, and only they are shuffled. A segment stored twice
     counts once, but a record whose first segment is stored twice comes twice. A gap, two different
-    segments of one number, or a wrong total length is the record's ``problem``.
+    segments of one number, or a wrong total length is the record's ``problem``. A segment without
+    any identifier belongs to no other, and stays a record with a problem.
     """
     number = field("WARC-Segment-Number").try_cast("int")
     origin = F.coalesce(field("WARC-Segment-Origin-ID"), field("WARC-Record-ID"))
     headers = F.struct(number.alias("number"), F.map_entries("headers").alias("entries"))
+    is_joined = number.isNotNull() & origin.isNotNull()
     grouped = (
-        records.where(number.isNotNull())
+        records.where(is_joined)
         .groupBy(origin.alias("origin"))
         .agg(
             F.sort_array(F.collect_set(F.struct(number.alias("number"), "block"))).alias("parts"),
@@ -121,7 +123,8 @@ def reassemble(records: DataFrame) -> DataFrame:
     joined = grouped.withColumn("copy", F.expr("explode(sequence(1L, copies))")).select(
         "headers", "block", F.coalesce("problem", problem).alias("problem")
     )
-    return records.where(number.isNull()).unionByName(joined)
+    unnamed = F.coalesce("problem", F.when(number.isNotNull(), "missing origin"))
+    return records.where(~is_joined).withColumn("problem", unnamed).unionByName(joined)
 
 
 def unchunk(body: bytes) -> bytes | None:

@@ -110,6 +110,8 @@ def test_segments_from_several_files_are_joined_and_damage_is_reported(spark, tm
         start("short", b"a"),
         start("twice", b"a"),
         more("twice", 2, b"x", 2),
+        record(b"no identifier", segment_number=1),
+        record(b"nor this one", segment_number=2, segment_total_length=25),
         record(b"", type="metadata", record_id="folded\r\n\tname"),
     ]
     (tmp_path / "one.warc.gz").write_bytes(b"".join(map(gzip.compress, compressed)))
@@ -126,6 +128,8 @@ def test_segments_from_several_files_are_joined_and_damage_is_reported(spark, tm
             ("altered", b"abc", "wrong payload digest"),
             ("cut", None, "wrong content length"),
             (None, None, "not a record"),
+            (None, None, "missing origin"),
+            (None, None, "missing origin"),
         ],
     )
 
