@@ -18,8 +18,9 @@ _WHITE_SPACE = " \t\n\v\f\r"
 # One reaction, with its trimmed kind and value as groups, unless the same kind comes again later.
 _REACTION = r"(?>(?:^|,)\s*([^,=:]*?)\s*[=:]\s*([^,]*?)\s*(?=,|\z))"
 _LAST_OF_ITS_KIND = rf"(?s){_REACTION}(?!.*,\s*\1\s*[=:])"
-# A reaction whose value is no number of any sort.
-_DAMAGED_REACTION = r"(?:^|,)[^,=:]*[=:](?!\s*[+-]?(?:\d+\.?\d*|\.\d+)\s*(?:,|\z))"
+# A number of any sort, and a reaction whose value is none.
+_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
+_DAMAGED_REACTION = rf"(?:^|,)[^,=:]*[=:](?!\s*{_NUMBER}\s*(?:,|\z))"
 
 
 def unless_missing(text: Column | str) -> Column:
@@ -43,8 +44,8 @@ def parse_reactions(text: Column | str) -> Column:
     """``{like=3, love: 1}`` as a map from kind to count.
 
     Entries without ``=`` or ``:`` are skipped and a repeated kind keeps its last value. A number
-    that is no 32-bit integer gives a null count. A value that is no number at all shows that the
-    text is damaged, and the whole map is null.
+    that is no 32-bit integer, or has an exponent, gives a null count. A value that is no number at
+    all shows that the text is damaged, even if its kind comes again, and the whole map is null.
     """
     bare = F.btrim(unless_missing(text), F.lit("{}"))
     kinds, values = (F.regexp_extract_all(bare, F.lit(_LAST_OF_ITS_KIND), part) for part in (1, 2))

@@ -276,7 +276,8 @@ pairs AS (
     FROM entries WHERE regexp_matches(entry, '[=:]'))
 SELECT row_id, kind, post_id, {whole_number("amount")} AS reaction_count
 FROM pairs
-QUALIFY bool_and(regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)')) OVER (PARTITION BY row_id)
+QUALIFY bool_and(regexp_full_match(amount, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+        OVER (PARTITION BY row_id)
     AND place = max(place) OVER (PARTITION BY row_id, kind)
 """
 

@@ -88,7 +88,7 @@ REACTION_TEXTS = [
     "{love:1,like = 3}",
     "{like=1, like=+2, Like=-5}",
     "{like=x, like=2}",
-    "{like=2.5, sad=99999999999, wow=1}",
+    "{like=2.5, sad=99999999999, wow=1, haha=1e3, love=-2.5E-1}",
     "{bad, like=2, }",
     "{like=1:2}",
     "{like=null}",

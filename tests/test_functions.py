@@ -157,7 +157,12 @@ def test_reactions_from_text(either_mode):
         "{like=1, Like=5, like=+2}": {"Like": 5, "like": 2},
         "{bad, like=2.5, wow=99999999999}": {"like": None, "wow": None},
         "{}": {},
+        "{like=1e3, sad=-2.5E-1, wow=4}": {"like": None, "sad": None, "wow": 4},
+        "{like=1e3, like=2}": {"like": 2},
         "{like=2, love=x}": None,
+        "{like=x, like=2}": None,
+        "{like=1e}": None,
+        "{like=e3}": None,
         "{like=}": None,
         "NULL": None,
     }
