@@ -8,10 +8,9 @@ partition only once its write has succeeded, which makes a load all or nothing.
 a new generation of partitions, and the view ``<name>`` shows the latest one.
 """
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,8 @@ from pyspark.sql import types as T
 
 from activitymart.sources.scratch import materialized
 
-_PARTITION = re.compile(r"load_generation=(\d+)/load_batch=(.*)")
+# The table property that says where to start looking for the latest generation.
+_GENERATION = "activitymart.generation"
 
 
 def _quoted(identifier: str) -> str:
@@ -72,7 +72,7 @@ class CatalogTable:
 
     def batch_size(self, batch: str) -> int | None:
         """How many rows the batch stored, or None if it has not been completed."""
-        if _label(batch) not in self._generation_by_batch():
+        if not (self.exists() and self._has_partition(f"load_batch = '{_label(batch)}'")):
             return None
         return self.spark.table(self._table).where(F.col("load_batch") == _label(batch)).count()
 
@@ -84,15 +84,18 @@ class CatalogTable:
         """Replace all rows and return the new number. ``rows`` may derive from the table itself."""
         return self._write(rows, batch, self._generation() + 1)
 
-    def _generation_by_batch(self) -> dict[str, int]:
-        if not self.exists():
-            return {}
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._table}").collect()
-        partitions = (_PARTITION.fullmatch(path) for (path,) in listed)
-        return {unquote(partition[2]): int(partition[1]) for partition in partitions}
+    def _has_partition(self, spec: str) -> bool:
+        return not self.spark.sql(f"SHOW PARTITIONS {self._table} PARTITION ({spec})").isEmpty()
 
     def _generation(self) -> int:
-        return max(self._generation_by_batch().values(), default=0)
+        """The latest generation, found without listing the loads, whose number only grows."""
+        if not self.exists():
+            return 0
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._table}").collect())
+        generation = int(properties.get(_GENERATION, 0))
+        while self._has_partition(f"load_generation = {generation + 1}"):
+            generation += 1
+        return generation
 
     def _rows_of(self, generation: int) -> str:
         columns = ", ".join(map(_quoted, self.schema.fieldNames()))
@@ -107,8 +110,9 @@ class CatalogTable:
         )
 
     def _update_view(self) -> None:
-        latest_rows = self._rows_of(self._generation())
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {latest_rows}")
+        latest = self._generation()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {self._rows_of(latest)}")
+        self.spark.sql(f"ALTER TABLE {self._table} SET TBLPROPERTIES ('{_GENERATION}' = {latest})")
 
     def _write(self, rows: DataFrame, batch: str, generation: int) -> int:
         if not self.exists():
