@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from activitymart.operators.bloom import screen
 from activitymart.operators.joins import lookup_join
+from activitymart.sources.jdbc_table import JdbcTable
 from activitymart.sources.key_index import KeyIndex
 from activitymart.sources.parquet_table import ParquetTable
 from activitymart.sources.scratch import materialized
@@ -123,13 +124,16 @@ def merge_rows(
 ) -> int:
     """Let the rows replace all stored rows of their keys, and return the number of rows written.
 
-    In a folder, only the files that hold such a key are written anew. Other tables are replaced.
+    In a folder, only the files that hold such a key are written anew, and a database of a known
+    kind exchanges just these rows. Other tables are replaced.
     """
     keys = rows.select(*key)
 
     def write(batch: str) -> int:
         if not table.exists():
             return table.overwrite(rows, batch)
+        if isinstance(table, JdbcTable) and table.compares_exactly():
+            return table.replace_keys(rows, key, batch)
         touched = table.files_holding(keys) if isinstance(table, ParquetTable) else None
         if touched is None:
             stored, store = table.read(), table.overwrite

@@ -12,7 +12,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from activitymart.operators import incremental
-from activitymart.operators.incremental import Retry, append_rows, load_new_rows, merge_rows
+from activitymart.operators.incremental import (
+    Retry,
+    append_rows,
+    load_new_rows,
+    merge_rows,
+    replace_rows,
+)
 from activitymart.plans.dimensions import post_dim
 from activitymart.plans.load import LoadSpec, backfill_by_month, load, load_strictly, star_specs
 from activitymart.plans.upkeep import compact_comments
@@ -122,6 +128,32 @@ def test_a_failed_merge_loses_no_stored_row(spark, table):
     assert_rows(table.read(), [("1", 7), ("z", 8)])
 
 
+def test_a_merge_compares_keys_as_written_and_null_matches_nothing(spark, table):
+    kept = [("A", 1), ("a ", 1), (None, 1), ("b", 1)]
+    append_rows(items(spark, ("a", 1), ("a", 2), ("", 1), *kept), table)
+    merge_rows(items(spark, ("a", 3), ("", 3), (None, 3)), table, ["id"], retry=ONCE)
+    merge_rows(items(spark, ("a", 3), ("b", 4)), table, ["id", "n"], retry=ONCE)
+    merge_rows(items(spark), table, ["id"], retry=ONCE)
+    assert_rows(table.read(), [*kept, ("a", 3), ("", 3), (None, 3), ("b", 4)])
+
+
+def test_a_merge_into_a_database_reads_no_stored_row(spark, monkeypatch):
+    table = new_database(spark, namespace="mart").table("items", ITEMS)
+    append_rows(items(spark, ("a", 1), ("b", 1), ("c", 1)), table)
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_read", lambda column: pytest.fail("The table was read."))
+        assert merge_rows(items(spark, ("a", 2)), table, ["id"], retry=ONCE) == 1
+    assert_rows(table.read(), [("a", 2), ("b", 1), ("c", 1)])
+
+
+def test_a_merge_into_a_database_of_unknown_kind_rewrites_the_table(spark, monkeypatch):
+    monkeypatch.setattr(JdbcWarehouse, "kind", "other")
+    table = new_database(spark).table("items", ITEMS)
+    append_rows(items(spark, ("a", 1), ("a ", 1)), table)
+    assert merge_rows(items(spark, ("a", 2)), table, ["id"], retry=ONCE) == 2
+    assert_rows(table.read(), [("a", 2), ("a ", 1)])
+
+
 @pytest.mark.parametrize(
     "mode, expected",
     [
@@ -206,6 +238,18 @@ def test_sql_sees_the_current_rows_of_a_catalog_table(spark):
     assert_rows(spark.table(f"{catalog.database}.items"), [("a", 2), ("b", 1), ("c", 3)])
 
 
+def test_a_catalog_overwrite_counts_although_the_run_stops_right_after_it(spark, monkeypatch):
+    catalog = new_catalog(spark)
+    table = catalog.table("items", ITEMS, ["id"])
+    replace_rows(items(spark, ("a", 1)), table)
+    with monkeypatch.context() as patched:
+        patched.setattr(table, "_update_view", lambda: None)
+        replace_rows(items(spark, ("b", 2)), table)
+    assert_rows(table.read(), [("b", 2)])
+    append_rows(items(spark, ("c", 3)), table)
+    assert_rows(spark.table(f"{catalog.database}.items"), [("b", 2), ("c", 3)])
+
+
 def test_files_of_an_unfinished_catalog_load_are_neither_read_nor_kept(spark):
     catalog = new_catalog(spark)
     table = catalog.table("items", ITEMS, ["id"])
