@@ -10,12 +10,13 @@ from activitymart.operators.joins import lookup_join
 from activitymart.operators.ordered import scan_in_order
 from activitymart.operators.sessions import number_runs, slot_spans
 from activitymart.reports.views import COMMENT_IDENTITY, distinct_comments, timed_posts
+from activitymart.sources.scratch import materialize
 from activitymart.sources.tables import read_table, read_tables
 
 
 def first_replies(facts: DataFrame, comments: DataFrame) -> DataFrame:
     """Per post, the first comment by someone else since it was made, and the wait for it."""
-    posts = timed_posts(facts, "author_id")
+    posts = materialize(timed_posts(facts, "author_id"))
     first = (
         lookup_join(comments.select(*COMMENT_IDENTITY), posts, ["post_id"])
         .where("user_id <> author_id and comment_timestamp >= posted_at")
