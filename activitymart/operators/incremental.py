@@ -11,7 +11,7 @@ from time import sleep
 from pyspark.sql import DataFrame
 
 from activitymart.operators.bloom import screen
-from activitymart.operators.joins import lookup_join
+from activitymart.operators.joins import fits_broadcast, lookup_join
 from activitymart.sources.jdbc_table import JdbcTable
 from activitymart.sources.key_index import KeyIndex
 from activitymart.sources.parquet_table import ParquetTable
@@ -35,6 +35,9 @@ def _unknown_rows(rows: DataFrame, known_keys: DataFrame) -> Iterator[DataFrame]
 
     A warehouse soon dwarfs any batch. Its keys are then screened by the batch's during the scan,
     and the few that pass are written out, so that the exact join is planned from their real size.
+
+    So are the keys of a large table that is keyed by date. Days are few however many rows they
+    have, which Spark's estimate cannot tell, and as hot keys they would cost three more scans.
     """
     key = known_keys.columns
 
@@ -42,11 +45,13 @@ def _unknown_rows(rows: DataFrame, known_keys: DataFrame) -> Iterator[DataFrame]
         return lookup_join(rows, known, key, "left_anti").select(rows.columns)
 
     screened = screen(known_keys, rows.select(key))
-    if screened is None:
-        yield without(known_keys.distinct())
-    else:
-        with materialized(screened.distinct()) as possible_matches:
+    candidates = (known_keys if screened is None else screened).distinct()
+    by_date = [kind for _, kind in known_keys.dtypes] == ["date"]
+    if screened is not None or (by_date and not fits_broadcast(candidates)):
+        with materialized(candidates) as possible_matches:
             yield without(possible_matches)
+    else:
+        yield without(candidates)
 
 
 def _write_once(

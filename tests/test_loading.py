@@ -19,7 +19,7 @@ from activitymart.operators.incremental import (
     merge_rows,
     replace_rows,
 )
-from activitymart.plans.dimensions import post_dim
+from activitymart.plans.dimensions import calendar_rows, post_dim
 from activitymart.plans.load import LoadSpec, backfill_by_month, load, load_strictly, star_specs
 from activitymart.plans.upkeep import compact_comments
 from activitymart.schema import CALENDAR, COMMENT, INT, POST, TEXT, struct
@@ -28,8 +28,9 @@ from activitymart.sources.catalog_table import CatalogWarehouse
 from activitymart.sources.jdbc_table import JdbcWarehouse
 from activitymart.sources.keyed_table import KeyedTable
 from activitymart.sources.parquet_table import ParquetTable, ParquetWarehouse
+from activitymart.sources.tables import write_table
 from tests.records import post, record, records
-from tests.support import assert_rows, frame, physical_plan, rows_of, write_rows
+from tests.support import assert_rows, frame, physical_plan, rows_of, settings, write_rows
 
 ITEMS = struct(id=TEXT, n=INT)
 ONCE = Retry(attempts=1)
@@ -183,6 +184,31 @@ def test_lists_instants_and_long_texts_are_stored_unchanged(spark, warehouse):
     assert_rows(calendar.read().select(*instant), [instant])
 
 
+def test_a_load_by_date_scans_the_batch_and_the_target_once(spark, tmp_path, monkeypatch):
+    def calendar(first_day: int, end_day: int):
+        minutes = spark.range(first_day * 1440, end_day * 1440, numPartitions=1)
+        instant = "timestampadd(minute, id, timestamp_ntz '2024-07-01')"
+        return calendar_rows(minutes.selectExpr(f"{instant} as datetime"))
+
+    dateless = frame(spark, "wh_calendar", [{}, {}])
+    new = calendar(5, 7).union(calendar(6, 7)).union(dateless)
+    batch = write_table(calendar(2, 5).union(new), str(tmp_path / "batch"))
+    table = ParquetTable(spark, str(tmp_path / "target"), CALENDAR.schema)
+    append_rows(calendar(0, 5).union(dateless), table)
+    plans, append = [], table.append
+
+    def noting_the_plan(rows, name):
+        plans.append(physical_plan(rows))
+        return append(rows, name)
+
+    monkeypatch.setattr(table, "append", noting_the_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        load_new_rows(batch, table, ["date"], "next")
+    assert_rows(table.read_batch("next"), rows_of(new))
+    (plan,) = plans
+    assert plan.count("FileScan") == 2 and "hashpartitioning" not in plan
+
+
 def test_an_unreadable_folder_is_not_taken_for_a_missing_table(spark, tmp_path):
     (tmp_path / "part-0.parquet").write_text("made-up damage, not Parquet")
     table = ParquetTable(spark, str(tmp_path), ITEMS)
