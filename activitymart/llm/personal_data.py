Shuffle only the terms that could disclose personal data

Symptom: Sanitising (op7, personal_data_spans) shuffled 343 MB for 0.51 GB of documents, although few of them have terms at risk.
Evidence: 172 MB were counts of every term in the corpus, and 130 MB were two shuffles of the term lists of all 12,239 texts with an identifier, of which only 1,571 share one with another text.
Fix: Drop term lists of unshared texts, and counts of terms that the shared texts already clear, before their shuffles. The filters are used only up to 2^22 keys, and exact joins still decide every result.
Effect: at 0.6 GB of input CPU 565 -> 506 s, shuffle 0.28 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 1.87 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 71 -> 69 MB; at 6 GB of input CPU 3128 -> 2967 s, shuffle 2.57 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 19.20 -> 18.75 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 101 -> 84 MB; with hot keys, at 0.6 GB of input CPU 309 -> 288 s, shuffle 0.09 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.55 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 101 -> 68 MB.

@@ -28,6 +28,8 @@ _HOLDER_SCHEMA = pa.schema({"digest": pa.binary(), "entities": _STRINGS, "terms"
 _SPAN_TYPE = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT_TYPE = pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN_TYPE)})
 _RESULT = "text string, spans array<struct<kind: string, start: long, end: long>>"
+# The most keys that rows are thinned by, which keeps their broadcast filter to about 16 MB of rows.
+_MAX_FILTER_KEYS = 2**22
 
 
 @dataclass(frozen=True)
@@ -86,13 +88,22 @@ def _term_documents(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["term", "term_docs"])
 
 
-def _distinct_holders(keyed: DataFrame, policy: Policy) -> DataFrame:
-    """Each text with an entity once: its ``digest``, ``copies``, ``entities`` and ``terms``."""
+def _thinned_by_few(rows: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """``thinned``, or all rows if the keys are too many for a small filter."""
+    return thinned(rows, stored_keys) if stored_keys.count() <= _MAX_FILTER_KEYS else rows
+
+
+def _all_holders(keyed: DataFrame, policy: Policy) -> DataFrame:
+    """Each document with an entity: its ``digest``, ``entities``, ``terms`` and ``n_terms``."""
     schema = "digest binary, entities array<string>, terms array<string>"
-    lists = (F.first(name).alias(name) for name in ("entities", "terms"))
     found = map_rows(keyed, partial(_holders, policy), schema)
-    holders = found.groupBy("digest").agg(F.count("*").alias("copies"), *lists)
-    return materialize(holders.withColumn("n_terms", F.size("terms")))
+    return materialize(found.withColumn("n_terms", F.size("terms")))
+
+
+def _distinct_holders(holders: DataFrame, *columns: str) -> DataFrame:
+    """Each text once: its ``digest``, its number of ``copies`` and the named columns."""
+    kept = (F.first(name).alias(name) for name in columns)
+    return holders.groupBy("digest").agg(F.count("*").alias("copies"), *kept)
 
 
 def _circles(holders: DataFrame, policy: Policy) -> DataFrame:
@@ -121,6 +132,32 @@ def _circles(holders: DataFrame, policy: Policy) -> DataFrame:
     return materialize(circles.distinct())
 
 
+def _members(circles: DataFrame, holders: DataFrame) -> DataFrame:
+    """Each text of any circle once, with its ``copies`` and ``terms``.
+
+    Term lists are about as long as their texts, so the others are dropped before the shuffle.
+    """
+    digests = circles.select("digest")
+    likely = _distinct_holders(_thinned_by_few(holders, digests), "terms")
+    return materialize(likely.join(digests.distinct(), "digest", "left_semi"))
+
+
+def _member_frequencies(members: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` that enough members share, with a lower bound of its ``term_docs``."""
+    terms = members.select("copies", F.explode("terms").alias("term"))
+    counts = terms.groupBy("term").agg(
+        F.count("*").alias("texts"), F.sum("copies").alias("term_docs")
+    )
+    return materialize(counts.where(F.col("texts") >= policy.min_texts).drop("texts"))
+
+
+def _corpus_frequencies(texts: DataFrame, terms: DataFrame, policy: Policy) -> DataFrame:
+    """The ``term_docs`` among all texts of at least the given ``terms``, if they have enough."""
+    counts = _thinned_by_few(map_rows(texts, _term_documents, "term string, term_docs long"), terms)
+    totals = counts.groupBy("term").agg(F.sum("term_docs").alias("term_docs"))
+    return materialize(totals.where(F.col("term_docs") >= policy.min_texts))
+
+
 def _pairs(circles: DataFrame, holders: DataFrame) -> DataFrame:
     """Each circle with each ``term`` of each of its texts, but for the spared one."""
     return (
@@ -153,24 +190,31 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     A term that stands with an entity in two texts does so in one that is not the entity's longest.
     So only the other texts are paired with their terms, and the longest is asked for the few terms
     that could disclose the entity. A directory of addresses then costs its length, not its square.
+
+    The more documents have a term, the less it discloses. A term that is too common among the texts
+    of the circles alone is therefore cleared there, and only the counts of the others are shuffled.
     """
     texts = docs.select(text_of().alias("text"))
     keyed = texts.withColumn("digest", digest(F.col("text")))
-    holders = _distinct_holders(keyed, policy)
-    circles = _circles(holders, policy)
-    pairs = _pairs(circles, holders)
+    holders = _all_holders(keyed, policy)
+    circles = _circles(materialize(_distinct_holders(holders, "entities", "n_terms")), policy)
+    members = _members(circles, holders)
+    pairs = _pairs(circles, members)
     together = pairs.groupBy("circle", "entity_docs", "spared_docs", "term").agg(
         F.count("*").alias("texts"), F.sum("copies").alias("joint_docs")
     )
-    frequencies = map_rows(texts, _term_documents, "term string, term_docs long")
-    frequencies = frequencies.groupBy("term").agg(F.sum("term_docs").alias("term_docs"))
-    frequent = materialize(frequencies.where(F.col("term_docs") >= policy.min_texts))
 
     discloses = partial(_discloses, policy, docs.count())
     without_spared = discloses(F.col("texts"), F.col("joint_docs"))
     with_spared = discloses(F.col("texts") + 1, F.col("joint_docs") + F.col("spared_docs"))
-    suspects = materialize(materialize(together).join(frequent, "term").where(with_spared))
-    confirmed = _in_spared_texts(suspects, circles, holders)
+
+    def still_suspect(candidates: DataFrame, frequencies: DataFrame) -> DataFrame:
+        return materialize(candidates.join(frequencies, "term").where(with_spared))
+
+    possible = still_suspect(materialize(together), _member_frequencies(members, policy))
+    frequent = _corpus_frequencies(texts, possible.select("term"), policy)
+    suspects = still_suspect(possible.drop("term_docs"), frequent)
+    confirmed = _in_spared_texts(suspects, circles, members)
     key = ["circle", "term"]
     risky = suspects.where(without_spared).select(key).union(confirmed.select(key))
 

@@ -170,6 +170,39 @@ def test_a_directory_is_not_paired_with_its_own_terms(spark, monkeypatch):
     assert paired[0].count() < 10 * len(people)
 
 
+def rows_with_one_repeated_address() -> list[tuple]:
+    """Both words beside the address look telling there, but one is common elsewhere."""
+    clean = [f"station word{at} word{at + 1}" for at in range(200)]
+    lone = [f"box{at}@example.invalid, note{at} note{at + 1}" for at in range(50)]
+    repeated = ["kim@example.invalid, Zyxwell station", "station Zyxwell kim@example.invalid,"]
+    return odd_rows([*clean, *repeated, repeated[0], *lone])
+
+
+def test_only_terms_that_could_disclose_are_brought_together(spark, as_if_large, monkeypatch):
+    tables, store = [], personal_data.materialize
+
+    def note_table(rows):
+        tables.append(store(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(personal_data, "materialize", note_table)
+    personal_data.disclosing_terms(documents(spark, rows_with_one_repeated_address()))
+    term_lists = [table.count() for table in tables if {"copies", "terms"} <= {*table.columns}]
+    frequencies = [table.count() for table in tables if table.columns == ["term", "term_docs"]]
+    assert term_lists == [2]
+    assert max(frequencies) < 20
+
+
+@pytest.mark.parametrize("filter_keys", [0, 1000])
+def test_the_bound_on_filters_changes_no_span(spark, as_if_large, monkeypatch, filter_keys):
+    monkeypatch.setattr(personal_data, "_MAX_FILTER_KEYS", filter_keys)
+    rows = rows_with_one_repeated_address()
+    expected = brute_force_spans([text or "" for _, text in rows], Policy())
+    assert sum(span[0] == "removed" for spans in expected for span in spans) == 3
+    sanitised = sanitise(documents(spark, rows))
+    assert_rows(sanitised.select("doc_id", "spans"), zip((row[0] for row in rows), expected))
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).isEmpty()
 
